@@ -67,3 +67,22 @@ def revision_report(feed: DataFrame, start: str = RATE_START, end: str = RATE_EN
     return summary.where(F.col("revisions") > 0).select(
         "currency", "rate_date", "stored_rate", F.col("revisions").cast("bigint"), "last_offered_rate"
     )
+
+
+def export_rates_csv(daily_by_currency: DataFrame, currency: str, path: str) -> None:
+    """Write one currency's quoted days as a headered CSV folder ``rate_date,currency,rate_per_eur``.
+
+    ``daily_by_currency`` is the gap-filled series of every currency; filled
+    days are left out.  Rows are written in date order; dates as
+    ``yyyy-MM-dd`` and rates in a text form that reads back as the same double.
+    """
+    from kpiforge.functions.parsing import clean_code
+    from kpiforge.sources.csv import write_csv
+
+    quotes = daily_by_currency.where((F.col("currency") == clean_code(F.lit(currency))) & ~F.col("is_filled"))
+    write_csv(
+        quotes.orderBy("rate_date").select(
+            F.date_format("rate_date", "yyyy-MM-dd").alias("rate_date"), "currency", "rate_per_eur"
+        ),
+        path,
+    )
