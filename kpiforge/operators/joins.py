@@ -17,12 +17,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large.  Use it only for lookup sides (rates per
-    day, category names, per-key aggregates) whose size does not follow the
-    fact tables.
+    the side turns out to be large.  A small side is kept cached by the check,
+    so the join that follows reuses it instead of computing it again (cached
+    blocks lost with an executor are recomputed from lineage).  Use it only
+    for lookup sides (rates per day, category names, per-key aggregates)
+    whose size does not follow the fact tables.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.persist()
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
 
 
 def mark_matches(
