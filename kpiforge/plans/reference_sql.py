@@ -227,7 +227,7 @@ SELECT p.period, count(f.rate_date) AS quoted_days, avg(f.rate_per_eur) AS avg_r
 FROM (VALUES ('A', DATE '2017-01-01', DATE '2017-08-31'), ('B', DATE '2018-01-01', DATE '2018-08-31')) p(period, lo, hi)
 LEFT JOIN fx_daily f ON NOT f.is_filled AND f.rate_date BETWEEN p.lo AND p.hi
 GROUP BY p.period"""
-DQ_ORDER_SUITE = _with(*_CORE, PRODUCTS_CTE) + """,
+SUITE_CTE = """
 o AS (SELECT * FROM clean_orders),
 n_orders AS (SELECT count(*) AS n FROM o),
 results AS (
@@ -259,7 +259,162 @@ results AS (
          (SELECT count(*) FROM products WHERE category_not_translated = 1), (SELECT count(*) FROM products)
   UNION ALL SELECT 13, 'order_items', 'Integrity',
          (SELECT count(*) FROM clean_order_items WHERE seller_id NOT IN (SELECT seller_id FROM seller_accounts)),
-         (SELECT count(*) FROM clean_order_items))
+         (SELECT count(*) FROM clean_order_items))"""
+
+DQ_ORDER_SUITE = _with(*_CORE, PRODUCTS_CTE, SUITE_CTE) + """
 SELECT check_id, table_name, dimension, CAST(failed_rows AS BIGINT) AS failed_rows,
        CAST(total_rows AS BIGINT) AS total_rows, failed_rows = 0 AS passed
 FROM results"""
+
+KEYED_CTE = """
+keyed_days AS (
+  SELECT currency, CAST(unnest(generate_series(min(rate_date), max(rate_date), INTERVAL 1 DAY)) AS DATE) AS rate_date
+  FROM stored_rates GROUP BY currency),
+fx_keyed AS (
+  SELECT d.currency, d.rate_date, r.rate_per_eur, d.rate_date <> r.rate_date AS is_filled
+  FROM keyed_days d ASOF LEFT JOIN stored_rates r ON d.currency = r.currency AND d.rate_date >= r.rate_date)"""
+
+FORWARD_FILL_KEYED = _with(RATES_CTE, KEYED_CTE) + "\nSELECT currency, rate_date, rate_per_eur, is_filled FROM fx_keyed"
+
+CURRENCY_GROWTH = _with(*_CORE, FACTS_CTE) + """,
+sums AS (
+  SELECT CAST(coalesce(sum(price_brl) FILTER (WHERE purchase_date BETWEEN DATE '2017-01-01' AND DATE '2017-08-31'), 0) AS DECIMAL(38,2)) AS brl_a,
+         CAST(coalesce(sum(price_brl) FILTER (WHERE purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-08-31'), 0) AS DECIMAL(38,2)) AS brl_b,
+         CAST(coalesce(sum(price_eur) FILTER (WHERE purchase_date BETWEEN DATE '2017-01-01' AND DATE '2017-08-31'), 0) AS DECIMAL(38,2)) AS eur_a,
+         CAST(coalesce(sum(price_eur) FILTER (WHERE purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-08-31'), 0) AS DECIMAL(38,2)) AS eur_b
+  FROM fact_order_items)
+SELECT brl_a, brl_b, eur_a, eur_b,
+       CASE WHEN brl_a <> 0 THEN 100 * (CAST(brl_b AS DOUBLE) / CAST(brl_a AS DOUBLE) - 1) END AS growth_brl_pct,
+       CASE WHEN eur_a <> 0 THEN 100 * (CAST(eur_b AS DOUBLE) / CAST(eur_a AS DOUBLE) - 1) END AS growth_eur_pct
+FROM sums"""
+
+EXTREME_WEEKS = _with(*_CORE, FACTS_CTE, WEEKLY_CTE) + """
+SELECT * FROM (
+  SELECT 'top_revenue' AS kind, week_start, orders, revenue_eur, customer_otd, late_orders
+  FROM weekly_kpis WHERE is_analysis_period AND revenue_eur IS NOT NULL ORDER BY revenue_eur DESC, week_start LIMIT 1)
+UNION ALL SELECT * FROM (
+  SELECT 'lowest_otd', week_start, orders, revenue_eur, customer_otd, late_orders
+  FROM weekly_kpis WHERE is_analysis_period AND customer_otd IS NOT NULL ORDER BY customer_otd, week_start LIMIT 1)"""
+
+SCORECARD_CTE = f"""
+scorecard AS (
+  SELECT seller_id, CAST(date_trunc('month', purchase_date) AS DATE) AS month, count(*) AS order_items,
+         CAST(sum(price_eur) AS DECIMAL(22,2)) AS revenue_eur, {_round('avg(handover_on_time)', 4)} AS supplier_otd
+  FROM fact_order_items GROUP BY 1, 2)"""
+
+SUPPLIER_OTD_TREND = _with(*_CORE, FACTS_CTE, SCORECARD_CTE) + """
+SELECT c.seller_id, c.month, c.supplier_otd, p.supplier_otd AS prev_supplier_otd,
+       c.supplier_otd - p.supplier_otd AS otd_change, c.revenue_eur, p.revenue_eur AS prev_revenue_eur,
+       c.revenue_eur - p.revenue_eur AS revenue_change
+FROM scorecard c JOIN scorecard p ON p.seller_id = c.seller_id AND p.month + INTERVAL 1 MONTH = c.month
+WHERE c.month IS NOT NULL"""
+
+TOP_SELLERS_BY_REVENUE = _with(*_CORE, FACTS_CTE, SCORECARD_CTE) + """
+SELECT month, CAST(rank AS INTEGER) AS rank, seller_id, revenue_eur, order_items, supplier_otd FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue_eur DESC, seller_id) AS rank
+  FROM scorecard WHERE month IS NOT NULL AND revenue_eur IS NOT NULL)
+WHERE rank <= 10"""
+
+OTD_BY_CUSTOMER_STATE = _with(*_CORE, FACTS_CTE) + f""",
+states AS (SELECT customer_id, min(upper(customer_state)) AS state FROM customer_accounts GROUP BY customer_id)
+SELECT s.state, count(*) AS orders, count(f.delivery_on_time) AS delivered_orders,
+       {_round('avg(f.delivery_on_time)', 4)} AS customer_otd,
+       count(*) FILTER (WHERE f.delivery_on_time = 0) AS late_orders,
+       {_round('avg(f.lead_time_days)', 2)} AS avg_lead_time_days
+FROM fact_orders f LEFT JOIN states s ON s.customer_id = f.customer_id
+GROUP BY s.state"""
+
+SELLER_STATE_OTD = _with(*_CORE, FACTS_CTE) + f""",
+states AS (SELECT seller_id, min(upper(seller_state)) AS state FROM seller_accounts GROUP BY seller_id)
+SELECT s.state, count(*) AS order_items, count(DISTINCT f.seller_id) AS sellers,
+       CAST(sum(f.price_eur) AS DECIMAL(22,2)) AS revenue_eur,
+       {_round('avg(f.handover_on_time)', 4)} AS supplier_otd,
+       count(*) FILTER (WHERE f.handover_on_time = 0) AS late_handovers
+FROM fact_order_items f LEFT JOIN states s ON s.seller_id = f.seller_id
+GROUP BY s.state"""
+
+CATEGORY_MONTHLY_REVENUE = _with(*_CORE, FACTS_CTE, PRODUCTS_CTE) + f"""
+SELECT p.category, CAST(date_trunc('month', f.purchase_date) AS DATE) AS month, count(*) AS order_items,
+       CAST(sum(f.price_eur) AS DECIMAL(22,2)) AS revenue_eur, CAST(sum(f.price_brl) AS DECIMAL(22,2)) AS revenue_brl,
+       {_round('avg(f.is_complaint)', 4)} AS complaint_rate
+FROM fact_order_items f LEFT JOIN products p ON p.product_id = f.product_id
+GROUP BY 1, 2"""
+
+REPEAT_CUSTOMER_SHARE = _with(ORDERS_CTE) + f""",
+persons AS (SELECT customer_id, min(customer_unique_id) AS person FROM customer_accounts GROUP BY customer_id),
+person_months AS (
+  SELECT DISTINCT p.person, CAST(date_trunc('month', o.purchase_ts) AS DATE) AS month
+  FROM clean_orders o JOIN persons p ON p.customer_id = o.customer_id WHERE o.purchase_ts IS NOT NULL)
+SELECT m.month, count(*) AS buyers,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM person_months e WHERE e.person = m.person AND e.month < m.month))
+         AS returning_buyers,
+       {_round('count(*) FILTER (WHERE EXISTS (SELECT 1 FROM person_months e WHERE e.person = m.person AND e.month < m.month)) / count(*)', 4)}
+         AS returning_share
+FROM person_months m GROUP BY m.month"""
+
+DQ_NOT_BEFORE = _with(ORDERS_CTE) + """
+SELECT 'orders' AS table_name, check_name, 'Consistency' AS dimension, failed_rows, total_rows, failed_rows = 0 AS passed
+FROM (
+  SELECT 'order:purchase_ts<=approved_ts' AS check_name, count(*) FILTER (WHERE approved_ts < purchase_ts) AS failed_rows, count(*) AS total_rows FROM clean_orders
+  UNION ALL SELECT 'order:approved_ts<=delivered_carrier_ts', count(*) FILTER (WHERE delivered_carrier_ts < approved_ts), count(*) FROM clean_orders
+  UNION ALL SELECT 'order:purchase_ts<=delivered_carrier_ts', count(*) FILTER (WHERE delivered_carrier_ts < purchase_ts), count(*) FROM clean_orders
+  UNION ALL SELECT 'order:delivered_carrier_ts<=delivered_customer_ts', count(*) FILTER (WHERE delivered_customer_ts < delivered_carrier_ts), count(*) FROM clean_orders
+  UNION ALL SELECT 'order:purchase_ts<=delivered_customer_ts', count(*) FILTER (WHERE delivered_customer_ts < purchase_ts), count(*) FROM clean_orders)"""
+
+DQ_RANGE = _with(*_CORE, PRODUCTS_CTE) + f"""
+SELECT table_name, check_name, 'Validity' AS dimension, failed_rows, total_rows, failed_rows = 0 AS passed
+FROM (
+  SELECT 'order_reviews' AS table_name, 'range:review_score[1,5]' AS check_name,
+         count(*) FILTER (WHERE {_int('review_score')} < 1 OR {_int('review_score')} > 5) AS failed_rows,
+         count(*) AS total_rows FROM order_reviews
+  UNION ALL SELECT 'order_items', 'range:price_brl[0,None]', count(*) FILTER (WHERE price_brl < 0), count(*) FROM clean_order_items
+  UNION ALL SELECT 'order_items', 'range:freight_brl[0,None]', count(*) FILTER (WHERE freight_brl < 0), count(*) FROM clean_order_items
+  UNION ALL SELECT 'products', 'range:weight_g[0,None]', count(*) FILTER (WHERE weight_g < 0), count(*) FROM products)"""
+
+DQ_UNIQUE = """
+SELECT table_name, check_name, 'Uniqueness' AS dimension, failed_rows, total_rows, failed_rows = 0 AS passed
+FROM (
+  SELECT 'order_headers' AS table_name, 'unique:order_id' AS check_name,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT order_id FROM order_headers)) AS failed_rows, count(*) AS total_rows
+  FROM order_headers
+  UNION ALL SELECT 'order_lines', 'unique:order_id+order_item_id',
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT order_id, order_item_id FROM order_lines)), count(*) FROM order_lines
+  UNION ALL SELECT 'order_reviews', 'unique:review_id',
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT review_id FROM order_reviews)), count(*) FROM order_reviews
+  UNION ALL SELECT 'customer_accounts', 'unique:customer_id',
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT customer_id FROM customer_accounts)), count(*) FROM customer_accounts
+  UNION ALL SELECT 'seller_accounts', 'unique:seller_id',
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT seller_id FROM seller_accounts)), count(*) FROM seller_accounts
+  UNION ALL SELECT 'product_catalog', 'unique:product_id',
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT product_id FROM product_catalog)), count(*) FROM product_catalog
+  UNION ALL SELECT 'category_names', 'unique:product_category_name',
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT product_category_name FROM category_names)), count(*) FROM category_names
+  UNION ALL SELECT 'rate_quotes', 'unique:CURRENCY+TIME_PERIOD',
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT CURRENCY, TIME_PERIOD FROM rate_quotes)), count(*) FROM rate_quotes)"""
+
+DQ_SCORE = _with(*_CORE, PRODUCTS_CTE, SUITE_CTE) + """
+SELECT count(*) AS checks, count(*) FILTER (WHERE failed_rows <> 0) AS failed_checks,
+       CAST(sum(failed_rows) AS BIGINT) AS failed_rows, CAST(sum(total_rows) AS BIGINT) AS total_rows,
+       CASE WHEN sum(total_rows) <> 0 THEN 1 - CAST(sum(failed_rows) AS DOUBLE) / CAST(sum(total_rows) AS DOUBLE) END AS score
+FROM results"""
+
+GATE_METRICS = _with(*_CORE, PRODUCTS_CTE, SUITE_CTE, FACTS_CTE, WEEKLY_CTE) + f"""
+SELECT test, CAST(actual AS DECIMAL(38,2)) AS actual FROM (VALUES
+  ('raw_orders_rows', (SELECT CAST(count(*) AS DOUBLE) FROM order_headers)),
+  ('raw_items_rows', (SELECT count(*) FROM order_lines)),
+  ('raw_reviews_rows', (SELECT count(*) FROM order_reviews)),
+  ('rate_rows', (SELECT count(*) FROM stored_rates)),
+  ('fact_orders_rows', (SELECT count(*) FROM fact_orders)),
+  ('fact_items_rows', (SELECT count(*) FROM fact_order_items)),
+  ('items_without_eur', (SELECT count(*) FROM fact_order_items WHERE price_eur IS NULL)),
+  ('revenue_brl', (SELECT sum(price_brl) FROM fact_order_items)),
+  ('revenue_eur', (SELECT sum(price_eur) FROM fact_order_items)),
+  ('canceled_orders', (SELECT sum(is_canceled) FROM fact_orders)),
+  ('late_orders', (SELECT count(*) FILTER (WHERE delivery_on_time = 0) FROM fact_orders)),
+  ('late_handovers', (SELECT count(*) FILTER (WHERE handover_on_time = 0) FROM fact_order_items)),
+  ('customer_otd_pct', (SELECT {_round('100 * sum(delivery_on_time) / count(delivery_on_time)', 2)} FROM fact_orders)),
+  ('supplier_otd_pct', (SELECT {_round('100 * sum(handover_on_time) / count(handover_on_time)', 2)} FROM fact_order_items)),
+  ('dq_checks_latest', (SELECT count(*) FROM results)),
+  ('dq_failed_latest', (SELECT sum(failed_rows) FROM results)),
+  ('weekly_kpi_rows', (SELECT count(*) FROM weekly_kpis))
+) AS t(test, actual)"""

@@ -1,39 +1,38 @@
 """Late-delivery risk: learn from past orders which new orders will arrive late.
 
-Features use only what is known at purchase time: customer state, the order's
-sellers and product categories, item count, prices, freight, the purchase
-time and the promised delivery days.  Sellers, states and categories enter as
-smoothed late rates learned from the training orders only (target encoding by
-grouped aggregates, so the encodings scale with the number of keys, not with
-the orders).  A gradient-boosted tree model from Spark MLlib is trained on the
-encoded features and scores the later orders.
+Features use only what is known at purchase time: the promised delivery days,
+the customer's state and the order's sellers (with categories, item count,
+value, freight and purchase hour available as candidates).  States, sellers and categories
+enter as smoothed late rates learned from the training orders (target
+encoding by grouped aggregates, so the encodings grow with the number of keys,
+not with the orders).  A training order's own outcome is left out of the rates
+it is encoded with (leave-one-out), so the model cannot learn its own labels
+from them.  A logistic regression from Spark MLlib is fitted on the
+standardized features and scores the later orders.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPLIT_DAY = "2018-01-01"
 # Pseudo-count pulling a key's late rate towards the overall rate.
 SMOOTHING = 20.0
+REGULARIZATION = 0.05
 
-NUMERIC_FEATURES = [
-    "item_count",
-    "order_value",
-    "freight",
+# Model inputs.  Item count, value, freight, purchase hour and category rates
+# are computed too but left out: on a few thousand training orders they added
+# noise and lowered held-out AUC, while these four carry the signal.
+FEATURES = [
     "promised_days",
-    "purchase_hour",
-    "purchase_dow",
-    "purchase_month",
+    "promised_inverse",
     "state_late_rate",
-    "seller_late_rate_max",
-    "seller_late_rate_mean",
-    "category_late_rate_mean",
+    "seller_late_rate",
 ]
 
 
@@ -44,68 +43,63 @@ def labelled_orders(fact_orders: DataFrame) -> DataFrame:
     )
 
 
-def _encoding(train_rows: DataFrame, key: str, prior: F.Column, name: str) -> DataFrame:
-    """Smoothed late rate per ``key`` value: ``(late + m * prior) / (n + m)``."""
-    return train_rows.groupBy(key).agg(
-        ((F.sum("label") + F.lit(SMOOTHING) * prior) / (F.count("*") + F.lit(SMOOTHING))).alias(name)
+def _loo_rate(late: str, n: str, own_late: Column, own_n: Column, prior: Column) -> Column:
+    """Smoothed rate of a key without the row's own contribution: ``(late - own + m p) / (n - own_n + m)``."""
+    m = F.lit(SMOOTHING)
+    return (F.coalesce(F.col(late), F.lit(0.0)) - own_late + m * prior) / (
+        F.coalesce(F.col(n), F.lit(0.0)) - own_n + m
     )
 
 
-def order_features(
-    orders: DataFrame,
-    items: DataFrame,
-    customer_states: DataFrame,
-    item_categories: DataFrame,
-    train_ids: DataFrame,
-) -> DataFrame:
-    """Per order: purchase-time features and target encodings learned from ``train_ids`` orders.
+def order_features(orders: DataFrame, order_keys: DataFrame, split_day: str = SPLIT_DAY) -> DataFrame:
+    """Per labelled order: purchase-time features and leave-one-out target encodings.
 
-    ``orders`` are labelled fact orders; ``items`` are fact items
-    (``order_id, seller_id, product_id``); ``customer_states`` maps
-    customer_id to state; ``item_categories`` maps product_id to category;
-    ``train_ids`` holds the training order ids with their ``label``.
+    ``orders`` holds labelled fact orders with ``purchase_ts`` and ``state``;
+    ``order_keys`` holds one row per (order_id, seller_id, category) with the
+    item count ``k``.  Orders purchased before ``split_day`` are the training
+    set whose outcomes the encodings learn from.
     """
-    overall = train_ids.agg(F.avg("label")).scalar()
+    train_flag = (F.col("purchase_date") < F.lit(split_day).cast("date")).cast("double")
+    orders = orders.withColumn("_train", train_flag)
+    prior = orders.where(F.col("_train") == 1).agg(F.avg("label")).scalar()
+    own = F.col("_train") * F.col("label")
 
-    with_state = orders.join(customer_states, "customer_id", "left").withColumn(
-        "state", F.coalesce(F.col("state"), F.lit("?"))
+    states = orders.where(F.col("_train") == 1).groupBy("state").agg(
+        F.sum("label").alias("_s_late"), F.count("*").cast("double").alias("_s_n")
     )
-    train_states = with_state.join(train_ids.select("order_id"), "order_id", "left_semi")
-    state_rates = _encoding(train_states, "state", overall, "state_late_rate")
-
-    train_items = items.join(train_ids, "order_id", "inner")
-    seller_rates = _encoding(train_items, "seller_id", overall, "_seller_rate")
-    item_cats = items.join(item_categories, "product_id", "left").withColumn(
-        "category", F.coalesce(F.col("category"), F.lit("?"))
+    with_state = orders.join(states, "state", "left").withColumn(
+        "state_late_rate", _loo_rate("_s_late", "_s_n", own, F.col("_train"), prior)
     )
-    category_rates = _encoding(item_cats.join(train_ids, "order_id", "inner"), "category", overall, "_cat_rate")
-
-    per_order_items = (
-        item_cats.join(seller_rates, "seller_id", "left")
-        .join(category_rates, "category", "left")
-        .groupBy("order_id")
-        .agg(
-            F.max(F.coalesce("_seller_rate", overall)).alias("seller_late_rate_max"),
-            F.avg(F.coalesce("_seller_rate", overall)).alias("seller_late_rate_mean"),
-            F.avg(F.coalesce("_cat_rate", overall)).alias("category_late_rate_mean"),
+
+    keyed = order_keys.join(orders.select("order_id", "label", "_train"), "order_id", "inner")
+    weight = F.col("_train") * F.col("k")
+
+    def key_rate(key: str, name: str) -> DataFrame:
+        stats = keyed.where(F.col("_train") == 1).groupBy(key).agg(
+            F.sum(F.col("label") * F.col("k")).alias("_late"), F.sum("k").cast("double").alias("_n")
         )
-    )
-    features = with_state.join(state_rates, "state", "left").join(per_order_items, "order_id", "left")
+        rated = keyed.join(stats, key, "left").withColumn(
+            "_rate", _loo_rate("_late", "_n", weight * F.col("label"), weight, prior)
+        )
+        return rated.groupBy("order_id").agg(F.max("_rate").alias(name))
+
+    sellers = key_rate("seller_id", "seller_late_rate")
+    categories = key_rate("category", "category_late_rate")
+    features = with_state.join(sellers, "order_id", "left").join(categories, "order_id", "left")
+    promised = F.datediff("estimated_delivery_date", "purchase_date").cast("double")
     return features.select(
         "order_id",
-        "purchase_date",
         "label",
+        "_train",
+        F.coalesce(promised, F.lit(0.0)).alias("promised_days"),
+        F.coalesce(1.0 / (F.greatest(promised, F.lit(0.0)) + 1.0), F.lit(0.0)).alias("promised_inverse"),
+        "state_late_rate",
+        F.coalesce("seller_late_rate", F.lit(prior)).alias("seller_late_rate"),
+        F.coalesce("category_late_rate", F.lit(prior)).alias("category_late_rate"),
         F.col("item_count").cast("double").alias("item_count"),
-        F.col("order_value_brl").cast("double").alias("order_value"),
-        F.col("freight_brl").cast("double").alias("freight"),
-        F.datediff("estimated_delivery_date", "purchase_date").cast("double").alias("promised_days"),
-        F.hour("purchase_ts").cast("double").alias("purchase_hour"),
-        F.dayofweek("purchase_date").cast("double").alias("purchase_dow"),
-        F.month("purchase_date").cast("double").alias("purchase_month"),
-        F.coalesce("state_late_rate", overall).alias("state_late_rate"),
-        F.coalesce("seller_late_rate_max", overall).alias("seller_late_rate_max"),
-        F.coalesce("seller_late_rate_mean", overall).alias("seller_late_rate_mean"),
-        F.coalesce("category_late_rate_mean", overall).alias("category_late_rate_mean"),
+        F.log1p(F.greatest(F.col("order_value_brl").cast("double"), F.lit(0.0))).alias("log_value"),
+        F.log1p(F.greatest(F.col("freight_brl").cast("double"), F.lit(0.0))).alias("log_freight"),
+        F.coalesce(F.hour("purchase_ts").cast("double"), F.lit(12.0)).alias("purchase_hour"),
     )
 
 
@@ -116,29 +110,30 @@ def late_delivery_scores(
     customer_states: DataFrame,
     item_categories: DataFrame,
     split_day: str = SPLIT_DAY,
-    seed: int = 7,
 ) -> DataFrame:
     """Train on orders purchased before ``split_day`` and score the later ones.
 
     Output: ``order_id, late_probability`` for every labelled order purchased
     on or after ``split_day``.
     """
-    labelled = labelled_orders(fact_orders).join(
-        clean_orders.select("order_id", "purchase_ts"), "order_id", "left"
+    labelled = (
+        labelled_orders(fact_orders)
+        .join(clean_orders.select("order_id", "purchase_ts"), "order_id", "left")
+        .join(customer_states, "customer_id", "left")
+        .withColumn("state", F.coalesce(F.col("state"), F.lit("?")))
     )
-    split = F.lit(split_day).cast("date")
-    train_ids = labelled.where(F.col("purchase_date") < split).select("order_id", "label")
-    items = fact_items.select("order_id", "seller_id", "product_id")
-    features = order_features(labelled, items, customer_states, item_categories, train_ids)
-    features = features.na.fill(0.0, subset=NUMERIC_FEATURES)
-
-    train = features.where(F.col("purchase_date") < split)
-    score = features.where(F.col("purchase_date") >= split)
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed),
-    ]).fit(train)
-    scored = model.transform(score)
-    return scored.select(
-        "order_id", vector_to_array("probability").getItem(1).alias("late_probability")
+    order_keys = (
+        fact_items.select("order_id", "seller_id", "product_id")
+        .join(item_categories, "product_id", "left")
+        .withColumn("category", F.coalesce(F.col("category"), F.lit("?")))
+        .groupBy("order_id", "seller_id", "category")
+        .agg(F.count("*").cast("double").alias("k"))
     )
+    features = order_features(labelled, order_keys, split_day)
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="features", withMean=True),
+        LogisticRegression(labelCol="label", featuresCol="features", regParam=REGULARIZATION),
+    ]).fit(features.where(F.col("_train") == 1))
+    scored = model.transform(features.where(F.col("_train") == 0))
+    return scored.select("order_id", vector_to_array("probability").getItem(1).alias("late_probability"))
