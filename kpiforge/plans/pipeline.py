@@ -34,7 +34,7 @@ class OrderPipeline:
         inputs = Inputs(spark, folder)
         return cls(inputs, rates.rate_table(inputs.rate_quotes))
 
-    def _raw(self, name: str) -> DataFrame:
+    def raw_table(self, name: str) -> DataFrame:
         return self.raw[name] if isinstance(self.raw, dict) else getattr(self.raw, name)
 
     @cached_property
@@ -43,27 +43,27 @@ class OrderPipeline:
 
     @cached_property
     def clean_orders(self) -> DataFrame:
-        return clean.clean_orders(self._raw("order_headers"))
+        return clean.clean_orders(self.raw_table("order_headers"))
 
     @cached_property
     def clean_order_items(self) -> DataFrame:
-        return clean.clean_order_items(self._raw("order_lines"), self.clean_orders, self.daily_rates)
+        return clean.clean_order_items(self.raw_table("order_lines"), self.clean_orders, self.daily_rates)
 
     @cached_property
     def review_rollup(self) -> DataFrame:
-        return clean.review_rollup(self._raw("order_reviews"))
+        return clean.review_rollup(self.raw_table("order_reviews"))
 
     @cached_property
     def products(self) -> DataFrame:
-        return clean.translate_categories(self._raw("product_catalog"), self._raw("category_names"))
+        return clean.translate_categories(self.raw_table("product_catalog"), self.raw_table("category_names"))
 
     @cached_property
     def customers(self) -> DataFrame:
-        return clean.clean_customers(self._raw("customer_accounts"))
+        return clean.clean_customers(self.raw_table("customer_accounts"))
 
     @cached_property
     def sellers(self) -> DataFrame:
-        return clean.clean_sellers(self._raw("seller_accounts"))
+        return clean.clean_sellers(self.raw_table("seller_accounts"))
 
     @cached_property
     def fact_orders(self) -> DataFrame:

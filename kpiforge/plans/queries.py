@@ -105,7 +105,7 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
 def existence_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Per clean order: has at least one item, has at least one review."""
     p = _pipeline(spark, folder)
-    return facts.existence_flags(p.clean_orders, p.clean_order_items, p._raw("order_reviews"))
+    return facts.existence_flags(p.clean_orders, p.clean_order_items, p.raw_table("order_reviews"))
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,25 +191,25 @@ def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_customer_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, the buyers and the share of returning buyers."""
     p = _pipeline(spark, folder)
-    return reports.repeat_customer_share(p.clean_orders, p._raw("customer_accounts"))
+    return reports.repeat_customer_share(p.clean_orders, p.raw_table("customer_accounts"))
 
 
 # ---------------------------------------------------------------- data quality
 
-def _order_suite(p: OrderPipeline) -> DataFrame:
+def order_suite_of(p: OrderPipeline) -> DataFrame:
     return checks.order_suite(
-        p.clean_orders, p.clean_order_items, p._raw("order_reviews"), p.review_rollup, p.products, p.sellers
+        p.clean_orders, p.clean_order_items, p.raw_table("order_reviews"), p.review_rollup, p.products, p.sellers
     )
 
 
 def dq_order_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The thirteen order checks, one row each."""
-    return _order_suite(_pipeline(spark, folder))
+    return order_suite_of(_pipeline(spark, folder))
 
 
 def dq_score(spark: SparkSession, folder: str) -> DataFrame:
     """The order suite summarized as one quality score."""
-    return quality_score(_order_suite(_pipeline(spark, folder)))
+    return quality_score(order_suite_of(_pipeline(spark, folder)))
 
 
 def _raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -231,7 +231,7 @@ def dq_unique(spark: SparkSession, folder: str) -> DataFrame:
 def dq_range(spark: SparkSession, folder: str) -> DataFrame:
     """Review scores, prices, freight and weights within their bounds."""
     p = _pipeline(spark, folder)
-    return checks.range_suite(p._raw("order_reviews"), p.clean_order_items, p.products)
+    return checks.range_suite(p.raw_table("order_reviews"), p.clean_order_items, p.products)
 
 
 def dq_not_before(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +242,7 @@ def dq_not_before(spark: SparkSession, folder: str) -> DataFrame:
 def gate_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The seventeen control totals of the reconciliation gate, over the folder's tables."""
     p = _pipeline(spark, folder)
-    latest = _latest_run(stamp_run(_order_suite(p)))
+    latest = _latest_run(stamp_run(order_suite_of(p)))
     inputs = Inputs(spark, folder)
     return gate.gate_metrics(
         inputs.order_headers,
@@ -301,3 +301,21 @@ def late_delivery_risk_model(spark: SparkSession, folder: str) -> DataFrame:
         reports.customer_states(p.customers),
         p.products.select("product_id", "category"),
     )
+
+
+# ---------------------------------------------------------------- delay analyses
+
+def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, mean worst review score and complaint rate per days-late band."""
+    return reports.review_score_by_delay(_pipeline(spark, folder).fact_orders)
+
+
+def seller_delay_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller and month: seller processing days versus carrier days, and the late item rate."""
+    p = _pipeline(spark, folder)
+    return reports.delay_breakdown_by_seller(p.fact_order_items, p.clean_orders)
+
+
+def late_rate_by_promise(spark: SparkSession, folder: str) -> DataFrame:
+    """Late delivery share per promised lead time in days."""
+    return reports.late_rate_by_promise(_pipeline(spark, folder).fact_orders)

@@ -418,3 +418,21 @@ SELECT test, CAST(actual AS DECIMAL(38,2)) AS actual FROM (VALUES
   ('dq_failed_latest', (SELECT sum(failed_rows) FROM results)),
   ('weekly_kpi_rows', (SELECT count(*) FROM weekly_kpis))
 ) AS t(test, actual)"""
+
+REVIEW_SCORE_BY_DELAY = _with(*_CORE, FACTS_CTE) + f"""
+SELECT greatest(-10, least(10, days_late)) AS days_late_band, count(*) AS orders,
+       {_round('avg(review_score_min)', 2)} AS avg_worst_score, {_round('avg(is_complaint)', 4)} AS complaint_rate
+FROM fact_orders WHERE days_late IS NOT NULL AND review_score_min IS NOT NULL GROUP BY 1"""
+
+SELLER_DELAY_BREAKDOWN = _with(*_CORE, FACTS_CTE) + f"""
+SELECT f.seller_id, CAST(date_trunc('month', f.purchase_date) AS DATE) AS month, count(*) AS order_items,
+       {_round('avg(f.seller_processing_days)', 2)} AS avg_processing_days,
+       {_round("avg(CASE WHEN o.delivered_customer_ts >= o.delivered_carrier_ts THEN date_diff('day', CAST(o.delivered_carrier_ts AS DATE), CAST(o.delivered_customer_ts AS DATE)) END)", 2)} AS avg_carrier_days,
+       {_round('avg(1 - f.delivery_on_time)', 4)} AS late_item_rate
+FROM fact_order_items f LEFT JOIN clean_orders o ON o.order_id = f.order_id
+GROUP BY 1, 2"""
+
+LATE_RATE_BY_PROMISE = _with(*_CORE, FACTS_CTE) + f"""
+SELECT date_diff('day', purchase_date, estimated_delivery_date) AS promised_days, count(*) AS orders,
+       count(*) FILTER (WHERE delivery_on_time = 0) AS late_orders, {_round('avg(1 - delivery_on_time)', 4)} AS late_rate
+FROM fact_orders WHERE delivery_on_time IS NOT NULL GROUP BY 1"""

@@ -108,3 +108,54 @@ def repeat_customer_share(orders: DataFrame, customer_accounts: DataFrame) -> Da
         F.count("*").alias("buyers"),
         count_where(F.col("_returning")).alias("returning_buyers"),
     ).withColumn("returning_share", F.round(F.col("returning_buyers") / F.col("buyers"), 4))
+
+
+# Delivery delays beyond this many days either way are reported in the outermost band.
+DELAY_BAND_LIMIT = 10
+
+
+def review_score_by_delay(fact_orders: DataFrame, limit: int = DELAY_BAND_LIMIT) -> DataFrame:
+    """How reviews react to late delivery: per days-late band, orders, mean worst score and complaint rate.
+
+    Orders with a delivery and a review count; ``days_late`` (delivery day
+    minus promised day, negative when early) is clipped to ``[-limit, limit]``.
+    """
+    rated = fact_orders.where(F.col("days_late").isNotNull() & F.col("review_score_min").isNotNull())
+    band = F.greatest(F.lit(-limit), F.least(F.lit(limit), F.col("days_late"))).alias("days_late_band")
+    return rated.groupBy(band).agg(
+        F.count("*").alias("orders"),
+        mean("review_score_min").alias("avg_worst_score"),
+        flag_rate("is_complaint").alias("complaint_rate"),
+    )
+
+
+def delay_breakdown_by_seller(fact_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: where delivery time goes, seller versus carrier.
+
+    ``avg_processing_days`` is approval to carrier handover (the seller's
+    part), ``avg_carrier_days`` handover to delivery (the carrier's part, NULL
+    when delivery precedes handover); ``late_item_rate`` is the share of items
+    whose order arrived after the promised day.  Carrier days are computed per
+    order first and joined by order id.
+    """
+    from kpiforge.functions.flags import days_between
+
+    carrier = orders.select("order_id", days_between("delivered_carrier_ts", "delivered_customer_ts").alias("_carrier_days"))
+    items = fact_items.join(carrier, "order_id", "left")
+    return items.groupBy("seller_id", month_start("purchase_date").alias("month")).agg(
+        F.count("*").alias("order_items"),
+        mean("seller_processing_days").alias("avg_processing_days"),
+        mean("_carrier_days").alias("avg_carrier_days"),
+        F.round(F.avg(1 - F.col("delivery_on_time")), 4).alias("late_item_rate"),
+    )
+
+
+def late_rate_by_promise(fact_orders: DataFrame) -> DataFrame:
+    """Share of orders delivered late per promised lead time (days from purchase to promised day)."""
+    known = fact_orders.where(F.col("delivery_on_time").isNotNull())
+    promised = F.datediff("estimated_delivery_date", "purchase_date").alias("promised_days")
+    return known.groupBy(promised).agg(
+        F.count("*").alias("orders"),
+        count_where(F.col("delivery_on_time") == 0).alias("late_orders"),
+        F.round(F.avg(1 - F.col("delivery_on_time")), 4).alias("late_rate"),
+    )

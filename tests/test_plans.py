@@ -45,7 +45,15 @@ def test_keyed_fill_window_is_partitioned_by_currency(spark, data_dir):
 
 
 def test_facts_reuse_order_partitioning(spark, data_dir):
-    text = plan_text(q.fact_orders(spark, f"{data_dir}/sf0.001"))
-    # Three inputs are aggregated by order_id; the joins add no exchange of their own.
-    exchanges = re.findall(r"Exchange \(\d+\)\nInput .*\nArguments: hashpartitioning\((\w+)", text)
-    assert exchanges and set(exchanges) <= {"order_id", "rate_date"}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(q.fact_orders(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    keys = re.findall(r"\(\d+\) Exchange\s*\nInput [^\n]*\nArguments: hashpartitioning\(([^)]*)\)", text)
+    first = [re.sub(r"#\d+", "", k.split(",")[0]).strip() for k in keys]
+    # Only order ids and the small rate chain are shuffled; the fact joins add no exchange of their own:
+    # orders (listed twice, reused at run time), the item dedup and its re-key for the join, and reviews.
+    assert set(first) <= {"order_id", "currency"}
+    single_order_key = [k for k in keys if re.fullmatch(r"order_id#\d+, \d+", k.strip())]
+    assert len(single_order_key) <= 4
