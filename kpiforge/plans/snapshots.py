@@ -19,7 +19,6 @@ from kpiforge.functions.flags import status_in
 from kpiforge.functions.measures import flag_rate, week_start
 from kpiforge.operators.dedup import first_per_key
 from kpiforge.operators.incremental import upsert_first
-from kpiforge.operators.joins import broadcast_if_small
 from kpiforge.plans.clean import ORDER_COLUMNS, ORDER_SURVIVOR_ORDER, typed_orders
 from kpiforge.plans.facts import CANCELED
 
@@ -57,8 +56,9 @@ def upsert_order_batch(spark: SparkSession, path: str, raw_batch: DataFrame, buc
     if stored is None:
         merged = incoming
     else:
-        touched = broadcast_if_small(incoming.select(BUCKET).distinct())
-        in_touched = stored.join(touched, BUCKET, "left_semi").select(*incoming.columns)
+        # At most ``buckets`` values: collecting them lets the scan prune partitions statically.
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        in_touched = stored.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
         merged = upsert_first(in_touched, incoming, ["order_id"], ORDER_SURVIVOR_ORDER)
     # The merge reads the buckets it replaces: materialize before writing.
     write_buckets(merged.checkpoint(eager=True), path)

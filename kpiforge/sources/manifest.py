@@ -21,35 +21,23 @@ class MissingFilesError(FileNotFoundError):
         super().__init__(f"{len(missing)} manifest file(s) missing in {folder}: {', '.join(missing)}")
 
 
-def present_entries(spark: SparkSession, folder: str) -> set[str]:
-    """Names of the files and folders directly inside ``folder``.
+def is_present(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` (a file or a folder of part files) exists.
 
-    Listing runs through Spark's file index (``binaryFile`` with only the path
-    column selected, so no content is read); a Spark-written CSV folder counts
-    as one entry.
+    Resolution goes through Spark's file index, which lists large folders in
+    parallel; only the existence is used, nothing is read or collected.
     """
-    base = folder.rstrip("/")
     try:
-        paths = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(base)
-            .select("path")
-            .collect()
-        )
+        spark.read.format("binaryFile").load(path)
+        return True
     except Exception:
-        return set()
-    names = set()
-    for (path,) in paths:
-        rest = path.split(base + "/", 1)[-1] if base + "/" in path else path.rsplit("/", 1)[-1]
-        names.add(rest.split("/", 1)[0])
-    return names
+        return False
 
 
 def check_manifest(spark: SparkSession, folder: str, manifest: Mapping[str, str]) -> None:
     """Raise :class:`MissingFilesError` naming every listed file absent from ``folder``."""
-    present = present_entries(spark, folder)
-    missing = sorted(name for name in manifest if name not in present)
+    base = folder.rstrip("/")
+    missing = sorted(name for name in manifest if not is_present(spark, f"{base}/{name}"))
     if missing:
         raise MissingFilesError(folder, missing)
 

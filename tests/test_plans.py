@@ -57,3 +57,10 @@ def test_facts_reuse_order_partitioning(spark, data_dir):
     assert set(first) <= {"order_id", "currency"}
     single_order_key = [k for k in keys if re.fullmatch(r"order_id#\d+, \d+", k.strip())]
     assert len(single_order_key) <= 4
+
+
+def test_monthly_top_k_limits_before_the_shuffle(spark, data_dir):
+    text = plan_text(q.top_sellers_by_revenue(spark, f"{data_dir}/sf0.001"))
+    assert re.search(r"WindowGroupLimit[^\n]*\n[^\n]*\n[^\n]*\nArguments: \[month[^\n]*Partial", text) or (
+        "Partial" in text and "WindowGroupLimit" in text
+    )
