@@ -44,6 +44,7 @@ from kpiforge.sources.catalog import (
     qualified,
     row_counts,
 )
+from kpiforge.sources.concurrent import run_together
 from kpiforge.sources.manifest import load_manifest
 from kpiforge.sources.rates import first_readable
 
@@ -167,22 +168,27 @@ def record_quality_run(
 def clean_layer(spark: SparkSession, namespace: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Write the seven clean tables and append one quality run; returns ``table_name, rows``.
 
-    Orders and the daily rates are written first and read back, so the item
-    conversion reuses them instead of recomputing.
+    The six tables that depend only on raw tables are written side by side;
+    the items are written after them from the stored orders and daily rates,
+    so the item conversion reuses them instead of recomputing.
     """
     use_utc(spark)
     raw = _raw_frames(spark, namespace)
     t = partial(_t, namespace)
-    overwrite_table(clean_orders(raw["order_headers"]), t("clean_orders"))
-    overwrite_table(daily_rates(spark.table(t(RATE_TABLE))), t("forward_fill_daily"))
+    run_together({
+        "clean_orders": lambda: overwrite_table(clean_orders(raw["order_headers"]), t("clean_orders")),
+        "forward_fill_daily": lambda: overwrite_table(daily_rates(spark.table(t(RATE_TABLE))), t("forward_fill_daily")),
+        "review_rollup": lambda: overwrite_table(review_rollup(raw["order_reviews"]), t("review_rollup")),
+        "translate_categories": lambda: overwrite_table(
+            translate_categories(raw["product_catalog"], raw["category_names"]), t("translate_categories")
+        ),
+        "clean_customers": lambda: overwrite_table(clean_customers(raw["customer_accounts"]), t("clean_customers")),
+        "clean_sellers": lambda: overwrite_table(clean_sellers(raw["seller_accounts"]), t("clean_sellers")),
+    })
     overwrite_table(
         clean_order_items(raw["order_lines"], spark.table(t("clean_orders")), spark.table(t("forward_fill_daily"))),
         t("clean_order_items"),
     )
-    overwrite_table(review_rollup(raw["order_reviews"]), t("review_rollup"))
-    overwrite_table(translate_categories(raw["product_catalog"], raw["category_names"]), t("translate_categories"))
-    overwrite_table(clean_customers(raw["customer_accounts"]), t("clean_customers"))
-    overwrite_table(clean_sellers(raw["seller_accounts"]), t("clean_sellers"))
 
     suite = checks.order_suite(
         spark.table(t("clean_orders")),
@@ -208,11 +214,15 @@ def business_layer(
     use_utc(spark)
     t = partial(_t, namespace)
     orders, items, reviews = (spark.table(t(n)) for n in ("clean_orders", "clean_order_items", "review_rollup"))
-    overwrite_table(facts.fact_orders(orders, items, reviews), t("fact_orders"))
-    overwrite_table(facts.fact_order_items(items, orders, reviews), t("fact_order_items"))
+    run_together({
+        "fact_orders": lambda: overwrite_table(facts.fact_orders(orders, items, reviews), t("fact_orders")),
+        "fact_order_items": lambda: overwrite_table(facts.fact_order_items(items, orders, reviews), t("fact_order_items")),
+    })
     fo, fi = spark.table(t("fact_orders")), spark.table(t("fact_order_items"))
-    overwrite_table(kpis.weekly_kpis(fo, fi), t("weekly_kpis"))
-    overwrite_table(kpis.supplier_scorecard(fi), t("supplier_scorecard"))
+    run_together({
+        "weekly_kpis": lambda: overwrite_table(kpis.weekly_kpis(fo, fi), t("weekly_kpis")),
+        "supplier_scorecard": lambda: overwrite_table(kpis.supplier_scorecard(fi), t("supplier_scorecard")),
+    })
     apply_comments(
         spark,
         {t(name): text for name, text in table_descriptions.items()},

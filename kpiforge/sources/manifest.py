@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.sources.catalog import overwrite_table
+from kpiforge.sources.concurrent import DEFAULT_PARALLEL_JOBS, run_together
 from kpiforge.sources.csv import read_raw_csv
 from kpiforge.sources.lineage import stamp_lineage
 
@@ -47,6 +48,7 @@ def load_manifest(
     folder: str,
     manifest: Mapping[str, str],
     loaded_at: dt.datetime | None = None,
+    parallel: int = DEFAULT_PARALLEL_JOBS,
 ) -> DataFrame:
     """Check the manifest, then overwrite each table with its file's rows and lineage.
 
@@ -56,10 +58,13 @@ def load_manifest(
     """
     check_manifest(spark, folder, manifest)
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    counts = []
-    for file_name, table in manifest.items():
-        rows = overwrite_table(stamp_lineage(read_raw_csv(spark, f"{folder.rstrip('/')}/{file_name}"), loaded_at), table)
-        counts.append((file_name, table, rows))
+    def load(file_name: str, table: str):
+        return lambda: overwrite_table(
+            stamp_lineage(read_raw_csv(spark, f"{folder.rstrip('/')}/{file_name}"), loaded_at), table
+        )
+
+    written = run_together({f: load(f, t) for f, t in manifest.items()}, parallel)
+    counts = [(f, t, written[f]) for f, t in manifest.items()]
     return spark.createDataFrame(counts, "file_name string, table_name string, rows bigint").select(
         "file_name", "table_name", F.col("rows").cast("bigint")
     )
