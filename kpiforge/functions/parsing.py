@@ -4,7 +4,7 @@ Raw exports are all text.  Each parser returns NULL for anything that is not
 exactly in the expected layout instead of raising (sessions run in ANSI mode,
 where a plain cast of bad text fails the job).  A regular-expression guard in
 front of Spark's ``try_`` functions makes the accepted layout explicit: Spark's
-own casts also accept padding, exponents and other forms the data contract
+own casts also accept padding, exponents and other forms the export format
 rejects.
 """
 

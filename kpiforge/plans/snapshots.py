@@ -48,8 +48,14 @@ def write_buckets(df: DataFrame, path: str) -> None:
     )
 
 
-def upsert_order_batch(spark: SparkSession, path: str, raw_batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of raw order export rows into the table at ``path``."""
+def upsert_order_batch(
+    spark: SparkSession, path: str, raw_batch: DataFrame, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Merge one batch of raw order export rows into the table at ``path``.
+
+    Returns the new, complete content of the buckets the batch touched
+    (materialized), for callers that maintain per-bucket summaries.
+    """
     incoming = first_per_key(typed_orders(raw_batch), ["order_id"], ORDER_SURVIVOR_ORDER)
     incoming = incoming.withColumn(BUCKET, bucket_of("order_id", buckets))
     stored = read_stored(spark, path)
@@ -61,7 +67,9 @@ def upsert_order_batch(spark: SparkSession, path: str, raw_batch: DataFrame, buc
         in_touched = stored.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
         merged = upsert_first(in_touched, incoming, ["order_id"], ORDER_SURVIVOR_ORDER)
     # The merge reads the buckets it replaces: materialize before writing.
-    write_buckets(merged.checkpoint(eager=True), path)
+    merged = merged.checkpoint(eager=True)
+    write_buckets(merged, path)
+    return merged
 
 
 def stored_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -81,3 +89,28 @@ def weekly_order_counts(orders: DataFrame) -> DataFrame:
         F.count_if(canceled == 1).alias("canceled_orders"),
         flag_rate(canceled).alias("cancellation_rate"),
     )
+
+
+def bucket_week_counts(bucket_rows: DataFrame) -> DataFrame:
+    """Per bucket and purchase week: orders, canceled orders and orders with a status.
+
+    Computed from the complete content of each bucket, so rewriting a
+    bucket's counts from its merged rows is idempotent.
+    """
+    canceled = status_in("order_status", *CANCELED)
+    return bucket_rows.groupBy(BUCKET, week_start(F.to_date("purchase_ts")).alias("week_start")).agg(
+        F.count("*").alias("orders"),
+        F.count_if(canceled == 1).alias("canceled_orders"),
+        F.count("order_status").alias("with_status"),
+    )
+
+
+def weekly_from_bucket_counts(counts: DataFrame) -> DataFrame:
+    """Weekly order and cancellation counts from the per-bucket counts (a small table)."""
+    weekly = counts.groupBy("week_start").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("canceled_orders").cast("bigint").alias("canceled_orders"),
+        F.sum("with_status").alias("_with_status"),
+    )
+    rate = F.when(F.col("_with_status") > 0, F.round(F.col("canceled_orders") / F.col("_with_status"), 4))
+    return weekly.select("week_start", "orders", "canceled_orders", rate.alias("cancellation_rate"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators.dedup import first_per_key
 from kpiforge.plans.clean import review_score
-from kpiforge.plans.snapshots import read_stored, upsert_order_batch
+from kpiforge.plans.snapshots import BUCKET, bucket_week_counts, read_stored, upsert_order_batch, write_buckets
 from kpiforge.sources.rates import normalize_rate_feed
 
 BATCH_ID = "batch_id"
@@ -77,6 +77,31 @@ def clean_orders_stream(
     return run(file_stream(spark, landing, files_per_batch), apply_batch, checkpoint, **kw)
 
 
+def weekly_orders_stream(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    counts_table: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    **kw,
+):
+    """Keep the clean order table and per-bucket weekly order counts current.
+
+    After each batch's merge, the weekly counts of exactly the touched buckets
+    are recomputed from their merged rows and overwrite those buckets'
+    partitions of ``counts_table``; read the weekly totals with
+    :func:`kpiforge.plans.snapshots.weekly_from_bucket_counts`.  A stale or
+    repeated export row never counts an order twice, and a replayed batch
+    rewrites the same counts.
+    """
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        merged = upsert_order_batch(spark, table, batch)
+        write_buckets(bucket_week_counts(merged), counts_table)
+
+    return run(file_stream(spark, landing, files_per_batch), apply_batch, checkpoint, **kw)
+
+
 # ---------------------------------------------------------------- review rollup
 
 def review_partials_stream(

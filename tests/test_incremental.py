@@ -99,3 +99,16 @@ def test_rate_stream_keeps_first_landed_quote(spark, scratch):
     got = {(r["currency"], str(r["rate_date"])): r["rate_per_eur"] for r in jobs.stored_stream_rates(spark.read.parquet(table)).collect()}
     assert got == {("BRL", "2018-01-02"): 4.0, ("BRL", "2018-01-03"): 4.2, ("BRL", "2018-01-01"): 3.9,
                    ("USD", "2018-01-01"): 1.1}
+
+
+def test_weekly_counts_stream_matches_batch(spark, scratch):
+    from kpiforge.plans.snapshots import weekly_from_bucket_counts
+
+    raw, rows = made_up_orders(spark, n=50, seed=11)
+    landing, table, counts, checkpoint = (f"{scratch}/{p}" for p in ("in", "orders", "counts", "chk"))
+    land(spark, rows[:30], landing, 3)
+    jobs.weekly_orders_stream(spark, landing, table, counts, checkpoint, files_per_batch=1)
+    land(spark, rows[30:], landing, 2)
+    jobs.weekly_orders_stream(spark, landing, table, counts, checkpoint, files_per_batch=1)
+    got = rows_of(weekly_from_bucket_counts(spark.read.parquet(counts)))
+    assert got == rows_of(weekly_order_counts(clean.clean_orders(raw)))
