@@ -72,6 +72,27 @@ def upsert_order_batch(
     return merged
 
 
+def replace_keys(
+    spark: SparkSession, path: str, rows: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Write ``rows`` into the bucketed table at ``path``, replacing stored rows with the same key.
+
+    Only the touched buckets are rewritten.  Writing the same rows again
+    leaves the table unchanged.  Returns the new content of those buckets.
+    """
+    incoming = rows.withColumn(BUCKET, bucket_of(key, buckets))
+    stored = read_stored(spark, path)
+    if stored is None:
+        merged = incoming
+    else:
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        kept = stored.where(F.col(BUCKET).isin(touched)).join(incoming.select(key), key, "left_anti")
+        merged = kept.select(*incoming.columns).unionByName(incoming)
+    merged = merged.checkpoint(eager=True)
+    write_buckets(merged, path)
+    return merged
+
+
 def stored_orders(spark: SparkSession, path: str) -> DataFrame:
     """The maintained clean order table (without the bucket column)."""
     return spark.read.parquet(path).select(*ORDER_COLUMNS)

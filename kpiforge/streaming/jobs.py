@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators.dedup import first_per_key
 from kpiforge.plans.clean import review_score
-from kpiforge.plans.snapshots import BUCKET, bucket_week_counts, read_stored, upsert_order_batch, write_buckets
+from kpiforge.plans.snapshots import bucket_week_counts, read_stored, replace_keys, upsert_order_batch, write_buckets
 from kpiforge.sources.rates import normalize_rate_feed
 
 BATCH_ID = "batch_id"
@@ -40,12 +40,17 @@ def run(
     checkpoint: str,
     until_caught_up: bool = True,
     name: str | None = None,
+    output_mode: str = "append",
 ):
     """Start the stream; with ``until_caught_up`` process what is there and stop.
 
     Returns the streaming query (already terminated when ``until_caught_up``).
     """
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(apply_batch)
+        .option("checkpointLocation", checkpoint)
+    )
     if name:
         writer = writer.queryName(name)
     if until_caught_up:
@@ -104,33 +109,47 @@ def weekly_orders_stream(
 
 # ---------------------------------------------------------------- review rollup
 
-def review_partials_stream(
+# Large per-key state (one entry per order, kept without a lateness cut-off)
+# belongs in the RocksDB state store rather than on the executor heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def review_rollup_stream(
     spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None, **kw
 ):
-    """Store per-batch, per-order review partial aggregates (min, sum, counts) at ``table``.
+    """Keep the per-order review rollup at ``table`` current as review files arrive.
 
-    A replayed batch overwrites its own partition, so nothing is counted twice.
+    A stateful streaming aggregation per order (worst score, score sum and
+    count, row count) runs in update mode; each micro-batch's updated orders
+    replace their rows in the bucketed table.  The state lives in the
+    checkpoint, so a resumed or replayed batch re-emits the same totals and
+    nothing is counted twice.
     """
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        score = review_score()
-        partial = batch.groupBy("order_id").agg(
-            F.min(score).alias("_min"),
-            F.sum(score).alias("_sum"),
-            F.count(score).alias("_scored"),
-            F.count("*").alias("_rows"),
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    score = review_score()
+    totals = file_stream(spark, landing, files_per_batch).groupBy("order_id").agg(
+        F.min(score).alias("review_score_min"),
+        F.sum(score).alias("_score_sum"),
+        F.count(score).alias("_scored"),
+        F.count("*").alias("review_count"),
+    )
+
+    def apply_batch(updated: DataFrame, batch_id: int) -> None:
+        rollup = updated.select(
+            "order_id",
+            "review_score_min",
+            F.round(F.col("_score_sum") / F.col("_scored"), 2).alias("review_score_avg"),
+            F.col("review_count").cast("bigint").alias("review_count"),
         )
-        _write_batch_partition(partial, table, batch_id)
+        replace_keys(spark, table, rollup, "order_id")
 
-    return run(file_stream(spark, landing, files_per_batch), apply_batch, checkpoint, **kw)
+    writer_kw = {"output_mode": "update", **kw}
+    return run(totals, apply_batch, checkpoint, **writer_kw)
 
 
-def review_rollup_from_partials(partials: DataFrame) -> DataFrame:
-    """Current per-order review rollup: worst and mean score and all review rows."""
-    return partials.groupBy("order_id").agg(
-        F.min("_min").alias("review_score_min"),
-        F.round(F.sum("_sum") / F.sum("_scored"), 2).alias("review_score_avg"),
-        F.sum("_rows").cast("bigint").alias("review_count"),
-    )
+def stored_review_rollup(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained review rollup: ``order_id, review_score_min, review_score_avg, review_count``."""
+    return spark.read.parquet(table).select("order_id", "review_score_min", "review_score_avg", "review_count")
 
 
 # ---------------------------------------------------------------- rates

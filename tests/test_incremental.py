@@ -75,9 +75,12 @@ def test_review_stream_counts_each_row_once(spark, scratch):
     landing, table, checkpoint = f"{scratch}/in", f"{scratch}/partials", f"{scratch}/chk"
     for i in range(0, len(reviews), 3):
         spark.createDataFrame(reviews[i:i + 3], schema).coalesce(1).write.mode("append").parquet(landing)
-    jobs.review_partials_stream(spark, landing, table, checkpoint, files_per_batch=1)
-    jobs.review_partials_stream(spark, landing, table, checkpoint, files_per_batch=1)
-    got = rows_of(jobs.review_rollup_from_partials(spark.read.parquet(table)))
+    jobs.review_rollup_stream(spark, landing, table, checkpoint, files_per_batch=1)
+    spark.createDataFrame([("r7", "o1", "1"), ("r1", "o1", "5")], schema).coalesce(1).write.mode("append").parquet(landing)
+    reviews += [("r7", "o1", "1"), ("r1", "o1", "5")]
+    jobs.review_rollup_stream(spark, landing, table, checkpoint, files_per_batch=1)
+    jobs.review_rollup_stream(spark, landing, table, checkpoint, files_per_batch=1)
+    got = rows_of(jobs.stored_review_rollup(spark, table))
     assert got == rows_of(clean.review_rollup(spark.createDataFrame(reviews, schema)))
 
 
