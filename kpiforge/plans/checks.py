@@ -1,7 +1,8 @@
 """Data-quality suites of the order pipeline.
 
 Each suite evaluates all checks on one table in a single aggregate, and the
-thirteen-check order suite needs one scan per table.  Item checks are first
+thirteen-check order suite needs one scan per table.  Building a suite runs
+no Spark job; it is one lazy DataFrame.  Item checks are first
 pre-aggregated per seller (one small row per seller), so the known-seller test
 joins per-seller counts to the seller list instead of joining every item.
 """
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.operators import quality as q
-from kpiforge.operators.joins import broadcast_if_small, mark_matches
+from kpiforge.operators.joins import mark_matches
 from kpiforge.plans.clean import review_score
 
 # Raw table -> natural key columns (compared as text, exactly).
@@ -74,7 +75,8 @@ def order_suite(
         F.count("*").alias("_n"),
         F.count_if(c("price_brl").isNull() | (c("price_brl") <= 0)).alias("_bad_price"),
     )
-    known = broadcast_if_small(sellers.select("seller_id").distinct().withColumn("_known", F.lit(True)))
+    # Both sides hold one row per seller, so this join is small whatever the item count.
+    known = sellers.select("seller_id").distinct().withColumn("_known", F.lit(True))
     item_counts = per_seller.join(known, "seller_id", "left").agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("_total"),
         F.coalesce(F.sum("_bad_price"), F.lit(0)).alias("_bad_price"),
