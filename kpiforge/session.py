@@ -7,6 +7,7 @@ taken in UTC.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,35 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+MB = 1024 * 1024
+
+
+def scale_settings(
+    input_bytes: int,
+    executor_cores: int,
+    shuffle_fraction: float = 0.3,
+    target_partition_bytes: int = 128 * MB,
+    max_partitions: int = 100_000,
+) -> dict[str, str]:
+    """Shuffle and scan sizing for a run over ``input_bytes`` of Parquet on ``executor_cores`` cores.
+
+    Column pruning and map-side aggregation shrink what is shuffled, so the
+    shuffle volume is estimated as ``shuffle_fraction`` of the input.  Shuffle
+    partitions aim at ``target_partition_bytes`` each (at least two waves of
+    tasks, at most ``max_partitions``); adaptive execution coalesces small ones
+    and splits skewed join partitions above four times the target.
+    """
+    wanted = math.ceil(input_bytes * shuffle_fraction / target_partition_bytes)
+    partitions = min(max(2 * executor_cores, wanted), max_partitions)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(2 * target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def build_session(app_name: str = "kpiforge", master: str | None = None, **conf: str) -> SparkSession:
     """Create or get a session with the settings the jobs expect.
 
