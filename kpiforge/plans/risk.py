@@ -129,7 +129,9 @@ def late_delivery_scores(
         .groupBy("order_id", "seller_id", "category")
         .agg(F.count("*").cast("double").alias("k"))
     )
-    features = order_features(labelled, order_keys, split_day)
+    # Fitting makes many passes and scoring one more: materialize the features
+    # once in the checkpoint folder instead of recomputing their joins each time.
+    features = order_features(labelled, order_keys, split_day).checkpoint(eager=True)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True),
