@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.functions.measures import week_start
+from kpiforge.operators.approx import approx_distinct, approx_quantile, frequent_items
 from kpiforge.operators.quality import latest_run as _latest_run
 from kpiforge.operators.quality import quality_score, stamp_run
 from kpiforge.operators.timeseries import date_spine as _date_spine
 from kpiforge.plans import checks, facts, gate, kpis, rates, reports
+from kpiforge.plans.clean import daily_rates_by_currency
 from kpiforge.plans.pipeline import OrderPipeline
+from kpiforge.plans.risk import late_delivery_scores
 from kpiforge.session import use_utc
 from kpiforge.sources.rates import normalize_rate_feed
 from kpiforge.sources.tables import ORDER_EXPORTS, RATE_FEED, Inputs, read_table
@@ -79,8 +83,6 @@ def forward_fill_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def forward_fill_keyed(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-free daily series for every currency at once."""
-    from kpiforge.plans.clean import daily_rates_by_currency
-
     return daily_rates_by_currency(_pipeline(spark, folder).stored_rates)
 
 
@@ -260,9 +262,6 @@ def gate_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_weekly_active_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly item count and an estimate of distinct active sellers (HyperLogLog++)."""
-    from kpiforge.functions.measures import week_start
-    from kpiforge.operators.approx import approx_distinct
-
     items = _pipeline(spark, folder).fact_order_items
     return items.groupBy(week_start("purchase_date").alias("week_start")).agg(
         F.count("*").alias("order_items"), approx_distinct("seller_id").alias("active_suppliers_approx")
@@ -271,9 +270,6 @@ def approx_weekly_active_suppliers(spark: SparkSession, folder: str) -> DataFram
 
 def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly median and 90th-percentile delivery lead time from a quantile sketch."""
-    from kpiforge.functions.measures import week_start
-    from kpiforge.operators.approx import approx_quantile
-
     orders = _pipeline(spark, folder).fact_orders.where(F.col("lead_time_days").isNotNull())
     return orders.groupBy(week_start("purchase_date").alias("week_start")).agg(
         F.count("*").alias("delivered_orders"),
@@ -284,15 +280,11 @@ def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_popular_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products with at least 0.5 % of all clean items, with their item counts."""
-    from kpiforge.operators.approx import frequent_items
-
     return frequent_items(_pipeline(spark, folder).clean_order_items, ["product_id"], 0.005, "approx_items")
 
 
 def late_delivery_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Late-delivery probability of 2018 orders from a model trained on earlier orders."""
-    from kpiforge.plans.risk import late_delivery_scores
-
     p = _pipeline(spark, folder)
     return late_delivery_scores(
         p.fact_orders,

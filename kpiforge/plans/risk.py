@@ -61,7 +61,10 @@ def order_features(orders: DataFrame, order_keys: DataFrame, split_day: str = SP
     """
     train_flag = (F.col("purchase_date") < F.lit(split_day).cast("date")).cast("double")
     orders = orders.withColumn("_train", train_flag)
-    prior = orders.where(F.col("_train") == 1).agg(F.avg("label")).scalar()
+    # The overall late rate of the training orders, one number; fetched as a
+    # value so the feature plan can be checkpointed.
+    overall = orders.where(F.col("_train") == 1).agg(F.avg("label")).first()[0]
+    prior = F.lit(float(overall) if overall is not None else 0.0)
     own = F.col("_train") * F.col("label")
 
     states = orders.where(F.col("_train") == 1).groupBy("state").agg(
