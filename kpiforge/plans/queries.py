@@ -311,3 +311,9 @@ def seller_delay_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 def late_rate_by_promise(spark: SparkSession, folder: str) -> DataFrame:
     """Late delivery share per promised lead time in days."""
     return reports.late_rate_by_promise(_pipeline(spark, folder).fact_orders)
+
+
+def freight_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state and month: item value, freight and freight as a share of value."""
+    p = _pipeline(spark, folder)
+    return reports.freight_share_by_state(p.fact_orders, p.customers)

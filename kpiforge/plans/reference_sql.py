@@ -436,3 +436,14 @@ LATE_RATE_BY_PROMISE = _with(*_CORE, FACTS_CTE) + f"""
 SELECT date_diff('day', purchase_date, estimated_delivery_date) AS promised_days, count(*) AS orders,
        count(*) FILTER (WHERE delivery_on_time = 0) AS late_orders, {_round('avg(1 - delivery_on_time)', 4)} AS late_rate
 FROM fact_orders WHERE delivery_on_time IS NOT NULL GROUP BY 1"""
+
+FREIGHT_SHARE_BY_STATE = _with(*_CORE, FACTS_CTE) + f""",
+states AS (SELECT customer_id, min(upper(customer_state)) AS state FROM customer_accounts GROUP BY customer_id),
+summary AS (
+  SELECT s.state, CAST(date_trunc('month', f.purchase_date) AS DATE) AS month, count(*) AS orders,
+         sum(f.order_value_brl) AS value_brl, sum(f.freight_brl) AS freight_brl
+  FROM fact_orders f LEFT JOIN states s ON s.customer_id = f.customer_id
+  WHERE f.item_count > 0 GROUP BY 1, 2)
+SELECT state, month, orders, CAST(value_brl AS DECIMAL(32,2)) AS value_brl, CAST(freight_brl AS DECIMAL(32,2)) AS freight_brl,
+       CASE WHEN value_brl <> 0 THEN {_round('CAST(freight_brl AS DOUBLE) / CAST(value_brl AS DOUBLE)', 4)} END AS freight_share
+FROM summary"""

@@ -159,3 +159,22 @@ def late_rate_by_promise(fact_orders: DataFrame) -> DataFrame:
         count_where(F.col("delivery_on_time") == 0).alias("late_orders"),
         F.round(F.avg(1 - F.col("delivery_on_time")), 4).alias("late_rate"),
     )
+
+
+def freight_share_by_state(fact_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state and purchase month: orders with items, item value, freight and freight share.
+
+    Orders without items are left out; the share is freight over item value
+    (BRL, 4 places), NULL when the value is 0.  A customer_id listed several
+    times takes its smallest non-NULL state; unknown customers form the NULL
+    state.
+    """
+    with_items = fact_orders.where(F.col("item_count") > 0)
+    joined = with_items.join(customer_states(customers), "customer_id", "left")
+    summary = joined.groupBy("state", month_start("purchase_date").alias("month")).agg(
+        F.count("*").alias("orders"),
+        F.sum("order_value_brl").alias("value_brl"),
+        F.sum("freight_brl").alias("freight_brl"),
+    )
+    share = F.when(F.col("value_brl") != 0, F.round(F.col("freight_brl").cast("double") / F.col("value_brl").cast("double"), 4))
+    return summary.withColumn("freight_share", share)

@@ -8,7 +8,8 @@ encoding by grouped aggregates, so the encodings grow with the number of keys,
 not with the orders).  A training order's own outcome is left out of the rates
 it is encoded with (leave-one-out), so the model cannot learn its own labels
 from them.  A logistic regression from Spark MLlib is fitted on the
-standardized features and scores the later orders.
+standardized features; later orders are scored with the fitted numbers as
+plain column expressions.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiforge.session import materialize
+
 SPLIT_DAY = "2018-01-01"
 # Pseudo-count pulling a key's late rate towards the overall rate.
 SMOOTHING = 20.0
@@ -132,13 +134,29 @@ def late_delivery_scores(
         .groupBy("order_id", "seller_id", "category")
         .agg(F.count("*").cast("double").alias("k"))
     )
-    # Fitting makes many passes and scoring one more: materialize the features
-    # once in the checkpoint folder instead of recomputing their joins each time.
-    features = order_features(labelled, order_keys, split_day).checkpoint(eager=True)
-    model = Pipeline(stages=[
+    # Fitting makes many passes and scoring one more: write the features once
+    # below the checkpoint folder instead of recomputing their joins each time.
+    features = materialize(order_features(labelled, order_keys, split_day), "risk-features")
+    fitted = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True),
         LogisticRegression(labelCol="label", featuresCol="features", regParam=REGULARIZATION),
     ]).fit(features.where(F.col("_train") == 1))
-    scored = model.transform(features.where(F.col("_train") == 0))
-    return scored.select("order_id", vector_to_array("probability").getItem(1).alias("late_probability"))
+    scored = features.where(F.col("_train") == 0)
+    return scored.select("order_id", late_probability(fitted).alias("late_probability"))
+
+
+def late_probability(fitted) -> Column:
+    """The fitted model's probability as a plain column expression.
+
+    Scaling and the logistic function are written out from the fitted means,
+    deviations, coefficients and intercept (a handful of numbers), so scoring
+    runs inside Spark's generated code and ships no model object to the tasks.
+    """
+    scaler, regression = fitted.stages[1], fitted.stages[2]
+    means, deviations = scaler.mean.toArray(), scaler.std.toArray()
+    logit = F.lit(float(regression.intercept))
+    for name, mu, sigma, weight in zip(FEATURES, means, deviations, regression.coefficients.toArray()):
+        if sigma > 0:
+            logit = logit + F.lit(float(weight / sigma)) * (F.col(name) - F.lit(float(mu)))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))

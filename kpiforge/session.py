@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -98,3 +98,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the checkpoint directory for one run's files."""
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new folder below the checkpoint folder and read it back.
+
+    Cuts the lineage for frames that are read many times (model training)
+    without holding them in executor memory; executors lost later re-read
+    the files instead of recomputing the plan.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
