@@ -447,3 +447,48 @@ summary AS (
 SELECT state, month, orders, CAST(value_brl AS DECIMAL(32,2)) AS value_brl, CAST(freight_brl AS DECIMAL(32,2)) AS freight_brl,
        CASE WHEN value_brl <> 0 THEN {_round('CAST(freight_brl AS DOUBLE) / CAST(value_brl AS DOUBLE)', 4)} END AS freight_share
 FROM summary"""
+
+RATE_REVISION_REPORT = _with(RATES_CTE) + """,
+stored_at AS (
+  SELECT w.currency, w.rate_date, min(w.rate_per_eur) AS stored_rate, min(w.landed_at) AS stored_batch
+  FROM in_window w JOIN batch_mark b ON w.currency = b.currency AND w.landed_at = b.landed_at
+  WHERE b.mark IS NULL OR w.rate_date > b.mark
+  GROUP BY w.currency, w.rate_date),
+later AS (
+  SELECT s.currency, s.rate_date, s.stored_rate, q.rate_per_eur, q.landed_at
+  FROM stored_at s JOIN quotes q ON q.currency = s.currency AND q.rate_date = s.rate_date AND q.landed_at > s.stored_batch),
+last_offer AS (
+  SELECT currency, rate_date, rate_per_eur AS last_offered_rate FROM (
+    SELECT *, row_number() OVER (PARTITION BY currency, rate_date ORDER BY landed_at DESC, rate_per_eur DESC) AS rn FROM later)
+  WHERE rn = 1)
+SELECT l.currency, l.rate_date, min(l.stored_rate) AS stored_rate,
+       count(*) FILTER (WHERE l.rate_per_eur <> l.stored_rate) AS revisions, min(o.last_offered_rate) AS last_offered_rate
+FROM later l JOIN last_offer o ON o.currency = l.currency AND o.rate_date = l.rate_date
+GROUP BY l.currency, l.rate_date
+HAVING count(*) FILTER (WHERE l.rate_per_eur <> l.stored_rate) > 0"""
+
+# Columns of the eight raw tables, in stored order.
+RAW_COLUMNS = {
+    "order_headers": ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+                      "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"],
+    "order_lines": ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price",
+                    "freight_value"],
+    "order_reviews": ["review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
+                      "review_creation_date", "review_answer_timestamp"],
+    "customer_accounts": ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
+                          "customer_state"],
+    "seller_accounts": ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"],
+    "product_catalog": ["product_id", "product_category_name", "product_name_length", "product_description_length",
+                        "product_photos_qty", "product_weight_g", "product_length_cm", "product_height_cm",
+                        "product_width_cm"],
+    "category_names": ["product_category_name", "product_category_name_english"],
+    "rate_quotes": ["KEY", "FREQ", "CURRENCY", "CURRENCY_DENOM", "TIME_PERIOD", "OBS_VALUE", "OBS_STATUS", "landed_at"],
+}
+
+DQ_NOT_NULL = "\nUNION ALL ".join(
+    f"SELECT '{table}' AS table_name, 'not_null:{column}' AS check_name, 'Completeness' AS dimension, "
+    f"count(*) FILTER (WHERE \"{column}\" IS NULL) AS failed_rows, count(*) AS total_rows, "
+    f"count(*) FILTER (WHERE \"{column}\" IS NULL) = 0 AS passed FROM {table}"
+    for table, columns in RAW_COLUMNS.items()
+    for column in columns
+)
