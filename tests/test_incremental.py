@@ -115,3 +115,17 @@ def test_weekly_counts_stream_matches_batch(spark, scratch):
     jobs.weekly_orders_stream(spark, landing, table, counts, checkpoint, files_per_batch=1)
     got = rows_of(weekly_from_bucket_counts(spark.read.parquet(counts)))
     assert got == rows_of(weekly_order_counts(clean.clean_orders(raw)))
+
+
+def test_rate_stream_tie_split_across_batches_keeps_smaller_value(spark, scratch):
+    import datetime as dt
+
+    at = dt.datetime(2024, 1, 1, 16, 5)
+    schema = "CURRENCY string, TIME_PERIOD string, OBS_VALUE string, landed_at timestamp"
+    landing, table, checkpoint = f"{scratch}/in", f"{scratch}/rates", f"{scratch}/chk"
+    # One landing time whose two values for the same day arrive in different micro-batches.
+    for batch in ([("BRL", "2018-01-02", "4.5", at)], [("BRL", "2018-01-02", "4.2", at), ("BRL", "2018-01-02", "4.9", at)]):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(landing)
+    jobs.rate_stream(spark, landing, table, checkpoint, files_per_batch=1)
+    rows = jobs.stored_stream_rates(spark.read.parquet(table)).collect()
+    assert [(r["currency"], r["rate_per_eur"]) for r in rows] == [("BRL", 4.2)]
