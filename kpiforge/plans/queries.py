@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.measures import week_start
 from kpiforge.operators.approx import approx_distinct, approx_quantile, frequent_items
-from kpiforge.operators.quality import latest_run as _latest_run
-from kpiforge.operators.quality import quality_score, stamp_run
+from kpiforge.operators.quality import quality_score
 from kpiforge.operators.timeseries import date_spine as _date_spine
 from kpiforge.plans import checks, facts, gate, kpis, rates, reports
 from kpiforge.plans.clean import daily_rates_by_currency
@@ -244,7 +243,8 @@ def dq_not_before(spark: SparkSession, folder: str) -> DataFrame:
 def gate_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The seventeen control totals of the reconciliation gate, over the folder's tables."""
     p = _pipeline(spark, folder)
-    latest = _latest_run(stamp_run(order_suite_of(p)))
+    # The suite computed here is the latest (and only) run.
+    latest = order_suite_of(p)
     inputs = Inputs(spark, folder)
     return gate.gate_metrics(
         inputs.order_headers,
