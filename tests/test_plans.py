@@ -17,7 +17,9 @@ def plan_text(df) -> str:
 
 
 CORE = ["clean_orders", "clean_order_items", "fact_orders", "fact_order_items", "weekly_kpis",
-        "supplier_scorecard", "dq_order_suite", "gate_metrics", "forward_fill_keyed"]
+        "supplier_scorecard", "dq_order_suite", "gate_metrics", "forward_fill_keyed",
+        "approx_weekly_active_suppliers", "approx_lead_time_quantiles", "approx_popular_products",
+        "seller_delay_breakdown", "freight_share_by_state", "repeat_customer_share", "late_delivery_risk_model"]
 
 
 @pytest.mark.parametrize("name", CORE)
