@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from kpiforge.llm.frames import ddl, free_name
 
-TRAINING_ROWS = 60_000
+TRAINING_ROWS = 30_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -63,15 +63,18 @@ class Stems(dict):
 class WordScores(dict):
     """Score per word: its best-supported beginning's log-odds less the drift."""
 
-    def __init__(self, lexicon: Lexicon, limit: int = 300_000):
+    def __init__(self, lexicon: Lexicon, limit: int = 600_000):
         super().__init__()
         self.lexicon, self.limit, self.stems = lexicon, limit, Stems(len(lexicon.scores), 1)
+        used = np.flatnonzero(lexicon.scores)
+        self.known = dict(zip(used.tolist(), lexicon.scores[used].tolist()))
 
     def __missing__(self, word: str) -> float:
         if len(self) >= self.limit:
             self.clear()
-        best = max(self.lexicon.scores[i] for i in self.stems[word])
-        value = self[word] = max(0.0, float(best)) - self.lexicon.drift
+        known = self.known
+        best = max((known[i] for i in self.stems[word] if i in known), default=0.0)
+        value = self[word] = best - self.lexicon.drift
         return value
 
     def of(self, text: str | None) -> np.ndarray:
