@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kpiforge.llm import mixing, near_duplicates, packing, quality_rules, token_lengths, toxic_passages
+from kpiforge.llm import (
+    main_text,
+    mixing,
+    near_duplicates,
+    packing,
+    quality_rules,
+    similar_vectors,
+    token_lengths,
+    toxic_passages,
+    weak_labels,
+)
 from kpiforge.sources.tables import read_table
 
 #: Documents with at least this toxicity are toxic.
@@ -57,3 +67,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"),
         F.size("toxic_passages").alias("n_passages"),
     )
+
+
+def vector_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of at least 0.9."""
+    return similar_vectors.similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def classifier_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weak labels and the trained quality score of every document."""
+    return weak_labels.classify_quality(read_table(spark, folder, "documents"))
