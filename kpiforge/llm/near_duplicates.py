@@ -227,8 +227,11 @@ def near_duplicate_classes(docs: DataFrame, *, threshold: float = 0.8, tolerance
         source.mapInArrow(_sketches, f"doc_id {id_type}, text_hash long, name binary, size long, minhash binary"), "sketches"
     )
     sets = rows.where("name IS NOT NULL").groupBy("name").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash")).alias("first"),
-        F.first("size").alias("size"), F.first("minhash").alias("minhash"),
+        F.count("*").alias("copies"),
+        F.min("doc_id").alias("least"),
+        F.min(F.struct("doc_id", "text_hash")).alias("first"),
+        F.first("size").alias("size"),
+        F.first("minhash").alias("minhash"),
     )
     sets = materialize(sets, "shingle-sets")
 
@@ -264,7 +267,7 @@ def near_duplicate_classes(docs: DataFrame, *, threshold: float = 0.8, tolerance
     links = found.groupBy("name").agg(F.sum("links").alias("links"))
     classes = connected_components(found.select(F.col("name").alias("a"), F.col("other").alias("b")))
     named = (
-        sets.select("name", "copies", F.col("first.doc_id").alias("least"))
+        sets.select("name", "copies", "least")
         .join(links, "name", "left")
         .join(classes.select(F.col("node").alias("name"), "root"), "name", "left")
         .withColumn("root", F.coalesce("root", "name"))
