@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
 
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_INT_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_INT_TEXT = r"^\s*([+-]?[0-9]+)\s*\z"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -63,9 +64,15 @@ def plain_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Colum
 
 
 def finite_double(c: Column | str) -> Column:
-    """Text that reads as a finite number, else NULL (NaN and infinities are dropped)."""
-    value = _col(c).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    """Text that reads as a finite number, else NULL (NaN, infinities, type suffixes and hexadecimal forms are dropped)."""
+    c = _col(c)
+    value = c.try_cast("double")
+    return F.when(c.rlike(_NUMBER_TEXT) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
+def stripped(c: Column | str) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
 
 
 def clean_code(c: Column | str) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.operators.dedup import first_per_key
-from kpiforge.operators.joins import broadcast_if_small
 
 
 def _date(value: str):
@@ -41,7 +40,7 @@ def incremental_window(
     Duplicates stay.  An up-to-date target gives no rows.
     """
     keys = list(keys)
-    marks = broadcast_if_small(high_water_marks(target, keys, date_col))
+    marks = high_water_marks(target, keys, date_col)
     after_mark = F.when(F.col("_hwm").isNull(), F.col(date_col) >= _date(start)).otherwise(
         F.col(date_col) > F.col("_hwm")
     )
@@ -94,10 +93,10 @@ def replay_batches(
     earlier = Window.partitionBy(*keys).orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(*keys, batch_col, F.max("_batch_max").over(earlier).alias("_mark"))
     if stored_marks is not None:
-        marks = marks.join(broadcast_if_small(stored_marks), keys, "left").select(
+        marks = marks.join(stored_marks, keys, "left").select(
             *keys, batch_col, F.greatest("_mark", "_hwm").alias("_mark")
         )
-    eligible = in_range.join(broadcast_if_small(marks), [*keys, batch_col], "inner").where(
+    eligible = in_range.join(marks, [*keys, batch_col], "inner").where(
         F.col("_mark").isNull() | (F.col(date_col) > F.col("_mark"))
     )
     return first_per_key(eligible.drop("_mark"), [*keys, date_col], [batch_col, *value_order]).select(

@@ -1,37 +1,12 @@
-"""Join helpers: size-checked broadcast and existence markers."""
+"""Join helper: existence markers."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup sides below this many rows are broadcast to every task; larger ones
-# fall back to a shuffle join that Spark plans (and adaptive execution may
-# still turn into a broadcast when runtime statistics allow it).
-BROADCAST_MAX_ROWS = 500_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large.  A small side is kept cached on disk by
-    the check, so the join that follows reuses it instead of computing it
-    again without holding executor heap (cached blocks lost with an executor
-    are recomputed from lineage).  Use it only
-    for lookup sides (rates per day, category names, per-key aggregates)
-    whose size does not follow the fact tables.
-    """
-    cached = df.persist(StorageLevel.DISK_ONLY)
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
-
 
 def mark_matches(
     left: DataFrame, right: DataFrame, keys: Sequence[str] | str, flag: str, right_keys: Sequence[str] | None = None

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.operators.joins import broadcast_if_small
 
 
 def date_spine(df: DataFrame, date_col: str, keys: Sequence[str] = (), out_col: str | None = None) -> DataFrame:
@@ -68,9 +67,9 @@ def asof_lookup(
 ) -> DataFrame:
     """Attach the value of the dense daily series for each fact's day (left join).
 
-    Facts whose day is NULL or outside the series' span get NULL.  The daily
-    side is broadcast when its size check passes.
+    Facts whose day is NULL or outside the series' span get NULL.  The
+    daily side has one row per calendar day, which bounds its size, so it is
+    broadcast and the facts stay where they are.
     """
     lookup = daily.select(F.col(daily_day).alias("_asof_day"), F.col(value_col).alias(out_col))
-    lookup = broadcast_if_small(lookup)
-    return facts.join(lookup, F.col(fact_day) == F.col("_asof_day"), "left").drop("_asof_day")
+    return facts.join(F.broadcast(lookup), F.col(fact_day) == F.col("_asof_day"), "left").drop("_asof_day")

@@ -7,6 +7,7 @@ executed until a caller writes or collects.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,19 +25,24 @@ class OrderPipeline:
     the stored rate table (``rate_date, currency, rate_per_eur``).
     """
 
-    def __init__(self, raw, stored_rates: DataFrame):
+    def __init__(self, raw, stored_rates: DataFrame | Callable[[], DataFrame]):
         self.raw = raw
-        self.stored_rates = stored_rates
+        self._rates = stored_rates
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "OrderPipeline":
         """Raw tables from ``<folder>/<name>.parquet``; rates loaded from the landed feed."""
         inputs = Inputs(spark, folder)
-        return cls(inputs, rates.rate_table(inputs.rate_quotes))
+        return cls(inputs, lambda: rates.rate_table(inputs.rate_quotes))
 
     def raw_table(self, name: str) -> DataFrame:
         return self.raw[name] if isinstance(self.raw, dict) else getattr(self.raw, name)
 
+    @cached_property
+    def stored_rates(self) -> DataFrame:
+        """The rate table; a function given instead of it is called on first use."""
+        return self._rates() if callable(self._rates) else self._rates
+
     @cached_property
     def daily_rates(self) -> DataFrame:
         return clean.daily_rates(self.stored_rates)

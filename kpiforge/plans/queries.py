@@ -106,7 +106,7 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
 def existence_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Per clean order: has at least one item, has at least one review."""
     p = _pipeline(spark, folder)
-    return facts.existence_flags(p.clean_orders, p.clean_order_items, p.raw_table("order_reviews"))
+    return facts.existence_flags(p.clean_orders, p.raw_table("order_lines"), p.raw_table("order_reviews"))
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:

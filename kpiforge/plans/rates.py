@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.operators.incremental import replay_batches
+from kpiforge.session import utc_literal
 from kpiforge.sources.rates import normalize_rate_feed
 
 # Load window of the rate table: the default first day when a currency is not stored yet, and the last day.
@@ -40,7 +41,7 @@ def rate_table(
     end: str = RATE_END,
 ) -> DataFrame:
     """The stored rate table after loading ``feed``: quotes plus ``_source`` and ``_ingested_at``."""
-    stamp = F.lit(run_ts).cast("timestamp") if run_ts else F.current_timestamp()
+    stamp = utc_literal(run_ts) if run_ts else F.current_timestamp()
     return loaded_quotes(feed, start, end).select(
         "rate_date", "currency", "rate_per_eur", F.lit(source_label).alias("_source"), stamp.alias("_ingested_at")
     )

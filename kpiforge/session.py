@@ -7,10 +7,13 @@ taken in UTC.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -34,6 +37,11 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def utc_literal(moment: dt.datetime) -> Column:
+    """``moment`` as a timestamp column; a time without a zone is UTC on every machine."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+
+
 MB = 1024 * 1024
 
 
@@ -42,18 +50,17 @@ def scale_settings(
     executor_cores: int,
     shuffle_fraction: float = 0.3,
     target_partition_bytes: int = 128 * MB,
-    max_partitions: int = 100_000,
 ) -> dict[str, str]:
     """Shuffle and scan sizing for a run over ``input_bytes`` of Parquet on ``executor_cores`` cores.
 
     Column pruning and map-side aggregation shrink what is shuffled, so the
     shuffle volume is estimated as ``shuffle_fraction`` of the input.  Shuffle
     partitions aim at ``target_partition_bytes`` each (at least two waves of
-    tasks, at most ``max_partitions``); adaptive execution coalesces small ones
+    tasks); adaptive execution coalesces small ones
     and splits skewed join partitions above four times the target.
     """
     wanted = math.ceil(input_bytes * shuffle_fraction / target_partition_bytes)
-    partitions = min(max(2 * executor_cores, wanted), max_partitions)
+    partitions = max(2 * executor_cores, wanted)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(2 * target_partition_bytes),
@@ -90,6 +97,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
             folder = spark.sparkContext.getCheckpointDir()
         except Exception:  # Spark Connect sessions have no SparkContext
             folder = None
+    if not folder and spark.conf.get("spark.master", "").partition("[")[0] == "local":
+        # One process holds the session and all tasks, so a folder of this machine is shared.
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for work tables")
     return folder.rstrip("/")

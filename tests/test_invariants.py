@@ -61,7 +61,7 @@ def test_scale_settings():
     from kpiforge.session import scale_settings
 
     huge = scale_settings(100 * 1024**4, executor_cores=8000)
-    assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(huge["spark.sql.shuffle.partitions"]) == 245_760
     small = scale_settings(50 * 1024**2, executor_cores=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(small["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"]) == 4 * 128 * 1024**2

@@ -18,13 +18,13 @@ def feed_rows(spark, rows):
 
 def test_normalize_drops_unusable_values(spark):
     feed = feed_rows(spark, [
-        ("brl", "2018-01-05", "3.9057", None), (" BRL", "2018-01-08", "3.8825", None),
+        ("brl", "2018-01-05", "4.25", None), (" BRL", "2018-01-08", "4.5", None),
         ("BRL", "2018-01-09", "", None), ("BRL", "2018-01-10", "NaN", None), ("BRL", "2018-01-11", "0", None),
         ("BRL", "2018-1-12", "1.0", None), ("BRL", "2018-01-15", None, None), ("BRL", "2018-01-16", "abc", None),
     ])
     rows = sorted(normalize_rate_feed(feed).collect())
     assert [(r["rate_date"], r["currency"], r["rate_per_eur"]) for r in rows] == [
-        (dt.date(2018, 1, 5), "BRL", 3.9057), (dt.date(2018, 1, 8), "BRL", 3.8825), (dt.date(2018, 1, 11), "BRL", 0.0),
+        (dt.date(2018, 1, 5), "BRL", 4.25), (dt.date(2018, 1, 8), "BRL", 4.5), (dt.date(2018, 1, 11), "BRL", 0.0),
     ]
 
 
