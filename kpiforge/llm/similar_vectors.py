@@ -116,57 +116,55 @@ def _unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_cells(centres: dict[int, np.ndarray]):
-    """Give every usable vector its nearest centre of the same dimension."""
+    """Give every usable vector its nearest centre of the same dimension; others have no cell."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            usable, vectors = _unit_rows(batch.column(1))
-            cells = [len(v) * MOST_CELLS + int(np.argmax(centres[len(v)] @ v)) for v in vectors]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(usable)),
-                    pa.array(cells, pa.int64()),
-                    pa.array([v.tobytes() for v in vectors], pa.binary()),
-                ],
-                names=["row_id", "cell", "vector"],
-            )
+            cells, units = [None] * len(batch), [None] * len(batch)
+            for i, v in zip(*_unit_rows(batch.column(1))):
+                cells[i] = len(v) * MOST_CELLS + int(np.argmax(centres[len(v)] @ v))
+                units[i] = v.tobytes()
+            columns = [batch.column(0), pa.array(cells, pa.int64()), pa.array(units, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "cell", "vector"])
 
     return assign
 
 
 def _blocks(table: pa.Table) -> pa.Table:
     """One row for the vectors of a block."""
-    ids = np.array(table["row_id"].to_pylist(), dtype=np.int64)
-    packed = b"".join(table["vector"].to_pylist())
+    ids, copies = (np.array(table[c].to_pylist(), dtype=np.int64).tobytes() for c in ("row_id", "copies"))
     return pa.table({
         "block": pa.array([table["block"][0].as_py()], pa.int64()),
         "cell": pa.array([table["cell"][0].as_py()], pa.int64()),
-        "ids": pa.array([ids.tobytes()], pa.binary()),
-        "vectors": pa.array([packed], pa.binary()),
+        "ids": pa.array([ids], pa.binary()),
+        "copies": pa.array([copies], pa.binary()),
+        "vectors": pa.array([b"".join(table["vector"].to_pylist())], pa.binary()),
     })
 
 
 def _meet(threshold: float):
     """Per pair of blocks: links of every vector and a spanning forest of them."""
 
-    def load(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray, Ball]:
+    def load(ids: bytes, copies: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, Ball]:
         row_ids = np.frombuffer(ids, dtype=np.int64)
         rows = np.frombuffer(vectors, dtype=np.float64).reshape(len(row_ids), -1)
-        return row_ids, rows, build_tree(rows, np.arange(len(rows)), 2.0)
+        return row_ids, np.frombuffer(copies, dtype=np.int64), rows, build_tree(rows, np.arange(len(rows)), 2.0)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in batch.to_pylist():
-                ids_a, a, tree_a = load(pair["ids"], pair["vectors"])
-                ids_b, b, tree_b = (ids_a, a, tree_a) if pair["other_ids"] is None else load(pair["other_ids"], pair["other_vectors"])
+                one = load(pair["ids"], pair["copies"], pair["vectors"])
+                alone = pair["other_ids"] is None
+                two = one if alone else load(pair["other_ids"], pair["other_copies"], pair["other_vectors"])
+                (ids_a, copies_a, a, tree_a), (ids_b, copies_b, b, tree_b) = one, two
                 links_a = np.zeros(len(ids_a), dtype=np.int64)
-                links_b = links_a if tree_a is tree_b else np.zeros(len(ids_b), dtype=np.int64)
+                links_b = links_a if alone else np.zeros(len(ids_b), dtype=np.int64)
                 forest, edges = Forest(), []
                 for x, y in similar_pairs(a, b, tree_a, tree_b, threshold):
-                    np.add.at(links_a, x, 1)
-                    np.add.at(links_b, y, 1)
+                    np.add.at(links_a, x, copies_b[y])
+                    np.add.at(links_b, y, copies_a[x])
                     edges += [(i, j) for i, j in zip(ids_a[x].tolist(), ids_b[y].tolist()) if forest.link(i, j)]
-                sides = [(ids_a, links_a)] + ([] if tree_a is tree_b else [(ids_b, links_b)])
+                sides = [(ids_a, links_a)] + ([] if alone else [(ids_b, links_b)])
                 rows = [(i, None, n) for ids, found in sides for i, n in zip(ids.tolist(), found.tolist()) if n]
                 rows += [(i, j, 0) for i, j in edges]
                 if rows:
@@ -179,7 +177,7 @@ def _meet(threshold: float):
 
 def _centres(vectors: DataFrame, n_cells: int) -> dict[int, np.ndarray]:
     """Up to ``n_cells`` well-spread vectors per dimension, from a sample of 16 times as many."""
-    sample = vectors.orderBy(F.xxhash64("row_id")).limit(16 * n_cells).select("row_id", "vector").toArrow()
+    sample = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(16 * n_cells).select("vector").toArrow()
     by_size: dict[int, list[np.ndarray]] = {}
     for v in _unit_rows(sample["vector"])[1]:
         by_size.setdefault(len(v), []).append(v)
@@ -203,54 +201,59 @@ def similar_vectors(embeddings: DataFrame, *, threshold: float = 0.9) -> DataFra
     row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest vec_id reachable by links) and ``kept`` (vec_id = component_id).
 
-    The top level of the tree divides the vectors into cells around well-spread
-    centres, chosen from a bounded sample; any choice gives the same links.  Cells too
-    large for one task are split.  Pairs of cells that the covering radii rule out
-    never meet; the others meet in tasks of their own, which return counts and
-    spanning forests instead of pairs.
+    Equal vectors count as one with so many copies, so a vector that much of the
+    table repeats costs no more than any other.  The top level of the tree divides
+    the vectors into cells around well-spread centres, chosen from a bounded sample;
+    any choice gives the same links.  Cells too large for one task are split.  Pairs
+    of cells that the covering radii rule out never meet; the others meet in tasks of
+    their own, which return counts and spanning forests instead of pairs.
     """
-    keyed = embeddings.select("vec_id", F.col("embedding").alias("vector"))
-    keyed = materialize(keyed.withColumn("row_id", F.monotonically_increasing_id()), "vectors")
-    n_cells = min(MOST_CELLS, keyed.count() // TREE_SIZE + 1)
-    centres = _centres(keyed.where("vector IS NOT NULL AND size(vector) > 0"), n_cells)
-    sizes = set(keyed.select(F.size("vector").alias("n")).where("n > 0").distinct().toPandas()["n"].tolist())
+    rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
+    n_cells = min(MOST_CELLS, rows.count() // TREE_SIZE + 1)
+    centres = _centres(rows.where("vector IS NOT NULL AND size(vector) > 0"), n_cells)
+    sizes = set(rows.select(F.size("vector").alias("n")).where("n > 0").distinct().toPandas()["n"].tolist())
     for missing in sizes - centres.keys():
         centres[missing] = np.eye(1, missing)
-    cells = keyed.select("row_id", "vector").mapInArrow(_in_cells(centres), "row_id long, cell long, vector binary")
-    cells = materialize(cells, "cells")
-    split = {r["cell"]: r["n"] // TREE_SIZE + 1 for r in cells.groupBy("cell").agg(F.count("*").alias("n")).collect()}
+    id_type = rows.schema["vec_id"].dataType.simpleString()
+    placed = rows.mapInArrow(_in_cells(centres), f"vec_id {id_type}, cell long, vector binary")
+    placed = materialize(placed.withColumn("digest", F.sha2("vector", 256)), "placed")
+    usable = placed.where("vector IS NOT NULL")
+    distinct = usable.groupBy("cell", "vector", "digest").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    distinct = materialize(distinct.withColumn("row_id", F.monotonically_increasing_id()), "distinct")
+
+    split = {r["cell"]: r["n"] // TREE_SIZE + 1 for r in distinct.groupBy("cell").agg(F.count("*").alias("n")).collect()}
     if not split:
         split = {0: 1}
     parts = F.create_map(*(F.lit(x).cast("long") for item in split.items() for x in item))
     block = F.xxhash64("cell", F.pmod(F.xxhash64("row_id"), parts[F.col("cell")]))
-    blocks = cells.withColumn("block", block).groupBy("block").applyInArrow(
-        _blocks, "block long, cell long, ids binary, vectors binary"
+    blocks = distinct.select("row_id", "copies", "cell", "vector", block.alias("block")).groupBy("block").applyInArrow(
+        _blocks, "block long, cell long, ids binary, copies binary, vectors binary"
     )
     blocks = materialize(blocks, "blocks")
 
-    near = _near_cells(cells, centres, threshold)
+    near = _near_cells(distinct, centres, threshold)
     partners = F.create_map(*(x for c, ps in near.items() for x in (F.lit(c).cast("long"), F.array(*(F.lit(p).cast("long") for p in ps)))))
-    left = blocks.select("block", "ids", "vectors", F.explode(partners[F.col("cell")]).alias("partner"))
-    right = blocks.select(F.col("block").alias("other"), F.col("ids").alias("other_ids"), F.col("vectors").alias("other_vectors"), "cell")
+    packed = ["ids", "copies", "vectors"]
+    left = blocks.select("block", *packed, F.explode(partners[F.col("cell")]).alias("partner"))
+    right = blocks.select(F.col("block").alias("other"), "cell", *(F.col(c).alias(f"other_{c}") for c in packed))
     pairs = left.join(right, (F.col("partner") == F.col("cell")) & (F.col("block") < F.col("other")))
-    columns = ["ids", "vectors", "other_ids", "other_vectors"]
-    alone = blocks.select("ids", "vectors", F.lit(None).cast("binary").alias("other_ids"), F.lit(None).cast("binary").alias("other_vectors"))
-    work = pairs.select(*columns).union(alone).repartition(F.xxhash64("ids", "other_ids"))
+    alone = blocks.select(*packed, *(F.lit(None).cast("binary").alias(f"other_{c}") for c in packed))
+    work = pairs.select(*alone.columns).union(alone).repartition(F.xxhash64("ids", "other_ids"))
     found = materialize(work.mapInArrow(_meet(threshold), "row_id long, other long, links long"), "links")
 
     links = found.groupBy("row_id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("row_id").alias("a"), F.col("other").alias("b")))
-    named = keyed.select("row_id", "vec_id").join(links, "row_id", "left")
+    named = distinct.select("row_id", "digest", "copies", "first_id").join(links, "row_id", "left")
     named = named.join(groups.select(F.col("node").alias("row_id"), "root"), "row_id", "left")
-    least = named.where("root IS NOT NULL").groupBy(F.col("root").alias("r")).agg(F.min("vec_id").alias("least"))
-    named = named.join(least, F.col("root") == F.col("r"), "left")
-    component = F.coalesce("least", "vec_id")
-    return named.select(
-        "vec_id",
-        F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"),
-        F.col("vec_id").eqNullSafe(component).alias("kept"),
+    least = named.where("root IS NOT NULL").groupBy(F.col("root").alias("r")).agg(F.min("first_id").alias("least"))
+    named = named.join(least, F.col("root") == F.col("r"), "left").select(
+        "digest",
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("least", "first_id").alias("component_id"),
     )
+    linked = usable.select("vec_id", "digest").join(named, "digest").select("vec_id", "n_links", "component_id")
+    unusable = placed.where("vector IS NULL").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return linked.union(unusable).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def _near_cells(cells: DataFrame, centres: dict[int, np.ndarray], threshold: float) -> dict[int, list[int]]:
