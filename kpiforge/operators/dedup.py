@@ -45,15 +45,3 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     return df.groupBy(*keys).agg(best).select(
         *[F.col(c) if c in keys else F.col(f"{_BEST}.{c}").alias(c) for c in df.columns]
     )
-
-
-def first_per_key_window(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Same result as :func:`first_per_key`, as ``row_number() == 1`` over a window.
-
-    Kept for inputs that are already clustered by ``keys`` (no extra shuffle);
-    Spark adds a per-partition group limit before the window's exchange.
-    """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

@@ -102,16 +102,3 @@ def replay_batches(
     return first_per_key(eligible.drop("_mark"), [*keys, date_col], [batch_col, *value_order]).select(
         *rows.columns
     )
-
-
-def upsert_first(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    """Table after merging ``incoming`` into ``stored``: per key the row that sorts first.
-
-    A new key is inserted; a stored row is replaced only by an incoming row
-    that sorts before it.  Because "first under an order" is associative and
-    idempotent, applying batches in any split or order, or twice, converges
-    to the same table.
-    """
-    return first_per_key(stored.unionByName(incoming.select(*stored.columns)), keys, order_by)

@@ -38,7 +38,6 @@ from kpiforge.session import use_utc, utc_literal
 from kpiforge.sources.catalog import (
     append_table,
     apply_comments,
-    create_table_if_absent,
     ensure_namespace,
     overwrite_table,
     qualified,
@@ -46,7 +45,6 @@ from kpiforge.sources.catalog import (
 )
 from kpiforge.sources.concurrent import run_together
 from kpiforge.sources.manifest import load_manifest
-from kpiforge.sources.rates import first_readable
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +69,6 @@ RAW_EXPORTS = {
     "category_translation": "category_names",
 }
 RATE_TABLE = "fx_rates"
-RATE_SCHEMA = "rate_date date, currency string, rate_per_eur double, _source string, _ingested_at timestamp"
 CLEAN_TABLES = [
     "clean_orders",
     "clean_order_items",
@@ -133,18 +130,8 @@ def raw_layer(
     loaded_at = loaded_at or q.utc_now()
     load_manifest(spark, landing, {f: _t(namespace, t) for f, t in files.items()}, loaded_at)
     rate_name = _t(namespace, RATE_TABLE)
-    create_table_if_absent(spark, rate_name, RATE_SCHEMA)
-    label, feed = first_readable(spark, rate_sources)
-    stored = spark.table(rate_name)
-    new_rows = (
-        rates.loaded_quotes(feed, start, end, stored=stored)
-        .join(stored.select("currency", "rate_date"), ["currency", "rate_date"], "left_anti")
-        .select("rate_date", "currency", "rate_per_eur",
-                F.lit(label).alias("_source"), utc_literal(loaded_at).alias("_ingested_at"))
-    )
-    # The increment reads the table it extends: materialize it before appending.
-    inserted = append_table(new_rows.checkpoint(eager=True), rate_name)
-    log.info("rate source %s: %d new quotes", label, inserted)
+    inserted = rates.load_rates(spark, rate_name, rate_sources, loaded_at, start, end)
+    log.info("%d new rate quotes", inserted)
     return row_counts(spark, {t: _t(namespace, t) for t in [*files.values(), RATE_TABLE]})
 
 

@@ -69,12 +69,6 @@ def rate_feed_normalize(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_rate_feed(read_table(spark, folder, RATE_FEED))
 
 
-def rate_increment_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The rate table after loading the feed batch by batch, insert-only, per-currency high-water mark."""
-    use_utc(spark)
-    return rates.rate_table(read_table(spark, folder, RATE_FEED))
-
-
 def forward_fill_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-free daily BRL-per-EUR series."""
     return _pipeline(spark, folder).daily_rates

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.operators.incremental import replay_batches
 from kpiforge.session import utc_literal
-from kpiforge.sources.rates import normalize_rate_feed
+from kpiforge.sources.catalog import append_table, create_table_if_absent
+from kpiforge.sources.rates import first_readable, normalize_rate_feed
 
 # Load window of the rate table: the default first day when a currency is not stored yet, and the last day.
 RATE_START, RATE_END = "2016-01-01", "2018-12-31"
 RATE_KEY = ["currency", "rate_date"]
 BATCH = "landed_at"
 PRIMARY, FALLBACK = "primary", "fallback"
+RATE_SCHEMA = "rate_date date, currency string, rate_per_eur double, _source string, _ingested_at timestamp"
 
 
 def loaded_quotes(feed: DataFrame, start: str = RATE_START, end: str = RATE_END, stored: DataFrame | None = None) -> DataFrame:
@@ -47,6 +51,45 @@ def rate_table(
     )
 
 
+def _unseen_rows(feed: DataFrame, last_days: Mapping[str, dt.date]) -> DataFrame:
+    """Feed rows that may be new, by conditions that Parquet scans can skip files with.
+
+    Rows with a currency code not written as in the table stay for the exact test.
+    """
+    if not last_days or "CURRENCY" not in feed.columns:
+        return feed
+    code, day = F.col("CURRENCY"), F.col("TIME_PERIOD")
+    newer = [(code == c) & (day > F.lit(last.isoformat())) for c, last in last_days.items()]
+    return feed.where(reduce(lambda a, b: a | b, newer, code.isNull() | ~code.isin(list(last_days))))
+
+
+def load_rates(
+    spark: SparkSession,
+    table: str,
+    sources: Sequence[tuple[str, Callable[[SparkSession], DataFrame]]],
+    loaded_at: dt.datetime,
+    start: str = RATE_START,
+    end: str = RATE_END,
+) -> int:
+    """Add the quotes after each currency's last stored day to ``table``; returns how many.
+
+    The table is created if absent.  The first readable source is used, and its
+    label and ``loaded_at`` are stored with each quote.  Stored quotes never change,
+    so running it again on the same feed adds nothing.
+    """
+    create_table_if_absent(spark, table, RATE_SCHEMA)
+    label, feed = first_readable(spark, sources)
+    stored = spark.table(table)
+    # One row per currency that the feed quotes.
+    last_days = {r["currency"]: r["last"] for r in stored.groupBy("currency").agg(F.max("rate_date").alias("last")).collect()}
+    feed = _unseen_rows(feed, {c: last for c, last in last_days.items() if c is not None})
+    fresh = loaded_quotes(feed, start, end, stored=stored).select(
+        "rate_date", "currency", "rate_per_eur", F.lit(label).alias("_source"), utc_literal(loaded_at).alias("_ingested_at")
+    )
+    # The increment reads the table that it extends: write it down before appending.
+    return append_table(fresh.checkpoint(eager=True), table)
+
+
 def revision_report(feed: DataFrame, start: str = RATE_START, end: str = RATE_END) -> DataFrame:
     """Stored quotes that the feed re-sent later with a different value.
 

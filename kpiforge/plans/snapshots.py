@@ -1,101 +1,41 @@
-"""Upserting order export batches into a stored clean order table.
+"""A stored clean order table that grows by appending order export batches.
 
-The table is Parquet partitioned by a hash bucket of ``order_id``.  A batch is
-typed, reduced to one row per order, merged with the stored rows of the
-buckets it touches (the survivor order decides, see
-:func:`kpiforge.operators.incremental.upsert_first`), and only those buckets
-are rewritten (dynamic partition overwrite).  Re-applying a batch, applying
-batches in another split or order, or re-running after a failure all converge
-to the same table.
+A batch is typed, reduced to one row per order and appended; stored files are never
+rewritten.  So a batch costs what it holds, and a job stopped at any point loses
+nothing.  Readers take per order the row that sorts first
+(:data:`~kpiforge.plans.clean.ORDER_SURVIVOR_ORDER`): applying batches in another
+split or order, or twice, gives the same orders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from kpiforge.functions.flags import status_in
 from kpiforge.functions.measures import flag_rate, week_start
 from kpiforge.operators.dedup import first_per_key
-from kpiforge.operators.incremental import upsert_first
-from kpiforge.plans.clean import ORDER_COLUMNS, ORDER_SURVIVOR_ORDER, typed_orders
+from kpiforge.plans.clean import ORDER_SURVIVOR_ORDER, clean_orders
 from kpiforge.plans.facts import CANCELED
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
 
+def upsert_order_batch(path: str, raw_batch: DataFrame) -> None:
+    """Add one batch of raw order export rows to the table at ``path``."""
+    clean_orders(raw_batch).write.mode("append").parquet(path)
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
-
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table with its bucket column, or None before the first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def write_buckets(df: DataFrame, path: str) -> None:
-    """Replace exactly the buckets present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def upsert_order_batch(
-    spark: SparkSession, path: str, raw_batch: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Merge one batch of raw order export rows into the table at ``path``.
-
-    Returns the new, complete content of the buckets the batch touched
-    (materialized), for callers that maintain per-bucket summaries.
-    """
-    incoming = first_per_key(typed_orders(raw_batch), ["order_id"], ORDER_SURVIVOR_ORDER)
-    incoming = incoming.withColumn(BUCKET, bucket_of("order_id", buckets))
-    stored = read_stored(spark, path)
-    if stored is None:
-        merged = incoming
-    else:
-        # At most ``buckets`` values: collecting them lets the scan prune partitions statically.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        in_touched = stored.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
-        merged = upsert_first(in_touched, incoming, ["order_id"], ORDER_SURVIVOR_ORDER)
-    # The merge reads the buckets it replaces: materialize before writing.
-    merged = merged.checkpoint(eager=True)
-    write_buckets(merged, path)
-    return merged
+def stored_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The maintained clean orders, one row per order_id."""
+    return first_per_key(spark.read.parquet(path), ["order_id"], ORDER_SURVIVOR_ORDER)
 
 
-def replace_keys(
-    spark: SparkSession, path: str, rows: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Write ``rows`` into the bucketed table at ``path``, replacing stored rows with the same key.
+def compact_orders(spark: SparkSession, path: str, target: str) -> None:
+    """Write the table at ``path`` to the new folder ``target`` without superseded rows.
 
-    Only the touched buckets are rewritten.  Writing the same rows again
-    leaves the table unchanged.  Returns the new content of those buckets.
+    Run it now and then while no batch is being added, then use ``target`` as the
+    table.  ``path`` stays as it is, so a stop in between changes nothing.
     """
-    incoming = rows.withColumn(BUCKET, bucket_of(key, buckets))
-    stored = read_stored(spark, path)
-    if stored is None:
-        merged = incoming
-    else:
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        kept = stored.where(F.col(BUCKET).isin(touched)).join(incoming.select(key), key, "left_anti")
-        merged = kept.select(*incoming.columns).unionByName(incoming)
-    merged = merged.checkpoint(eager=True)
-    write_buckets(merged, path)
-    return merged
-
-
-def stored_orders(spark: SparkSession, path: str) -> DataFrame:
-    """The maintained clean order table (without the bucket column)."""
-    return spark.read.parquet(path).select(*ORDER_COLUMNS)
+    stored_orders(spark, path).write.mode("errorifexists").parquet(target)
 
 
 def weekly_order_counts(orders: DataFrame) -> DataFrame:
@@ -110,28 +50,3 @@ def weekly_order_counts(orders: DataFrame) -> DataFrame:
         F.count_if(canceled == 1).alias("canceled_orders"),
         flag_rate(canceled).alias("cancellation_rate"),
     )
-
-
-def bucket_week_counts(bucket_rows: DataFrame) -> DataFrame:
-    """Per bucket and purchase week: orders, canceled orders and orders with a status.
-
-    Computed from the complete content of each bucket, so rewriting a
-    bucket's counts from its merged rows is idempotent.
-    """
-    canceled = status_in("order_status", *CANCELED)
-    return bucket_rows.groupBy(BUCKET, week_start(F.to_date("purchase_ts")).alias("week_start")).agg(
-        F.count("*").alias("orders"),
-        F.count_if(canceled == 1).alias("canceled_orders"),
-        F.count("order_status").alias("with_status"),
-    )
-
-
-def weekly_from_bucket_counts(counts: DataFrame) -> DataFrame:
-    """Weekly order and cancellation counts from the per-bucket counts (a small table)."""
-    weekly = counts.groupBy("week_start").agg(
-        F.sum("orders").cast("bigint").alias("orders"),
-        F.sum("canceled_orders").cast("bigint").alias("canceled_orders"),
-        F.sum("with_status").alias("_with_status"),
-    )
-    rate = F.when(F.col("_with_status") > 0, F.round(F.col("canceled_orders") / F.col("_with_status"), 4))
-    return weekly.select("week_start", "orders", "canceled_orders", rate.alias("cancellation_rate"))

@@ -1,11 +1,11 @@
 """Continuous ingestion with Structured Streaming.
 
 Each job reads newly arriving files of a landing folder as a stream and
-applies every micro-batch with ``foreachBatch`` to a stored table.  Progress is
-kept in a checkpoint folder, so a stopped job resumes where it left off.  Each
-batch's effect is idempotent (an upsert, or an overwrite of that batch's own
-partition), so a batch replayed after a failure changes nothing twice.  No
-row is dropped for arriving late: there is no watermark.
+adds every micro-batch with ``foreachBatch`` to a stored table.  Progress is kept
+in a checkpoint folder, so a stopped job resumes where it left off.  A batch only
+adds files (or replaces its own), and readers settle repeated rows, so a batch
+replayed after a failure changes nothing twice.  No row is dropped for arriving
+late: there is no watermark.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from kpiforge.operators.dedup import first_per_key
 from kpiforge.plans.clean import review_score
-from kpiforge.plans.snapshots import bucket_week_counts, read_stored, replace_keys, upsert_order_batch, write_buckets
+from kpiforge.plans.snapshots import upsert_order_batch
 from kpiforge.sources.rates import normalize_rate_feed
 
 BATCH_ID = "batch_id"
@@ -60,6 +61,14 @@ def run(
     return writer.start()
 
 
+def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None before the first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
@@ -75,34 +84,13 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 def clean_orders_stream(
     spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None, **kw
 ):
-    """Keep the clean order table at ``table`` current from order export files in ``landing``."""
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_order_batch(spark, table, batch)
-
-    return run(file_stream(spark, landing, files_per_batch), apply_batch, checkpoint, **kw)
+    """Keep the clean order table at ``table`` current from order export files in ``landing``.
 
-
-def weekly_orders_stream(
-    spark: SparkSession,
-    landing: str,
-    table: str,
-    counts_table: str,
-    checkpoint: str,
-    files_per_batch: int | None = None,
-    **kw,
-):
-    """Keep the clean order table and per-bucket weekly order counts current.
-
-    After each batch's merge, the weekly counts of exactly the touched buckets
-    are recomputed from their merged rows and overwrite those buckets'
-    partitions of ``counts_table``; read the weekly totals with
-    :func:`kpiforge.plans.snapshots.weekly_from_bucket_counts`.  A stale or
-    repeated export row never counts an order twice, and a replayed batch
-    rewrites the same counts.
+    Read it with :func:`kpiforge.plans.snapshots.stored_orders`; its weekly counts
+    are those of :func:`kpiforge.plans.snapshots.weekly_order_counts`.
     """
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        merged = upsert_order_batch(spark, table, batch)
-        write_buckets(bucket_week_counts(merged), counts_table)
+        upsert_order_batch(table, batch)
 
     return run(file_stream(spark, landing, files_per_batch), apply_batch, checkpoint, **kw)
 
@@ -111,6 +99,7 @@ def weekly_orders_stream(
 
 # Large per-key state (one entry per order, kept without a lateness cut-off)
 # belongs in the RocksDB state store rather than on the executor heap.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -121,11 +110,9 @@ def review_rollup_stream(
 
     A stateful streaming aggregation per order (worst score, score sum and
     count, row count) runs in update mode; each micro-batch's updated orders
-    replace their rows in the bucketed table.  The state lives in the
-    checkpoint, so a resumed or replayed batch re-emits the same totals and
-    nothing is counted twice.
+    are appended to the table.  The state lives in the checkpoint, so a resumed
+    or replayed batch emits the same totals again and nothing is counted twice.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     score = review_score()
     totals = file_stream(spark, landing, files_per_batch).groupBy("order_id").agg(
         F.min(score).alias("review_score_min"),
@@ -141,15 +128,25 @@ def review_rollup_stream(
             F.round(F.col("_score_sum") / F.col("_scored"), 2).alias("review_score_avg"),
             F.col("review_count").cast("bigint").alias("review_count"),
         )
-        replace_keys(spark, table, rollup, "order_id")
+        rollup.write.mode("append").parquet(table)
 
     writer_kw = {"output_mode": "update", **kw}
-    return run(totals, apply_batch, checkpoint, **writer_kw)
+    before = spark.conf.get(STATE_STORE_SETTING)
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    try:  # a query keeps the settings it started with
+        return run(totals, apply_batch, checkpoint, **writer_kw)
+    finally:
+        spark.conf.set(STATE_STORE_SETTING, before)
 
 
 def stored_review_rollup(spark: SparkSession, table: str) -> DataFrame:
-    """The maintained review rollup: ``order_id, review_score_min, review_score_avg, review_count``."""
-    return spark.read.parquet(table).select("order_id", "review_score_min", "review_score_avg", "review_count")
+    """The maintained review rollup: ``order_id, review_score_min, review_score_avg, review_count``.
+
+    An order's totals only grow, so its latest row is the one with the most reviews.
+    """
+    totals = F.struct("review_count", "review_score_min", "review_score_avg")
+    latest = spark.read.parquet(table).groupBy("order_id").agg(F.max(totals).alias("latest"))
+    return latest.select("order_id", "latest.review_score_min", "latest.review_score_avg", "latest.review_count")
 
 
 # ---------------------------------------------------------------- rates
@@ -167,7 +164,7 @@ def rate_stream(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         quotes = normalize_rate_feed(batch, keep=["landed_at"])
         firsts = first_per_key(quotes, RATE_KEY, RATE_ORDER)
-        stored = read_stored(spark, table)
+        stored = _read_stored(spark, table)
         if stored is not None:
             best = first_per_key(
                 stored.where(F.col(BATCH_ID) < batch_id).select(*RATE_KEY, *RATE_ORDER), RATE_KEY, RATE_ORDER

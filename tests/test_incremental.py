@@ -1,11 +1,12 @@
 """Upserts and streams converge to the batch result whatever the batch split or repetition."""
 
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from kpiforge.plans import clean
-from kpiforge.plans.snapshots import stored_orders, upsert_order_batch, weekly_order_counts
+from kpiforge.plans.snapshots import compact_orders, stored_orders, upsert_order_batch, weekly_order_counts
 from kpiforge.streaming import jobs
 
 ORDER_COLS = (
@@ -44,8 +45,23 @@ def test_upsert_converges_for_any_split(spark, scratch):
         batches = [shuffled[: cut[0]], shuffled[cut[0]: cut[1]], shuffled[cut[1]:]]
         path = f"{scratch}/t{trial}"
         for batch in [batches[0], batches[1], batches[1], batches[2], batches[0]]:
-            upsert_order_batch(spark, path, spark.createDataFrame(batch, ORDER_COLS), buckets=4)
+            upsert_order_batch(path, spark.createDataFrame(batch, ORDER_COLS))
         assert rows_of(stored_orders(spark, path)) == want
+    compact_orders(spark, path, f"{path}-compact")
+    assert rows_of(spark.read.parquet(f"{path}-compact")) == want
+
+
+def test_upsert_leaves_stored_files_alone(spark, scratch):
+    _, rows = made_up_orders(spark)
+    path = f"{scratch}/orders"
+
+    def files():
+        return {f.name: f.stat().st_mtime_ns for f in Path(path).glob("part-*")}
+
+    upsert_order_batch(path, spark.createDataFrame(rows[:30], ORDER_COLS))
+    before = files()
+    upsert_order_batch(path, spark.createDataFrame(rows[30:31], ORDER_COLS))
+    assert before.items() < files().items()
 
 
 def land(spark, rows, folder, chunks):
@@ -105,15 +121,13 @@ def test_rate_stream_keeps_first_landed_quote(spark, scratch):
 
 
 def test_weekly_counts_stream_matches_batch(spark, scratch):
-    from kpiforge.plans.snapshots import weekly_from_bucket_counts
-
     raw, rows = made_up_orders(spark, n=50, seed=11)
-    landing, table, counts, checkpoint = (f"{scratch}/{p}" for p in ("in", "orders", "counts", "chk"))
+    landing, table, checkpoint = (f"{scratch}/{p}" for p in ("in", "orders", "chk"))
     land(spark, rows[:30], landing, 3)
-    jobs.weekly_orders_stream(spark, landing, table, counts, checkpoint, files_per_batch=1)
+    jobs.clean_orders_stream(spark, landing, table, checkpoint, files_per_batch=1)
     land(spark, rows[30:], landing, 2)
-    jobs.weekly_orders_stream(spark, landing, table, counts, checkpoint, files_per_batch=1)
-    got = rows_of(weekly_from_bucket_counts(spark.read.parquet(counts)))
+    jobs.clean_orders_stream(spark, landing, table, checkpoint, files_per_batch=1)
+    got = rows_of(weekly_order_counts(stored_orders(spark, table)))
     assert got == rows_of(weekly_order_counts(clean.clean_orders(raw)))
 
 
