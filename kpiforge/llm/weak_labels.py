@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from kpiforge.llm.quality_rules import let, shape_grams
 from kpiforge.llm.text import BLANKS, word_array
+from kpiforge.session import materialize
 
 BUCKETS = 1 << 12
 TRAINING_ROWS = 5_000
@@ -21,34 +22,29 @@ def heuristic_votes(text: Column) -> Column:
     """One character per heuristic: ``+`` for good, ``-`` for bad and ``0`` for no opinion."""
     text = F.coalesce(text, F.lit(""))
 
-    def share(characters: str) -> Column:
-        """Characters of a class, per character that is not blank."""
-        return (F.length(text) - F.length(F.regexp_replace(text, characters, ""))) / F.greatest(seen, F.lit(1))
+    def characters(pattern: str) -> Column:
+        return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
     def vote(bad: Column, good: Column) -> Column:
         return F.when(bad, "-").when(good, "+").otherwise("0")
 
-    seen = F.length(F.translate(text, BLANKS, ""))
-    symbols, capitals, marks = share(r"[#*$%&|<>~^=\\]"), share(r"\p{Lu}"), share(r"[.!?]")
-    letters = share(r"\p{L}+")
-
-    def by_words(words: Column) -> Column:
-        n = F.size(words)
-        variety = F.size(F.array_distinct(words)) / F.greatest(n, F.lit(1))
-        length = seen / F.greatest(n, F.lit(1))
+    def votes(counts: Column) -> Column:
+        seen, symbols, capitals, marks, letters, n, distinct = (F.get(counts, F.lit(i)) for i in range(7))
+        of_characters, of_words = (F.greatest(total, F.lit(1)) for total in (seen, n))
+        variety, length = distinct / of_words, seen / of_words
         return F.concat(
+            vote(symbols / of_characters > 0.05, symbols / of_characters < 0.005),
+            vote(capitals / of_characters > 0.3, capitals / of_characters < 0.1),
+            vote((marks / of_characters > 0.1) | (marks == 0), marks / of_characters < 0.05),
+            vote(letters / of_characters < 0.8, letters / of_characters > 0.9),
             vote((n >= 20) & (variety < 0.25), (n >= 20) & (variety > 0.4)),
             vote((length < 2) | (length > 15), (length > 3) & (length < 9)),
             vote(n < 3, n >= 20),
         )
 
-    return F.concat(
-        vote(symbols > 0.05, symbols < 0.005),
-        vote(capitals > 0.3, capitals < 0.1),
-        vote((marks > 0.1) | (marks == 0), marks < 0.05),
-        vote(letters < 0.8, letters > 0.9),
-        let(word_array(text), by_words),
-    )
+    by_class = [characters(c) for c in (r"[#*$%&|<>~^=\\]+", r"\p{Lu}+", r"[.!?]+", r"\p{L}+")]
+    by_word = let(word_array(text), lambda words: F.array(F.size(words), F.size(F.array_distinct(words))))
+    return let(F.concat(F.array(F.length(F.translate(text, BLANKS, "")), *by_class), by_word), votes)
 
 
 def vote_posteriors(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:
@@ -102,14 +98,14 @@ def classify_quality(docs: DataFrame, *, training_rows: int = TRAINING_ROWS, thr
     ``training_rows`` of them, the first by a hash of id and text.  NULL and empty
     texts get the votes of a text without words and the scorer's intercept.
     """
-    docs = docs.select("doc_id", "text")
-    voted = docs.withColumn("votes", heuristic_votes(F.col("text")))
+    voted = docs.select("doc_id", "text", heuristic_votes(F.col("text")).alias("votes"))
+    voted = materialize(voted, "votes")
     counts = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}  # at most 3^7 patterns
     good = vote_posteriors(counts)
     names = list(good) or ["none"]
     weak = F.from_json(F.lit("{" + ",".join(f'"{p}":{good.get(p, 0.5):.6f}' for p in names) + "}"), "map<string,double>")
-    first = docs.orderBy(F.xxhash64("doc_id", "text")).limit(training_rows)
-    sample = first.select(shape_grams(F.col("text"), BUCKETS).alias("grams"), heuristic_votes(F.col("text")).alias("votes"))
+    first = voted.orderBy(F.xxhash64("doc_id", "text")).limit(training_rows)
+    sample = first.select(shape_grams(F.col("text"), BUCKETS).alias("grams"), "votes")
     rows = sample.toArrow()
     grams = [np.array(g, dtype=np.int64) for g in rows["grams"].to_pylist()]
     weights, intercept = train_scorer(grams, np.array([good[v] for v in rows["votes"].to_pylist()], dtype=np.float32))
