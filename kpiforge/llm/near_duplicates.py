@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from kpiforge.llm.components import Forest, connected_components
-from kpiforge.llm.frames import sorted_groups
+from kpiforge.llm.frames import free_name, sorted_groups
 from kpiforge.llm.text import WORD, WordHashes
 from kpiforge.session import materialize
 
@@ -205,16 +205,12 @@ def _named_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def near_duplicate_classes(docs: DataFrame, *, threshold: float = 0.8, tolerance: float = 1e-9) -> DataFrame:
-    """Class and number of links of every row of ``docs(doc_id, text, ...)``.
+def _linked_rows(docs: DataFrame, threshold: float, tolerance: float = 1e-9) -> DataFrame:
+    """Rows of ``docs(doc_id, text, ...)`` with the class of their shingle set.
 
-    Two rows are linked if the Jaccard similarity of their shingle sets is at least
-    ``threshold``; a class is what links connect.  Returns ``doc_id``, ``text_hash``
-    (``xxhash64`` of the text, which tells rows of one id apart), ``class_id`` (the
-    smallest doc_id of the class), ``n_links`` (other rows linked directly, copies
-    included) and ``kept`` (true where doc_id = class_id).  Rows without words link
-    with nothing and keep their own id.  A NULL doc_id is allowed; a class of only
-    such rows has no id and keeps them all.
+    Returns ``doc_id``, ``text_hash``, ``name`` (of the set; NULL without words),
+    ``class_id``, ``n_links`` and ``first``: id and text hash of the class's first
+    row, ordered by id with NULL last.  Without words the last three are NULL.
 
     Copies are joined once per distinct shingle set.  A pair at the threshold shares
     none of the 30 bands with probability 7e-6, more similar ones less often.  Large
@@ -229,7 +225,7 @@ def near_duplicate_classes(docs: DataFrame, *, threshold: float = 0.8, tolerance
     sets = rows.where("name IS NOT NULL").groupBy("name").agg(
         F.count("*").alias("copies"),
         F.min("doc_id").alias("least"),
-        F.min(F.struct("doc_id", "text_hash")).alias("first"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"),
         F.first("size").alias("size"),
         F.first("minhash").alias("minhash"),
     )
@@ -243,7 +239,7 @@ def near_duplicate_classes(docs: DataFrame, *, threshold: float = 0.8, tolerance
     members = groups.join(sets, "name")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
     members = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("name"), "n_blocks").cast("int"))
-    members = members.select("root", "name", "copies", "minhash", "block", "n_blocks", "first.*")
+    members = members.select("root", "name", "copies", "minhash", "block", "n_blocks", "first.doc_id", "first.text_hash")
     texts = source.where("text IS NOT NULL").join(
         members.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("h"), *members.columns[:-2]),
         F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("h")),
@@ -267,18 +263,31 @@ def near_duplicate_classes(docs: DataFrame, *, threshold: float = 0.8, tolerance
     links = found.groupBy("name").agg(F.sum("links").alias("links"))
     classes = connected_components(found.select(F.col("name").alias("a"), F.col("other").alias("b")))
     named = (
-        sets.select("name", "copies", "least")
+        sets.select("name", "copies", "least", "first")
         .join(links, "name", "left")
         .join(classes.select(F.col("node").alias("name"), "root"), "name", "left")
         .withColumn("root", F.coalesce("root", "name"))
     )
-    least = named.groupBy("root").agg(F.min("least").alias("class_id"))
-    named = named.join(least, "root").select(
-        "name", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    least = named.groupBy("root").agg(F.min("least").alias("class_id"), F.min("first").alias("first"))
+    named = named.drop("first").join(least, "root").select(
+        "name", "class_id", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
-    out = rows.select("doc_id", "text_hash", "name").join(named, "name", "left")
+    return rows.select("doc_id", "text_hash", "name").join(named, "name", "left")
+
+
+def near_duplicate_classes(docs: DataFrame, *, threshold: float = 0.8, tolerance: float = 1e-9) -> DataFrame:
+    """Class and number of links of every row of ``docs(doc_id, text, ...)``.
+
+    Two rows are linked if the Jaccard similarity of their shingle sets is at least
+    ``threshold``; a class is what links connect.  Returns ``doc_id``, ``text_hash``
+    (``xxhash64`` of the text, which tells rows of one id apart), ``class_id`` (the
+    smallest doc_id of the class), ``n_links`` (other rows linked directly, copies
+    included) and ``kept`` (true where doc_id = class_id, so for all rows that share
+    this id).  Rows without words link with nothing and keep their own id.  A NULL
+    doc_id is allowed; a class of only such rows has no id.
+    """
     class_id = F.coalesce("class_id", "doc_id")
-    return out.select(
+    return _linked_rows(docs, threshold, tolerance).select(
         "doc_id",
         "text_hash",
         class_id.alias("class_id"),
@@ -290,11 +299,22 @@ def near_duplicate_classes(docs: DataFrame, *, threshold: float = 0.8, tolerance
 def drop_near_duplicates(docs: DataFrame, *, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` without all but one row of every near-duplicate class.
 
-    The row with the smallest doc_id stays.  Repeated rows of one id and text leave
-    one row; rows without words or without an id all stay.
+    A row with the smallest doc_id stays, one without an id only if the whole class
+    has none.  Rows without words link with nothing and stay, but repeated rows of
+    one id and text leave one row.
     """
-    copy = docs.select(*(F.col(f"`{c}`") for c in docs.columns))
-    classes = near_duplicate_classes(docs, threshold=threshold)
-    dropped = classes.where("NOT kept AND doc_id IS NOT NULL").select("doc_id", "text_hash").distinct()
-    dropped = materialize(dropped, "dropped")
-    return copy.join(dropped, (copy["doc_id"] == dropped["doc_id"]) & (F.xxhash64(copy["text"]) == dropped["text_hash"]), "left_anti")
+    rows = _linked_rows(docs, threshold).where("name IS NOT NULL OR doc_id IS NOT NULL")
+    is_first = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_hash") == F.col("text_hash"))
+    rows = rows.select("doc_id", "text_hash", (F.col("name").isNull() | is_first).alias("stays"))
+    # Rows of one id and text have one text, so they are all of one class.
+    counted = rows.groupBy("doc_id", "text_hash", "stays").agg(F.count("*").alias("n")).where("NOT stays OR n > 1")
+    counted = materialize(counted, "repeats")
+    text_hash = free_name(docs, "_text_hash")
+
+    def matching(found: DataFrame, how: str) -> DataFrame:
+        copy = docs.select(*(F.col(f"`{c}`") for c in docs.columns), F.xxhash64("text").alias(text_hash))
+        same = copy["doc_id"].eqNullSafe(found["doc_id"]) & (copy[text_hash] == found["text_hash"])
+        return copy.join(found, same, how)
+
+    repeated = matching(counted.where("stays"), "left_semi").dropDuplicates(["doc_id", text_hash])
+    return matching(counted, "left_anti").union(repeated).drop(text_hash)

@@ -114,6 +114,22 @@ def test_near_duplicates_equal_all_pairs(spark, docs, none, monkeypatch):
     assert near_duplicates.near_duplicate_classes(none).count() == 0
 
 
+def test_one_row_of_every_near_duplicate_class_stays(spark):
+    """Repeated rows, near copies that share an id and copies without one leave one row a class."""
+    other = prose(21, 150)
+    rows = odd_documents() + [(0, odd_documents()[2][1], "b", "z"), (None, other, "a", "z"), (None, other, "b", "z"), (None, other + " end", "a", "z")]
+    least: dict = {}
+    for (doc_id, text, *_), (_, class_id, links) in zip(rows, brute_classes(rows)):
+        if WORD.search(text or ""):
+            least.setdefault((class_id, text if not links else ""), []).append(doc_id)
+    want = [class_id for class_id, _ in least]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows * 2, DOCS)).collect()
+    assert sorted((r["doc_id"] for r in left if WORD.search(r["text"] or "")), key=repr) == sorted(want, key=repr)
+    # Without words nothing is alike, but repeated rows of one id and text leave one.
+    wordless = [r["doc_id"] for r in left if not WORD.search(r["text"] or "")]
+    assert sorted(wordless, key=repr) == [4, 5, 6, None, None]
+
+
 def test_pruning_schedule_keeps_likely_pairs():
     for k, m in near_duplicates.least_matches(0.8, 1e-9, 30, 150):
         chance = sum(math.comb(k + 1, i) * 0.8**i * 0.2 ** (k + 1 - i) for i in range(m))
