@@ -3,7 +3,7 @@
 The standard library's parser streams a page into blocks of text.  A block's ratio
 of characters to tags is high in running text and low in menus and link lists.
 Smoothed over neighbouring blocks and cut at a threshold, the ratios show which part
-of the page is content; the smallest element around that part is the article.
+of the page is content; the article is the element around that part.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that running text and its headings consist of.
+PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 #: Words in class, id or role that mark parts beside the article.
 ASIDE = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
@@ -36,34 +38,46 @@ ASIDE = frozenset(
 
 
 class PageBlocks(HTMLParser):
-    """Collects the text blocks of a page outside skipped parts, with tag counts and enclosing elements."""
+    """Collects the text blocks of a page outside skipped parts, with tag counts and enclosing elements.
+
+    ``names`` has the tag of every element by its number, ``marked`` the elements whose
+    class, id or role names a part beside the article, and ``linked`` those with a block
+    that is mostly links.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, skipped
         self.blocks: list[tuple[str, int, tuple[int, ...]]] = []  # text, tags, enclosing elements
         self.text: list[str] = []
-        self.tags = self.count = 0
+        self.names, self.marked, self.linked = [""], set(), set()
+        self.tags = self.link_chars = 0
+        self.in_link = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             self.blocks.append((text, self.tags, tuple(number for _, number, _ in self.open)))
             self.tags = 0
-        self.text = []
+            if 2 * self.link_chars > len(text):
+                self.linked.add(self.open[-1][1])
+        self.text, self.link_chars = [], 0
 
     def skips(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED or (tag == "header" and not any(t == "article" for t, _, _ in self.open)):
             return True
-        if tag in ("html", "body", "main"):
-            return False
+        return tag not in ("html", "body", "main") and any(name == "hidden" for name, _ in attrs)
+
+    def marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         named = dict(attrs)
-        marks = " ".join(str(named.get(a) or "") for a in ("class", "id", "role")).lower()
-        return "hidden" in named or not ASIDE.isdisjoint(re.split(r"[^a-z]+", marks))
+        words = " ".join(str(named.get(a) or "") for a in ("class", "id", "role")).lower()
+        return tag not in ("html", "body", "main") and not ASIDE.isdisjoint(re.split(r"[^a-z]+", words))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
-        if tag in INLINE and not (tag not in VOID and self.skips(tag, attrs)):
+        self.in_link |= tag == "a"
+        skipped, marked = (self.skips(tag, attrs), self.marks(tag, attrs)) if tag not in VOID else (False, False)
+        if tag in INLINE and not skipped and not marked:
             if tag == "br":
                 self.text.append(" ")
             return
@@ -71,11 +85,14 @@ class PageBlocks(HTMLParser):
         if tag not in VOID:
             if tag == "p" and self.open[-1][0] == "p":
                 self.open.pop()
-            self.count += 1
-            self.open.append((tag, self.count, self.open[-1][2] or self.skips(tag, attrs)))
+            if marked:
+                self.marked.add(len(self.names))
+            self.open.append((tag, len(self.names), self.open[-1][2] or skipped))
+            self.names.append(tag)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
+        self.in_link &= tag != "a"
         depth = next((d for d in range(len(self.open) - 1, 0, -1) if self.open[d][0] == tag), 0)
         if depth:
             self.end_block()
@@ -84,6 +101,8 @@ class PageBlocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
             self.text.append(data)
+            if self.in_link:
+                self.link_chars += len(data.strip())
 
     def finish(self, html: str) -> list[tuple[str, int, tuple[int, ...]]]:
         self.feed(html)
@@ -114,27 +133,65 @@ def content_threshold(values: np.ndarray) -> float:
     return cut
 
 
+def running_text(blocks: list[tuple[str, int, tuple[int, ...]]], sigma: float) -> dict[int, int]:
+    """Characters in content blocks per element that holds any."""
+    ratios = smoothed(np.array([len(text) / (tags + 1) for text, tags, _ in blocks]), sigma)
+    held: dict[int, int] = {}
+    for (text, _, around), is_content in zip(blocks, ratios >= content_threshold(ratios)):
+        for element in around if is_content else ():
+            held[element] = held.get(element, 0) + len(text)
+    return held
+
+
+def without_marked(page: PageBlocks) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The blocks of a page outside all marked elements."""
+    blocks, passed = [], 0
+    for text, tags, around in page.blocks:
+        if page.marked.isdisjoint(around):
+            blocks.append((text, tags + passed, around))
+            passed = 0
+        else:
+            passed += tags
+    return blocks
+
+
+def whole_article(region: int, blocks: list[tuple[str, int, tuple[int, ...]]], page: PageBlocks) -> int:
+    """The outermost article around ``region``, else its main element.
+
+    Without either, the region grows as long as that adds only paragraphs, headings,
+    lists and quotations that are not mostly links.
+    """
+    around = next(a[: a.index(region) + 1] for _, _, a in blocks if region in a)
+    for name in ("article", "main"):
+        if found := [e for e in around if page.names[e] == name]:
+            return found[0]
+    outer, widest = set(around), 0
+    for _, _, a in blocks:
+        shared = sum(e in outer for e in a)
+        if region not in a and (a[-1] in page.linked or PROSE.isdisjoint(page.names[e] for e in a[shared:])):
+            widest = max(widest, shared)
+    return around[widest]
+
+
 def main_text(html: str | None, *, sigma: float = 1.0, most: float = 0.75) -> str:
     """The article of a page, one line per block; empty if the page has none.
 
-    The region is the smallest element that holds at least the share ``most`` of the
-    characters in content blocks.  All blocks in it count, also short ones.
+    The smallest element that holds at least the share ``most`` of the characters in
+    content blocks shows where the article is.  All blocks of the article or main
+    element around it count, also short ones.
     """
-    blocks = PageBlocks().finish(html or "")
+    page = PageBlocks()
+    page.finish(html or "")
+    blocks = without_marked(page)
     if not blocks:
         return ""
-    ratios = smoothed(np.array([len(text) / (tags + 1) for text, tags, _ in blocks]), sigma)
-    content = ratios >= content_threshold(ratios)
-    held: dict[int, int] = {}
-    for (text, _, around), is_content in zip(blocks, content):
-        for element in around if is_content else ():
-            held[element] = held.get(element, 0) + len(text)
+    held = running_text(blocks, sigma)
     region = max(e for e, n in held.items() if n >= most * held[0])
     inside = [b for b in blocks if region in b[2]]
     if len(inside) == 1 and len(blocks) > 1:  # one long paragraph: its parent is the article
         region = max((e for e in inside[0][2] if e < region), default=0)
-        inside = [b for b in blocks if region in b[2]]
-    return "\n".join(text for text, _, _ in inside)
+    region = whole_article(region, blocks, page)
+    return "\n".join(text for text, _, around in blocks if region in around)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -313,6 +313,19 @@ def test_main_text_leaves_out_what_surrounds_the_article():
         "", "", "", "", "plain <text", "only one"]
 
 
+def test_main_text_is_the_whole_article():
+    long = [prose(i, 60) for i in range(4)]
+    inner = "".join(f"<p>{x}</p>" for x in long)
+    want = "\n".join(["Head", "A short lead.", *long])
+    for body in (f'<div class="body">{inner}</div>', f"<section>{inner}</section>", f"<blockquote>{inner}</blockquote>"):
+        for tag in ("article", "main", "div"):
+            page = f"<body><nav><a>Menu</a></nav><div>Site name</div><{tag}><h1>Head</h1><p>A short lead.</p>{body}</{tag}></body>"
+            assert main_text.main_text(page) == want, (tag, body[:20])
+    menu = "".join(f"<li><a href=x>Topic {i}</a></li>" for i in range(9))
+    page = f"<body><div><ul>{menu}</ul><div><h1>Head</h1><p>A short lead.</p><div>{inner}</div></div></div></body>"
+    assert main_text.main_text(page) == want
+
+
 def test_classifier_learns_from_votes(spark, docs, none):
     """Made-up good prose and made-up symbol noise."""
     rows = [(i, prose(i, 60).replace(" ", "### " if i % 5 == 0 else " ") + ".", "a", "z") for i in range(400)]
