@@ -143,15 +143,34 @@ def running_text(blocks: list[tuple[str, int, tuple[int, ...]]], sigma: float) -
     return held
 
 
-def without_marked(page: PageBlocks) -> list[tuple[str, int, tuple[int, ...]]]:
-    """The blocks of a page outside all marked elements."""
+def without_marked(page: PageBlocks, sigma: float) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The blocks of a page outside the marked elements that stand beside the article.
+
+    A marked element stays if it is an article of its own or holds the article with
+    the most running text, or more than half of the running text of the article
+    around it; on a page without articles, of the page.
+    """
+    if page.marked.isdisjoint(e for _, _, around in page.blocks for e in around):
+        return page.blocks
+    held = running_text(page.blocks, sigma)
+    longest = max((e for e in held if page.names[e] == "article"), key=lambda e: (held[e], -e), default=0)
+    beside: dict[int, bool] = {}
+    around_longest = next((around for _, _, around in page.blocks if longest in around), ()) if longest else ()
+    around_longest = {e for e in around_longest if e <= longest}
     blocks, passed = [], 0
     for text, tags, around in page.blocks:
-        if page.marked.isdisjoint(around):
+        home = 0
+        for e in around:
+            if e in page.marked and e not in beside:
+                most = (home or not longest) and 2 * held.get(e, 0) > held.get(home, 0)
+                beside[e] = not (e in around_longest or most or (page.names[e] == "article" and not home))
+            if page.names[e] == "article":
+                home = e
+        if any(beside.get(e) for e in around):
+            passed += tags
+        else:
             blocks.append((text, tags + passed, around))
             passed = 0
-        else:
-            passed += tags
     return blocks
 
 
@@ -182,7 +201,7 @@ def main_text(html: str | None, *, sigma: float = 1.0, most: float = 0.75) -> st
     """
     page = PageBlocks()
     page.finish(html or "")
-    blocks = without_marked(page)
+    blocks = without_marked(page, sigma)
     if not blocks:
         return ""
     held = running_text(blocks, sigma)

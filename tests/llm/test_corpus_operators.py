@@ -326,6 +326,20 @@ def test_main_text_is_the_whole_article():
     assert main_text.main_text(page) == want
 
 
+def test_main_text_keeps_wrappers_named_after_what_they_hold_beside_it():
+    long = [prose(i, 60) for i in range(3)]
+    text, want = "<h1>Head</h1>" + "".join(f"<p>{x}</p>" for x in long), "\n".join(["Head", *long])
+    share = '<div class="share"><p>Tell your friends</p></div>'
+    for page in (
+        f'<div class="content has-sidebar">{text}{share}</div>',
+        f'<div class="content-sidebar-wrap"><article>{text}{share}</article><div class="sidebar"><p>More to read</p></div></div>',
+        f'<article class="post no-share">{text}{share}</article>',
+        f'<article><div class="has-related">{text}</div>{share}</article>',
+        f'<article>{text}</article><section id="comments">{"".join(f"<article><p>{prose(i, 50)}</p></article>" for i in range(9))}</section>',
+    ):
+        assert main_text.main_text(f"<body><nav><a>Menu</a></nav>{page}</body>") == want, page[:60]
+
+
 def test_classifier_learns_from_votes(spark, docs, none):
     """Made-up good prose and made-up symbol noise."""
     rows = [(i, prose(i, 60).replace(" ", "### " if i % 5 == 0 else " ") + ".", "a", "z") for i in range(400)]
