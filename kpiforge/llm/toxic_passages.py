@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -27,6 +27,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 
 #: Lengths of the word beginnings that carry evidence; the last one stands for the whole word.
 STEMS = (3, 4, 5, 6, 7, 8, 64)
+#: Words within which repeats of a word earn less and less.
+REACH = 100
 
 
 @dataclass(frozen=True)
@@ -78,13 +80,22 @@ class WordScores(dict):
         return value
 
     def of(self, text: str | None) -> np.ndarray:
-        """Scores of a text's words in order; repeats of a word pay the drift but earn nothing again."""
-        words = LETTERS.findall((text or "").lower())
-        scores, seen = np.fromiter(map(self.__getitem__, words), dtype=np.float64, count=len(words)), set()
-        for i in np.flatnonzero(scores > -self.lexicon.drift).tolist():
-            if words[i] in seen:
-                scores[i] = -self.lexicon.drift
-            seen.add(words[i])
+        """Scores of a text's words in order.
+
+        The k-th occurrence of a word within ``REACH`` words earns a k-th of its
+        log-odds, as repeats close by are no independent evidence; farther apart
+        every occurrence earns them in full.
+        """
+        words, drift = LETTERS.findall((text or "").lower()), self.lexicon.drift
+        scores = np.fromiter(map(self.__getitem__, words), dtype=np.float64, count=len(words))
+        recent: dict[str, deque[int]] = {}
+        for i in np.flatnonzero(scores > -drift).tolist():
+            places = recent.setdefault(words[i], deque())
+            while places and places[0] <= i - REACH:
+                places.popleft()
+            places.append(i)
+            if len(places) > 1:
+                scores[i] = (scores[i] + drift) / len(places) - drift
         return scores
 
 

@@ -283,6 +283,20 @@ def test_toxicity_on_held_out_rows(spark, docs, none):
     assert toxic_passages.learn_lexicon(none, marks).base_rate == 0
 
 
+def test_every_toxic_passage_of_a_long_text_is_found(spark):
+    """Made-up scores; nonsense words stand for insults."""
+    lexicon = toxic_passages.Lexicon(np.zeros(1 << 18), 0.5, decay=1.0, scale=0.5, base_rate=0.1)
+    insults = ["zorgling", "quuxhead", "vrnxface", "blortish"]
+    for word in insults:
+        lexicon.scores[toxic_passages.Stems(1 << 18)[word]] = 5.0
+    passage, calm = " ".join(insults), "mm " * 400
+    texts = [calm + passage + " " + calm + passage + " " + calm, calm + insults[0], calm + " ".join(insults[:1] * 6)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    two, once, often = toxic_passages.score_toxicity(table, lexicon).orderBy("doc_id").collect()
+    assert [(p["start"], p["end"], p["score"]) for p in two["toxic_passages"]] == [(400, 404, 18.0), (804, 808, 18.0)]
+    assert often["toxicity"] > once["toxicity"]
+
+
 def test_url_list_is_read_as_of_the_fetch_time(spark):
 
     def day(n: int) -> dt.datetime:
