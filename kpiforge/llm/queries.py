@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kpiforge.llm import (
+    exact_copies,
     main_text,
     mixing,
     near_duplicates,
     packing,
+    phrases,
     quality_rules,
+    ranked_search,
     similar_vectors,
     token_lengths,
     toxic_passages,
@@ -82,3 +85,20 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
 def classifier_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Weak labels and the trained quality score of every document."""
     return weak_labels.classify_quality(read_table(spark, folder, "documents"))
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that most belong together."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of equal texts, surviving row and digest of every document."""
+    docs = read_table(spark, folder, "documents")
+    digest = exact_copies.text_digest(F.col("text")).alias("text_sha256")
+    return exact_copies.mark_copies(docs.select("doc_id", "text", digest))
