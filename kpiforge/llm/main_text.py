@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -26,6 +28,9 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that end when the next one of their kind begins, unless a new list or table lies between.
+CLOSES = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that running text and its headings consist of.
 PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
@@ -35,68 +40,96 @@ ASIDE = frozenset(
     "cookie cookies disclaimer disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion "
     "related search share sidebar signup social sponsor sponsored subscribe widget".split()
 )
+COMMENTS = frozenset("comment comments disqus".split())
+#: Beside these words a name only says that something has comments, not that it is them.
+ABOUT_COMMENTS = frozenset("has with no without show hide enabled disabled open closed status".split())
+
+
+@dataclass
+class Block:
+    """A line of text with the tags before it and the number of the element it is in."""
+
+    text: str
+    tags: int
+    element: int
 
 
 class PageBlocks(HTMLParser):
-    """Collects the text blocks of a page outside skipped parts, with tag counts and enclosing elements.
+    """Collects the text blocks of a page outside skipped parts.
 
-    ``names`` has the tag of every element by its number, ``marked`` the elements whose
-    class, id or role names a part beside the article, and ``linked`` those with a block
-    that is mostly links.
+    Elements are numbered as they open: ``names`` has their tags, ``parents`` the
+    numbers of the elements around them (always smaller), ``marked`` those whose class,
+    id or role names a part beside the article, and ``linked`` those with a block that
+    is mostly links.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, skipped
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []  # text, tags, enclosing elements
+        self.n_open: Counter = Counter()
+        self.blocks: list[Block] = []
         self.text: list[str] = []
-        self.names, self.marked, self.linked = [""], set(), set()
+        self.names, self.parents, self.marked, self.linked = [""], [0], set(), set()
         self.tags = self.link_chars = 0
         self.in_link = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.tags, tuple(number for _, number, _ in self.open)))
+            self.blocks.append(Block(text, self.tags, self.open[-1][1]))
             self.tags = 0
             if 2 * self.link_chars > len(text):
                 self.linked.add(self.open[-1][1])
         self.text, self.link_chars = [], 0
 
-    def skips(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED or (tag == "header" and not any(t == "article" for t, _, _ in self.open)):
+    def skips(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        """True for parts that are never article text: menus, forms, page headers, hidden parts and reader comments."""
+        if tag in SKIPPED or (tag == "header" and not self.n_open["article"] and not self.n_open["main"]):
             return True
-        return tag not in ("html", "body", "main") and any(name == "hidden" for name, _ in attrs)
-
-    def marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        named = dict(attrs)
-        words = " ".join(str(named.get(a) or "") for a in ("class", "id", "role")).lower()
-        return tag not in ("html", "body", "main") and not ASIDE.isdisjoint(re.split(r"[^a-z]+", words))
+        if tag in ("html", "body", "main"):
+            return False
+        names = " ".join(str(attrs.get(a) or "") for a in ("class", "id")).lower().split()
+        words = [set(re.split(r"[^a-z]+", n)) for n in names] if tag not in INLINE and tag not in HEADINGS else []
+        return "hidden" in attrs or any(w & COMMENTS and not w & ABOUT_COMMENTS for w in words)
+
+    def marks(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        """True for blocks named after parts beside the article; the id of a section is only its topic."""
+        if tag in ("html", "body", "main") or tag in HEADINGS or tag in INLINE:
+            return False
+        named = ("class", "role") if tag == "section" else ("class", "id", "role")
+        words = " ".join(str(attrs.get(a) or "") for a in named).lower()
+        return not ASIDE.isdisjoint(re.split(r"[^a-z]+", words))
+
+    def leave(self, depth: int) -> None:
+        self.n_open.subtract(tag for tag, _, _ in self.open[depth:])
+        del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         self.in_link |= tag == "a"
-        skipped, marked = (self.skips(tag, attrs), self.marks(tag, attrs)) if tag not in VOID else (False, False)
-        if tag in INLINE and not skipped and not marked:
+        skipped = tag not in VOID and self.skips(tag, dict(attrs))
+        if tag in INLINE and not skipped:
             if tag == "br":
                 self.text.append(" ")
             return
         self.end_block()
         if tag not in VOID:
-            if tag == "p" and self.open[-1][0] == "p":
-                self.open.pop()
-            if marked:
+            while self.open[-1][0] in CLOSES.get(tag, "").split():
+                self.leave(len(self.open) - 1)
+            if self.marks(tag, dict(attrs)):
                 self.marked.add(len(self.names))
-            self.open.append((tag, len(self.names), self.open[-1][2] or skipped))
+            _, parent, inside_skipped = self.open[-1]
+            self.open.append((tag, len(self.names), inside_skipped or skipped))
+            self.n_open[tag] += 1
             self.names.append(tag)
+            self.parents.append(parent)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         self.in_link &= tag != "a"
-        depth = next((d for d in range(len(self.open) - 1, 0, -1) if self.open[d][0] == tag), 0)
-        if depth:
+        if self.n_open[tag]:
             self.end_block()
-            del self.open[depth:]
+            self.leave(next(d for d in range(len(self.open) - 1, 0, -1) if self.open[d][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
@@ -104,12 +137,33 @@ class PageBlocks(HTMLParser):
             if self.in_link:
                 self.link_chars += len(data.strip())
 
-    def finish(self, html: str) -> list[tuple[str, int, tuple[int, ...]]]:
+    def finish(self, html: str) -> list[Block]:
         self.feed(html)
         self.close()
         self.end_block()
         return self.blocks
 
+    def totals(self, own: dict[int, int]) -> list[int]:
+        """For every element, the sum of ``own`` over it and all inside."""
+        sums = [own.get(e, 0) for e in range(len(self.names))]
+        for e in range(len(sums) - 1, 0, -1):
+            sums[self.parents[e]] += sums[e]
+        return sums
+
+    def inside(self, roots: set[int]) -> list[bool]:
+        """For every element, whether it is one of ``roots`` or in one."""
+        found = [0 in roots]
+        for e in range(1, len(self.names)):
+            found.append(e in roots or found[self.parents[e]])
+        return found
+
+    def path(self, element: int) -> list[int]:
+        """The elements around ``element``, outermost first, and itself."""
+        path = [element]
+        while path[-1]:
+            path.append(self.parents[path[-1]])
+        return path[::-1]
+
 
 def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
     """Gaussian average over neighbours; at the ends over those that exist."""
@@ -120,76 +174,92 @@ def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def content_threshold(values: np.ndarray) -> float:
-    """The middle between the means of the low and the high cluster (two-means in one dimension)."""
+    """The middle between the means of the low and the high cluster (two-means in one dimension).
+
+    Means less than a factor of two apart are no clusters: everything is content then.
+    """
     cut = float(values.mean())
     for _ in range(50):
         low, high = values[values < cut], values[values >= cut]
         if not len(low) or not len(high):
             return cut
         moved = (low.mean() + high.mean()) / 2
+        if high.mean() < 2 * low.mean():
+            return float(values.min())
         if abs(moved - cut) < 1e-9:
             break
         cut = float(moved)
     return cut
 
 
-def running_text(blocks: list[tuple[str, int, tuple[int, ...]]], sigma: float) -> dict[int, int]:
-    """Characters in content blocks per element that holds any."""
-    ratios = smoothed(np.array([len(text) / (tags + 1) for text, tags, _ in blocks]), sigma)
+def characters(blocks: Iterable[Block]) -> dict[int, int]:
+    """Characters of the blocks directly in each element."""
     held: dict[int, int] = {}
-    for (text, _, around), is_content in zip(blocks, ratios >= content_threshold(ratios)):
-        for element in around if is_content else ():
-            held[element] = held.get(element, 0) + len(text)
+    for block in blocks:
+        held[block.element] = held.get(block.element, 0) + len(block.text)
     return held
 
 
-def without_marked(page: PageBlocks, sigma: float) -> list[tuple[str, int, tuple[int, ...]]]:
+def running_text(page: PageBlocks, blocks: list[Block], sigma: float) -> list[int]:
+    """Characters in content blocks within every element."""
+    ratios = smoothed(np.array([len(b.text) / (b.tags + 1) for b in blocks]), sigma)
+    least = content_threshold(ratios)
+    return page.totals(characters(b for b, ratio in zip(blocks, ratios) if ratio >= least))
+
+
+def without_marked(page: PageBlocks, sigma: float) -> list[Block]:
     """The blocks of a page outside the marked elements that stand beside the article.
 
     A marked element stays if it is an article of its own or holds the article with
     the most running text, or more than half of the running text of the article
     around it; on a page without articles, of the page.
     """
-    if page.marked.isdisjoint(e for _, _, around in page.blocks for e in around):
+    if not page.marked or not page.blocks:
         return page.blocks
-    held = running_text(page.blocks, sigma)
-    longest = max((e for e in held if page.names[e] == "article"), key=lambda e: (held[e], -e), default=0)
-    beside: dict[int, bool] = {}
-    around_longest = next((around for _, _, around in page.blocks if longest in around), ()) if longest else ()
-    around_longest = {e for e in around_longest if e <= longest}
-    blocks, passed = [], 0
-    for text, tags, around in page.blocks:
-        home = 0
-        for e in around:
-            if e in page.marked and e not in beside:
-                most = (home or not longest) and 2 * held.get(e, 0) > held.get(home, 0)
-                beside[e] = not (e in around_longest or most or (page.names[e] == "article" and not home))
-            if page.names[e] == "article":
-                home = e
-        if any(beside.get(e) for e in around):
-            passed += tags
+    held = running_text(page, page.blocks, sigma)
+    articles = [e for e, name in enumerate(page.names) if name == "article" and held[e]]
+    longest = max(articles, key=lambda e: (held[e], -e), default=0)
+    around_longest = set(page.path(longest)) if longest else set()
+    home, beside = [0] * len(page.names), set()  # the closest article at or around each element
+    for e in range(1, len(page.names)):
+        around = home[page.parents[e]]
+        home[e] = e if page.names[e] == "article" else around
+        if e in page.marked and e not in around_longest and not (page.names[e] == "article" and not around):
+            if not ((around or not longest) and 2 * held[e] > held[around]):
+                beside.add(e)
+    dropped, blocks, passed = page.inside(beside), [], 0
+    for b in page.blocks:
+        if dropped[b.element]:
+            passed += b.tags
         else:
-            blocks.append((text, tags + passed, around))
+            blocks.append(Block(b.text, b.tags + passed, b.element))
             passed = 0
     return blocks
 
 
-def whole_article(region: int, blocks: list[tuple[str, int, tuple[int, ...]]], page: PageBlocks) -> int:
-    """The outermost article around ``region``, else its main element.
+def whole_article(region: int, blocks: list[Block], page: PageBlocks) -> set[int]:
+    """The outermost article around ``region`` with the long articles next to it, else its main element.
 
-    Without either, the region grows as long as that adds only paragraphs, headings,
-    lists and quotations that are not mostly links.
+    Articles next to it count from half of its length.  Without either element, the
+    region grows as long as that adds only paragraphs, headings, lists and quotations
+    that are not mostly links.
     """
-    around = next(a[: a.index(region) + 1] for _, _, a in blocks if region in a)
-    for name in ("article", "main"):
-        if found := [e for e in around if page.names[e] == name]:
-            return found[0]
-    outer, widest = set(around), 0
-    for _, _, a in blocks:
-        shared = sum(e in outer for e in a)
-        if region not in a and (a[-1] in page.linked or PROSE.isdisjoint(page.names[e] for e in a[shared:])):
-            widest = max(widest, shared)
-    return around[widest]
+    around = page.path(region)
+    if found := [e for e in around if page.names[e] == "article"]:
+        size = page.totals(characters(blocks))
+        siblings = (e for e, parent in enumerate(page.parents) if e and parent == page.parents[found[0]])
+        return {found[0]} | {e for e in siblings if page.names[e] == "article" and 2 * size[e] >= size[found[0]]}
+    if found := [e for e in around if page.names[e] == "main"]:
+        return {found[0]}
+    depth = {e: d for d, e in enumerate(around)}
+    shared, prose = [0] * len(page.names), [False] * len(page.names)  # depth of the last common element, text below it
+    for e in range(1, len(page.names)):
+        parent = page.parents[e]
+        shared[e] = depth.get(e, shared[parent])
+        prose[e] = e not in depth and (prose[parent] or page.names[e] in PROSE)
+    others = [b.element for b in blocks if shared[b.element] < len(around) - 1]
+    widest = max((shared[e] + 1 for e in others if e in page.linked or not prose[e]), default=0)
+    return {around[widest]}
 
 
 def main_text(html: str | None, *, sigma: float = 1.0, most: float = 0.75) -> str:
@@ -197,20 +267,21 @@ def main_text(html: str | None, *, sigma: float = 1.0, most: float = 0.75) -> st
 
     The smallest element that holds at least the share ``most`` of the characters in
     content blocks shows where the article is.  All blocks of the article or main
-    element around it count, also short ones.
+    element around it count, also short ones.  Reader comments never do, however long.
     """
     page = PageBlocks()
     page.finish(html or "")
     blocks = without_marked(page, sigma)
     if not blocks:
         return ""
-    held = running_text(blocks, sigma)
-    region = max(e for e, n in held.items() if n >= most * held[0])
-    inside = [b for b in blocks if region in b[2]]
+    held = running_text(page, blocks, sigma)
+    region = max(e for e, n in enumerate(held) if n and n >= most * held[0])
+    inside = page.inside({region})
+    inside = [b for b in blocks if inside[b.element]]
     if len(inside) == 1 and len(blocks) > 1:  # one long paragraph: its parent is the article
-        region = max((e for e in inside[0][2] if e < region), default=0)
-    region = whole_article(region, blocks, page)
-    return "\n".join(text for text, _, around in blocks if region in around)
+        region = page.parents[region]
+    article = page.inside(whole_article(region, blocks, page))
+    return "\n".join(b.text for b in blocks if article[b.element])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,8 +22,8 @@ LONGEST = 4
 #: Bits of the filters that name frequent words and phrases: 16 MB, whatever their number.
 FILTER_BITS = 1 << 27
 #: Phrases of one trie; more phrases take more tries, each with its own pass over the coded texts.
-TRIE_PHRASES = 1_000_000
-CHUNK_WORDS = 2_000_000
+TRIE_PHRASES = 500_000
+CHUNK_WORDS = 1_000_000
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
 
@@ -82,19 +82,20 @@ class Filter:
 
 
 class Codes(dict):
-    """Code of each word of a language: its hash if it may be frequent, else 0."""
+    """Code of each word of a language: its hash if it may be frequent, else 0.  Only the former are remembered."""
 
-    def __init__(self, lang: str, frequent: Filter, limit: int = 600_000):
-        super().__init__({b".": 0})
-        self.seed, self.frequent, self.limit = xxhash.xxh64_intdigest(lang.encode(), 42), frequent, limit
+    def __init__(self, lang: str, frequent: Filter, limit: int = 200_000):
+        super().__init__()
+        self.seed, self.bits, self.limit = xxhash.xxh64_intdigest(lang.encode(), 42), memoryview(frequent.bits), limit
 
     def __missing__(self, word: bytes) -> int:
+        code = xxhash.xxh64_intdigest(word, self.seed)
+        place = code & (FILTER_BITS - 1)
+        if word == b"." or not self.bits[place >> 3] >> (place & 7) & 1:
+            return 0
         if len(self) >= self.limit:
             self.clear()
-            self[b"."] = 0
-        code = xxhash.xxh64_intdigest(word, self.seed)
-        code -= (code >> 63) << 64
-        value = self[word] = code if self.frequent.holds(np.array([code]))[0] else 0
+        value = self[word] = code - (code >> 63 << 64)
         return value
 
 
@@ -169,61 +170,86 @@ WORD_COLUMNS = [f"w{k}" for k in range(LONGEST)]
 
 
 class Trie:
-    """A double-array trie: the step from node s by letter c leads to base[s] + c, if check holds s there.
+    """A double-array trie: the step from node s by byte c leads to base[s] + c, if check holds s there.
 
-    ``letters`` are the sorted codes of its words; ``phrases`` has a row per phrase, filled with 0.
+    ``phrases`` has a row of word codes per phrase, filled with 0.  Every word takes the
+    same number of bytes, those of its place among the trie's words.
     """
 
     def __init__(self, phrases: np.ndarray):
         self.phrases = phrases
         self.letters = np.unique(phrases[phrases != 0])
-        rows = np.where(phrases == 0, 0, np.searchsorted(self.letters, phrases) + 1)
-        size = 2 * (len(self.letters) + rows.size) + 2
-        self.base, self.check = np.zeros(size, np.int64), np.full(size, -1, np.int64)
-        self.check[0] = 0
-        node, free = np.zeros(len(rows), np.int64), 1
-        for level in range(rows.shape[1]):
-            live = np.flatnonzero(rows[:, level])
-            edges, inverse = np.unique(np.stack([node[live], rows[live, level]]), axis=1, return_inverse=True)
-            starts = np.flatnonzero(np.diff(edges[0], prepend=-1))
-            for start, end in zip(starts.tolist(), np.append(starts[1:], edges.shape[1]).tolist()):
-                free = self._place(int(edges[0, start]), edges[1, start:end], free)
-            node[live] = (self.base[edges[0]] + edges[1])[inverse.reshape(-1)]
-        self.ends = node
-        used = int(np.flatnonzero(self.check >= 0)[-1]) + len(self.letters) + 2
-        self.base, self.check = self.base[:used].copy(), np.append(self.check, np.full(used, -1))[:used]
-
-    def _place(self, parent: int, children: np.ndarray, free: int) -> int:
-        """Put the children of a node at the first fitting places after ``free``; returns where to look next."""
-        at, tries = free, 0
-        while True:
-            while at < len(self.check) and self.check[at] >= 0:
-                at += 1
-            base = max(at - int(children[0]), 0)
-            end = base + int(children[-1]) + 1
-            if end > len(self.check):
-                more = end
-                self.base = np.append(self.base, np.zeros(more, np.int64))
-                self.check = np.append(self.check, np.full(more, -1))
-            if (self.check[base + children] < 0).all():
-                self.base[parent], self.check[base + children] = base, parent
-                return at if tries > 50 else free
-            at, tries = at + 1, tries + 1
+        self.width = max(1, (max(len(self.letters) - 1, 0).bit_length() + 7) // 8)
+        node, edges, n_nodes = np.zeros(len(phrases), np.int64), [np.zeros((2, 0), np.int64)], 1
+        for column in phrases.T:
+            live, places = np.flatnonzero(column), np.searchsorted(self.letters, column[column != 0])
+            for step in self._bytes(places):
+                keys, inverse = np.unique(node[live] * 257 + step, return_inverse=True)
+                edges.append(np.stack(np.divmod(keys, 257)))
+                node[live] = n_nodes + inverse
+                n_nodes += len(keys)
+        parents, steps = np.concatenate(edges, axis=1)  # of the nodes 1, 2, ...
+        bases, size = self._free_bases(parents, steps, n_nodes)
+        cells = np.concatenate([[0], bases[parents] + steps])
+        self.base, self.check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
+        self.base[cells], self.check[cells[1:]] = bases, cells[parents]
+        self.accepts = np.full(size, -1, np.int32)
+        self.accepts[cells[node]] = np.arange(len(phrases))
+
+    def _bytes(self, places: np.ndarray) -> list[np.ndarray]:
+        """The steps (1 to 256) of words, highest byte first."""
+        return [((places >> (8 * k)) & 255) + 1 for k in reversed(range(self.width))]
+
+    @staticmethod
+    def _free_bases(parents: np.ndarray, steps: np.ndarray, n_nodes: int) -> tuple[np.ndarray, int]:
+        """Bases that lead no two nodes to one cell, and the number of cells.
+
+        The nodes with most children come first.  All nodes of a size try random bases
+        at once; those that meet nobody keep them.  The very wide ones get cells of their own.
+        """
+        children = np.bincount(parents, minlength=n_nodes)
+        first, order = np.cumsum(children) - children, np.argsort(parents, kind="stable")
+        wide = np.flatnonzero(children >= 48)
+        own = 4 * n_nodes + 1024
+        size, bases, pick = own + 257 * len(wide) + 257, np.zeros(n_nodes, np.int64), np.random.default_rng(0)
+        bases[wide] = own + 257 * np.arange(len(wide))
+        taken = np.zeros(size, dtype=bool)
+        taken[0] = True
+        for least, most in ((24, 48), (12, 24), (6, 12), (3, 6), (2, 3), (1, 2)):
+            left = np.flatnonzero((children >= least) & (children < most))
+            while len(left):
+                tried = pick.integers(0, own - 257, len(left))
+                n = children[left]
+                starts = np.cumsum(n) - n
+                edge = order[np.repeat(first[left] - starts, n) + np.arange(n.sum())]
+                cells, owner = np.repeat(tried, n) + steps[edge], np.repeat(np.arange(len(left)), n)
+                claimed = np.full(own, -1)
+                claimed[cells] = owner
+                fits = np.logical_and.reduceat(~taken[cells] & (claimed[cells] == owner), starts)
+                bases[left[fits]] = tried[fits]
+                taken[cells[fits[owner]]] = True
+                left = left[~fits]
+        return bases, size
 
     def count(self, codes: np.ndarray) -> np.ndarray:
         """Occurrences of every phrase in a coded text."""
-        place = np.minimum(np.searchsorted(self.letters, codes), max(len(self.letters) - 1, 0))
-        steps = np.where(self.letters[place] == codes, place + 1, 0) if len(self.letters) else np.zeros_like(codes)
-        totals = np.zeros(len(self.check), np.int64)
-        at, nodes = np.arange(len(codes)), np.zeros(len(codes), np.int64)
-        for level in range(self.phrases.shape[1]):
-            at, nodes = at[at + level < len(codes)], nodes[: np.searchsorted(at, len(codes) - level)]
-            letter = steps[at + level]
-            after = self.base[nodes] + letter
-            moved = (letter > 0) & (self.check[after] == nodes)
-            at, nodes = at[moved], after[moved]
-            totals += np.bincount(nodes, minlength=len(totals))
-        return totals[self.ends]
+        totals = np.zeros(len(self.phrases), np.int64)
+        if not len(self.letters):
+            return totals
+        places = np.minimum(np.searchsorted(self.letters, codes), len(self.letters) - 1)
+        known = self.letters[places] == codes
+        at, nodes = np.arange(len(codes)), np.zeros(len(codes), np.int32)
+        for word in range(self.phrases.shape[1]):
+            inside = at + word < len(codes)
+            inside[inside] = known[at[inside] + word]
+            at, nodes = at[inside], nodes[inside]
+            for byte in range(self.width):
+                after = self.base[nodes] + self._bytes(places[at + word])[byte]
+                moved = self.check[after] == nodes
+                at, nodes = at[moved], after[moved]
+            accepted = self.accepts[nodes]
+            totals += np.bincount(accepted[accepted >= 0], minlength=len(totals))
+        return totals
 
 
 def _count_phrases(trie: Trie):

@@ -18,6 +18,7 @@ from kpiforge.llm import (
     toxic_passages,
     weak_labels,
 )
+from kpiforge.session import materialize
 from kpiforge.sources.tables import read_table
 
 #: Documents with at least this toxicity are toxic.
@@ -55,7 +56,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def context_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals of the corpus for a context limit at every document length."""
     docs = read_table(spark, folder, "documents")
-    return token_lengths.context_totals(token_lengths.length_histogram(docs))
+    return token_lengths.context_totals(materialize(token_lengths.length_histogram(docs), "lengths"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

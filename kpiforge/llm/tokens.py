@@ -8,6 +8,7 @@ import os
 import tiktoken
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+END_OF_TEXT = "<|endoftext|>"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -21,7 +22,8 @@ class TokenIds(dict):
     The split pattern always starts a new piece at a space before a visible character
     and at a line break after one.  Texts in which every space and line break is of
     that kind are encoded word by word with a memory of ``limit`` words, all others
-    as a whole; the ids are the same.  Strings of special tokens are ordinary text.
+    as a whole; the ids are the same.  The vocabulary's one special token, where a text
+    spells it out, gets its own id.
     """
 
     def __init__(self, folder: str | None = None, limit: int = 400_000):
@@ -29,11 +31,11 @@ class TokenIds(dict):
         path = os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
         self.limit = limit
 
     def _whole(self, text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in self.encoding.encode_ordinary(text))
+        return b"".join(i.to_bytes(4, "little") for i in self.encoding.encode(text, allowed_special="all"))
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[-1].isspace() or (word[0].isspace() and word[0] != "\n"):
@@ -46,6 +48,8 @@ class TokenIds(dict):
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if END_OF_TEXT in text:
+            return self._whole(text)
         first, *words = text.replace("\n", " \n").split(" ")
         try:
             if first and first[-1].isspace():

@@ -25,8 +25,10 @@ TRAINING_ROWS = 30_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-#: Lengths of the word beginnings that carry evidence; the last one stands for the whole word.
-STEMS = (3, 4, 5, 6, 7, 8, 64)
+#: Lengths of the word beginnings that carry evidence, besides the whole word.
+STEMS = (3, 4, 5, 6, 7, 8)
+#: Runs of more letters hold several words, as in scripts without spaces.
+LONGEST_WORD = 30
 #: Words within which repeats of a word earn less and less.
 REACH = 100
 
@@ -47,8 +49,24 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
+def text_words(text: str | None) -> list[str]:
+    """The lower-cased words of a text.
+
+    A run of letters too long for a word becomes a piece for every 8 letters, marked
+    ``~``, that also holds the next 7, so each word inside begins in one piece.
+    """
+    words = LETTERS.findall((text or "").lower())
+    if all(len(w) <= LONGEST_WORD for w in words):
+        return words
+    pieces = ([w] if len(w) <= LONGEST_WORD else ["~" + w[i : i + 15] for i in range(0, len(w), 8)] for w in words)
+    return [p for word in pieces for p in word]
+
+
 class Stems(dict):
-    """Hash buckets of a word's beginnings, remembered for words seen before."""
+    """Hash buckets of a word's beginnings, remembered for words seen before.
+
+    In a piece of a longer run a word may begin at any of its first 8 letters.
+    """
 
     def __init__(self, buckets: int, limit: int = 200_000):
         super().__init__()
@@ -57,7 +75,10 @@ class Stems(dict):
     def __missing__(self, word: str) -> list[int]:
         if len(self) >= self.limit:
             self.clear()
-        parts = {word[:n] for n in STEMS if n <= len(word)} | {word[: STEMS[-1]] + "$"}
+        if word[0] == "~":
+            parts = {word[i : i + n] for i in range(1, 9) for n in STEMS if i + n <= len(word)}
+        else:
+            parts = {word[:n] for n in STEMS if n <= len(word)} | {word + "$"}
         value = self[word] = [xxhash.xxh64_intdigest(p.encode("utf-8", "surrogatepass")) % self.buckets for p in parts]
         return value
 
@@ -86,7 +107,7 @@ class WordScores(dict):
         log-odds, as repeats close by are no independent evidence; farther apart
         every occurrence earns them in full.
         """
-        words, drift = LETTERS.findall((text or "").lower()), self.lexicon.drift
+        words, drift = text_words(text), self.lexicon.drift
         scores = np.fromiter(map(self.__getitem__, words), dtype=np.float64, count=len(words))
         recent: dict[str, deque[int]] = {}
         for i in np.flatnonzero(scores > -drift).tolist():
@@ -106,7 +127,7 @@ def _stem_counts(buckets: int):
         seen, stems = np.zeros((2, buckets + 1), dtype=np.int64), Stems(buckets)
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                found = {i for w in set(LETTERS.findall((text or "").lower())) for i in stems[w]}
+                found = {i for w in set(text_words(text)) for i in stems[w]}
                 seen[0 if toxic else 1, [*found, buckets]] += 1
         used = np.flatnonzero(seen.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[0, used]), pa.array(seen[1, used])], names=["bucket", "toxic", "clean"])
@@ -284,7 +305,7 @@ def score_toxicity(
     """Add a toxicity score (0 to 1) and the toxic passages to ``docs``, which needs a column ``text``.
 
     The passages are the significant runs of words (first, after the last, summed
-    log-odds), those expected fewer than ``chance`` times in a clean text of the same
+    log-odds; numbered as by :func:`text_words`), those expected fewer than ``chance`` times in a clean text of the same
     length.  NULL, empty and wordless texts get the share of toxic training texts.
     All columns of ``docs`` pass unchanged; ``score`` and ``passages`` must be new names.
     """

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from kpiforge.llm.quality_rules import let, shape_grams
 from kpiforge.llm.text import BLANKS, word_array
-from kpiforge.session import materialize
 
 BUCKETS = 1 << 12
 TRAINING_ROWS = 5_000
@@ -29,24 +28,46 @@ def heuristic_votes(text: Column) -> Column:
         return F.when(bad, "-").when(good, "+").otherwise("0")
 
     def votes(counts: Column) -> Column:
-        seen, symbols, capitals, marks, letters, n, distinct = (F.get(counts, F.lit(i)) for i in range(7))
+        seen, symbols, capitals, marks, letters, n, distinct, pairs = (F.get(counts, F.lit(i)) for i in range(8))
         of_characters, of_words = (F.greatest(total, F.lit(1)) for total in (seen, n))
         variety, length = distinct / of_words, seen / of_words
         return F.concat(
             vote(symbols / of_characters > 0.05, symbols / of_characters < 0.005),
             vote(capitals / of_characters > 0.3, capitals / of_characters < 0.1),
             vote((marks / of_characters > 0.1) | (marks == 0), marks / of_characters < 0.05),
-            vote(letters / of_characters < 0.8, letters / of_characters > 0.9),
+            vote(letters / of_characters < 0.9, letters / of_characters > 0.93),
             vote((n >= 20) & (variety < 0.25), (n >= 20) & (variety > 0.4)),
+            vote((n >= 20) & (pairs / of_words < 0.5), (n >= 20) & (pairs / of_words > 0.7)),
             vote((length < 2) | (length > 15), (length > 3) & (length < 9)),
             vote(n < 3, n >= 20),
         )
 
     by_class = [characters(c) for c in (r"[#*$%&|<>~^=\\]+", r"\p{Lu}+", r"[.!?]+", r"\p{L}+")]
-    by_word = let(word_array(text), lambda words: F.array(F.size(words), F.size(F.array_distinct(words))))
+    def word_counts(words: Column) -> Column:
+        pairs = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
+        return F.array(F.size(words), F.size(F.array_distinct(words)), F.size(F.array_distinct(pairs)))
+
+    by_word = let(word_array(text), word_counts)
     return let(F.concat(F.array(F.length(F.translate(text, BLANKS, "")), *by_class), by_word), votes)
 
 
+def text_features(text: Column) -> Column:
+    """Hash buckets of a text's word-shape n-grams, and as many times the one for how varied its words are.
+
+    Shapes do not tell whether words repeat, so the share of different words, in
+    tenths, counts as much as all n-grams together.
+    """
+
+    def variety(words: Column) -> Column:
+        tenths = F.floor(10 * F.size(F.array_distinct(words)) / F.greatest(F.size(words), F.lit(1)))
+        return F.pmod(F.xxhash64(F.lit("variety"), tenths, F.size(words) >= 20), F.lit(BUCKETS)).cast("int")
+
+    def both(grams: Column) -> Column:
+        return F.concat(grams, F.array_repeat(let(word_array(text), variety), F.size(grams)))
+
+    return let(shape_grams(text, BUCKETS), both)
+
+
 def vote_posteriors(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:
     """Probability of being good for every pattern of votes, from how often each occurs.
 
@@ -96,16 +117,18 @@ def classify_quality(docs: DataFrame, *, training_rows: int = TRAINING_ROWS, thr
     (of the trained scorer, 0 to 1) and ``kept`` (score of at least ``threshold``).
     Vote patterns are counted over all documents; the scorer is fitted on at most
     ``training_rows`` of them, the first by a hash of id and text.  NULL and empty
-    texts get the votes of a text without words and the scorer's intercept.
+    texts get the votes of a text without words and the scorer's intercept.  The texts
+    are never written or sorted: the sample is found by its hashes alone.
     """
     voted = docs.select("doc_id", "text", heuristic_votes(F.col("text")).alias("votes"))
-    voted = materialize(voted, "votes")
-    counts = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}  # at most 3^7 patterns
+    counts = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}  # at most 3^8 patterns
     good = vote_posteriors(counts)
     names = list(good) or ["none"]
     weak = F.from_json(F.lit("{" + ",".join(f'"{p}":{good.get(p, 0.5):.6f}' for p in names) + "}"), "map<string,double>")
-    first = voted.orderBy(F.xxhash64("doc_id", "text")).limit(training_rows)
-    sample = first.select(shape_grams(F.col("text"), BUCKETS).alias("grams"), "votes")
+    place = F.xxhash64("doc_id", "text")
+    last = docs.select(place.alias("place")).orderBy("place").limit(training_rows).agg(F.max("place")).first()[0]
+    first = voted.where(place <= F.lit(last).cast("bigint")).orderBy(place).limit(training_rows)
+    sample = first.select(text_features(F.col("text")).alias("grams"), "votes")
     rows = sample.toArrow()
     grams = [np.array(g, dtype=np.int64) for g in rows["grams"].to_pylist()]
     weights, intercept = train_scorer(grams, np.array([good[v] for v in rows["votes"].to_pylist()], dtype=np.float32))
@@ -115,5 +138,5 @@ def classify_quality(docs: DataFrame, *, training_rows: int = TRAINING_ROWS, thr
         total = F.aggregate(grams, F.lit(0.0), lambda so_far, g: so_far + F.get(table, g))
         return 1 / (1 + F.exp(-(total / F.greatest(F.size(grams), F.lit(1)) + intercept)))
 
-    judged = voted.withColumn("score", let(shape_grams(F.col("text"), BUCKETS), score))
+    judged = voted.withColumn("score", let(text_features(F.col("text")), score))
     return judged.select("doc_id", "votes", weak[F.col("votes")].alias("weak_label"), "score", (F.col("score") >= threshold).alias("kept"))

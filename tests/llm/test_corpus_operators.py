@@ -6,11 +6,13 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kpiforge.llm import (
     components,
@@ -192,12 +194,16 @@ def test_source_mix_meets_targets(spark, docs, none):
     assert mixing.repeat_documents(docs).columns == docs.columns
 
 
+def library_ids(text: str | None) -> list[int]:
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return library.encode(text or "", add_special_tokens=False).ids
+
+
 def test_packing_holds_every_piece_once(spark, docs, none):
     got = packing.pack_documents(docs).toPandas()
-    ids = TokenIds()
     want = []
     for doc_id, text, *_ in odd_documents():
-        whole = np.append(np.array(ids.encoding.encode_ordinary(text or ""), dtype="<u4"), np.uint32(2)).astype("<u4")
+        whole = np.append(np.array(library_ids(text), dtype="<u4"), np.uint32(2)).astype("<u4")
         first = (len(whole) - 1) % 1024 + 1
         cuts = [0, *range(first, len(whole) + 1, 1024)]
         want += [(doc_id, k, a, b - a, zlib.crc32(whole[a:b].tobytes())) for k, (a, b) in enumerate(itertools.pairwise(cuts))]
@@ -233,10 +239,10 @@ def test_fillings_use_all_pieces_and_few_sequences():
 
 
 def test_context_totals_equal_truncation(spark, docs):
-    ids = TokenIds()
-    lengths = [len(ids.encoding.encode_ordinary(t or "")) for _, t, *_ in odd_documents()]
+    lengths = [len(library_ids(t)) for _, t, *_ in odd_documents()]
     for r in token_lengths.context_totals(token_lengths.length_histogram(docs)).collect():
         limit = r["length"]
+        assert r["share_within"] == pytest.approx(sum(n <= limit for n in lengths) / len(lengths))
         assert r["n_docs"] == lengths.count(limit) and r["docs_longer"] == sum(n > limit for n in lengths)
         assert r["tokens"] == sum(n for n in lengths if n <= limit)
         assert r["truncated_tokens"] == sum(min(n, limit) for n in lengths)
@@ -354,6 +360,76 @@ def test_main_text_keeps_wrappers_named_after_what_they_hold_beside_it():
         assert main_text.main_text(f"<body><nav><a>Menu</a></nav>{page}</body>") == want, page[:60]
 
 
+def test_main_text_keeps_article_parts_whatever_they_are_called():
+    long = [prose(i, 60) for i in range(3)]
+    text = "".join(f"<p>{x}</p>" for x in long)
+    want = "\n".join(["Head", *long])
+    comments = "".join(f"<div><p>{prose(i, 90)}</p></div>" for i in range(9))
+    for page in (
+        f'<article><h1 id="market-share">Head</h1>{text}</article>',
+        f'<article><h1>Head</h1><section id="search">{text}</section></article>',
+        f"<main><header><h1>Head</h1></header>{text}</main>",
+        f'<article><h1>Head</h1>{text}<div class="user-comments">{comments}</div></article>',
+        f'<article class="with-comments"><h1>Head</h1>{text}</article><div id="comments">{comments}</div>',
+        f'<div><div><h1>Head</h1></div>{text.replace("p>", "div>")}</div>',
+    ):
+        assert main_text.main_text(f"<body><nav><a>Menu</a></nav>{page}</body>") == want, page[:60]
+    linked = f'<article><p>See <a class="related">this page</a> first.</p>{text}</article>'
+    assert main_text.main_text(linked) == "\n".join(["See this page first.", *long])
+    twice = "<article><p>One paragraph in each of two equal articles of a page.</p></article>" * 2
+    assert main_text.main_text(f"<main>{twice}</main>").count("equal") == 2
+
+
+def test_main_text_of_deep_and_unclosed_markup():
+    items = [f"item {i} of a list" for i in range(8000)]
+    started = time.process_time()
+    assert main_text.main_text("<ul>" + "".join(f"<li>{x}" for x in items)).split("\n") == items
+    assert main_text.main_text("<b><div>text" * 8000 + "</i>" * 8000) .count("text") > 5000
+    assert time.process_time() - started < 10
+
+
+def test_main_text_of_a_table(spark):
+    """Made-up pages, also a repeated one and one without anything."""
+    rows = [(1, "u", "<p>a &amp; b</p>", 0), (1, "u", "<p>a &amp; b</p>", 0), (None, None, None, 0), (2, "v", "", 0)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
+    got = [tuple(r) for r in main_text.extract_main_text(pages).collect()]
+    assert got == [(1, "u", "a & b", 5), (1, "u", "a & b", 5), (None, None, "", 0), (2, "v", "", 0)]
+    assert main_text.extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_toxic_words_count_inside_unspaced_text(spark):
+    """Letters without meaning; one made-up word stands for an insult."""
+    rows = [(i, prose(i, 20) + (" zzyxw" if i % 2 else ""), "a", "z") for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    lexicon = toxic_passages.learn_lexicon(spark.createDataFrame(rows, DOCS), labels)
+    known = toxic_passages.WordScores(lexicon)
+    run = prose(900, 80).replace(" ", "")
+    for place in range(40, 60):
+        assert known.of(run[:place] + "zzyxw" + run[place:]).max() > 2
+    assert known.of(run).max() < 1
+
+
+def test_vote_posteriors_equal_plain_expectation_maximisation():
+    counts = {"++": 60, "+-": 9, "-+": 7, "--": 20, "0+": 5, "+0": 4}
+    good = {p: 0.05 if "-" in p else 0.95 for p in counts}
+    for _ in range(100):
+        likely = {}
+        sides = [(good, 1), ({p: 1 - g for p, g in good.items()}, 0)]
+        for p in counts:
+            scores = []
+            for side, _ in sides:
+                total = sum(side[q] * n for q, n in counts.items())
+                score = (total + 1) / (sum(counts.values()) + 2)
+                for h, vote in enumerate(p):
+                    if vote != "0":
+                        same, any_vote = (sum(side[q] * n for q, n in counts.items() if q[h] in kinds) for kinds in (vote, "+-"))
+                        score *= (same + 1) / (any_vote + 2)
+                scores.append(score)
+            likely[p] = scores[0] / sum(scores)
+        good = likely
+    assert weak_labels.vote_posteriors(counts) == pytest.approx(good, abs=1e-6)
+
+
 def test_classifier_learns_from_votes(spark, docs, none):
     """Made-up good prose and made-up symbol noise."""
     rows = [(i, prose(i, 60).replace(" ", "### " if i % 5 == 0 else " ") + ".", "a", "z") for i in range(400)]
@@ -363,7 +439,7 @@ def test_classifier_learns_from_votes(spark, docs, none):
     assert weak_labels.classify_quality(none).count() == 0
 
 
-def test_word_by_word_ids_equal_whole_text_ids():
+def test_ids_equal_those_of_the_tokenizers_library():
     ids = TokenIds(os.environ["TOKENIZER_DIR"])
     for text in ["a b", " a", "a ", "a  b", "a\nb", "a \nb", "a\n b", "\n\na", "it's\t1 2", "é ü x", "\n", " ", "x\n"]:
         assert list(np.frombuffer(ids.encode(text), dtype="<u4")) == ids.encoding.encode_ordinary(text), repr(text)
