@@ -21,6 +21,13 @@ def ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema)
 
 
+def texts_by(batch: pa.RecordBatch, column: str, step: int = 256) -> Iterator[tuple[object, bytes | None]]:
+    """The rows of a batch as ``(column, UTF-8 text)``, few at a time, as a batch may hold many long texts."""
+    for start in range(0, batch.num_rows, step):
+        part = batch.slice(start, step)
+        yield from zip(part.column(column).to_pylist(), part.column("text").cast(pa.large_binary()).to_pylist())
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
     """Groups of equal ``keys`` from the batches of a partition that is sorted by them.
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from kpiforge.llm.frames import texts_by
 from kpiforge.session import materialize
 
 LONGEST = 4
@@ -24,6 +25,8 @@ FILTER_BITS = 1 << 27
 #: Phrases of one trie; more phrases take more tries, each with its own pass over the coded texts.
 TRIE_PHRASES = 500_000
 CHUNK_WORDS = 1_000_000
+#: Distinct words that a task counts before it passes its counts on.
+WORDS_HELD = 150_000
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
 
@@ -45,19 +48,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per partition: occurrences of every word by language; emptied whenever many words are held."""
     seen: defaultdict = defaultdict(Counter)
 
-    def rows() -> pa.RecordBatch:
-        flat = [(lang, word, n) for lang, words in seen.items() for word, n in words.items()]
-        columns = zip(*flat) if flat else ([], [], [])
-        arrays = [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.binary(), pa.int64()))]
-        return pa.RecordBatch.from_arrays(arrays, names=["lang", "word", "n"])
+    def rows() -> Iterator[pa.RecordBatch]:
+        while seen:
+            lang, words = seen.popitem()
+            columns = [pa.array([lang] * len(words), pa.string()), pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "word", "n"])
 
     for batch in batches:
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.large_binary()).to_pylist()):
+        for lang, text in texts_by(batch, "lang"):
             seen[lang].update((text or b"").translate(WORDS_ONLY).split())
-            if sum(map(len, seen.values())) > 500_000:
-                yield rows()
-                seen.clear()
-    yield rows()
+            if sum(map(len, seen.values())) > WORDS_HELD:
+                yield from rows()
+    yield from rows()
 
 
 class Filter:
@@ -84,7 +86,7 @@ class Filter:
 class Codes(dict):
     """Code of each word of a language: its hash if it may be frequent, else 0.  Only the former are remembered."""
 
-    def __init__(self, lang: str, frequent: Filter, limit: int = 200_000):
+    def __init__(self, lang: str, frequent: Filter, limit: int = 100_000):
         super().__init__()
         self.seed, self.bits, self.limit = xxhash.xxh64_intdigest(lang.encode(), 42), memoryview(frequent.bits), limit
 
@@ -112,7 +114,7 @@ def _code_texts(frequent: Filter):
             return pa.RecordBatch.from_arrays([pa.array([codes.astype("<i8").tobytes()], pa.binary())], names=["codes"])
 
         for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.large_binary()).to_pylist()):
+            for lang, text in texts_by(batch, "lang"):
                 words = words_and_breaks(text)
                 if lang not in known:
                     known[lang] = Codes(lang, frequent)

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from kpiforge.llm.frames import texts_by
 from kpiforge.session import materialize
 
 LOT_ROWS, LOT_BYTES = 1024, 16 << 20
@@ -99,7 +100,7 @@ def _index_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array([v], types.get(k, pa.binary())) for k, v in lot.items()], names=list(lot))
 
     for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.large_binary()).to_pylist()):
+        for doc_id, text in texts_by(batch, "doc_id"):
             ids.append(doc_id)
             texts.append(text)
             held += len(text or b"")
