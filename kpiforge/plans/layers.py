@@ -196,11 +196,20 @@ def business_layer(
     namespace: str,
     table_descriptions: Mapping[str, str] = TABLE_DESCRIPTIONS,
     column_descriptions: Mapping[str, Mapping[str, str]] = COLUMN_DESCRIPTIONS,
+    suffix: str = "",
 ) -> DataFrame:
-    """Write both facts, then weekly KPIs and the scorecard from the stored facts, then descriptions."""
+    """Write both facts, then weekly KPIs and the scorecard from the stored facts, then descriptions.
+
+    ``suffix`` is added to the names of the tables written, so that a build can stand beside an earlier one.
+    """
     use_utc(spark)
-    t = partial(_t, namespace)
-    orders, items, reviews = (spark.table(t(n)) for n in ("clean_orders", "clean_order_items", "review_rollup"))
+    orders, items, reviews = (
+        spark.table(_t(namespace, n)) for n in ("clean_orders", "clean_order_items", "review_rollup")
+    )
+
+    def t(name: str) -> str:
+        return _t(namespace, name + suffix)
+
     run_together({
         "fact_orders": lambda: overwrite_table(facts.fact_orders(orders, items, reviews), t("fact_orders")),
         "fact_order_items": lambda: overwrite_table(facts.fact_order_items(items, orders, reviews), t("fact_order_items")),
@@ -218,8 +227,8 @@ def business_layer(
     return row_counts(spark, {name: t(name) for name in BUSINESS_TABLES})
 
 
-def stored_gate_metrics(spark: SparkSession, namespace: str) -> DataFrame:
-    """The seventeen control totals over the stored tables of ``namespace``."""
+def stored_gate_metrics(spark: SparkSession, namespace: str, suffix: str = "") -> DataFrame:
+    """The seventeen control totals over the stored tables of ``namespace``, business tables by name plus ``suffix``."""
     def t(name: str) -> DataFrame:
         return spark.table(_t(namespace, name))
 
@@ -228,10 +237,10 @@ def stored_gate_metrics(spark: SparkSession, namespace: str) -> DataFrame:
         t("order_items"),
         t("order_reviews"),
         t(RATE_TABLE),
-        t("fact_orders"),
-        t("fact_order_items"),
+        t("fact_orders" + suffix),
+        t("fact_order_items" + suffix),
         q.latest_run(t(HISTORY_TABLE)),
-        t("weekly_kpis"),
+        t("weekly_kpis" + suffix),
     )
 
 
