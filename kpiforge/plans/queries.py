@@ -15,7 +15,7 @@ from kpiforge.functions.measures import week_start
 from kpiforge.operators.approx import approx_distinct, approx_quantile, frequent_items
 from kpiforge.operators.quality import quality_score
 from kpiforge.operators.timeseries import date_spine as _date_spine
-from kpiforge.plans import checks, facts, gate, kpis, rates, reports
+from kpiforge.plans import checks, facts, gate, kpis, monitoring, rates, reports
 from kpiforge.plans.clean import daily_rates_by_currency
 from kpiforge.plans.pipeline import OrderPipeline
 from kpiforge.plans.risk import late_delivery_scores
@@ -311,3 +311,34 @@ def freight_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer state and month: item value, freight and freight as a share of value."""
     p = _pipeline(spark, folder)
     return reports.freight_share_by_state(p.fact_orders, p.customers)
+
+
+# ---------------------------------------------------------------- monitoring
+
+def weekly_kpi_maturity(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time and complaint rates of each purchase week as known 0 to 12 weeks after its end."""
+    p = _pipeline(spark, folder)
+    return monitoring.weekly_kpi_maturity(p.clean_orders, p.raw_table("order_reviews"))
+
+
+def supplier_complaint_pareto(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers that make deliveries late, ranked by the complaints this brings."""
+    p = _pipeline(spark, folder)
+    return monitoring.supplier_complaint_pareto(p.fact_orders, p.fact_order_items)
+
+
+def review_delay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase week: how late reviews are created and how long their answers take."""
+    p = _pipeline(spark, folder)
+    return monitoring.review_delay_report(p.clean_orders, p.raw_table("order_reviews"))
+
+
+def weekly_kpi_control_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks whose KPIs leave the range of their usual fluctuation."""
+    return monitoring.weekly_kpi_control_chart(_pipeline(spark, folder).weekly_kpis)
+
+
+def rejected_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw values that typing turns into NULL."""
+    use_utc(spark)
+    return monitoring.rejected_values({name: read_table(spark, folder, name) for name in monitoring.TYPED_COLUMNS})

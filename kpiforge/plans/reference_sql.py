@@ -492,3 +492,72 @@ DQ_NOT_NULL = "\nUNION ALL ".join(
     for table, columns in RAW_COLUMNS.items()
     for column in columns
 )
+
+WEEKLY_KPI_MATURITY = _with(*_CORE, FACTS_CTE) + f""",
+dated AS (SELECT order_id, CAST(date_trunc('week', purchase_ts) AS DATE) AS week_start, CAST(delivered_customer_ts AS DATE) AS delivered
+          FROM clean_orders WHERE purchase_ts IS NOT NULL),
+scores AS (SELECT order_id, {_int('review_score')} AS s, CAST({_ts('review_creation_date')} AS DATE) AS created FROM order_reviews),
+grid AS (SELECT d.*, f.delivery_on_time, k AS weeks_later, d.week_start + CAST(6 + 7 * k AS INTEGER) AS cut_off
+         FROM dated d JOIN fact_orders f USING (order_id), generate_series(0, 12) g(k)),
+known AS (
+  SELECT g.week_start, g.weeks_later, g.order_id,
+         any_value(CASE WHEN g.delivered <= g.cut_off THEN g.delivery_on_time END) AS on_time,
+         min(CASE WHEN r.created <= g.cut_off THEN r.s END) AS worst
+  FROM grid g LEFT JOIN scores r ON r.order_id = g.order_id GROUP BY ALL)
+SELECT week_start, CAST(weeks_later AS INTEGER) AS weeks_later, count(on_time) AS delivered_orders, {_round('avg(on_time)', 4)} AS customer_otd,
+       count(worst) AS reviewed_orders, {_round('avg(CAST(worst <= 2 AS INTEGER))', 4)} AS complaint_rate
+FROM known GROUP BY week_start, weeks_later"""
+
+SUPPLIER_COMPLAINT_PARETO = _with(*_CORE, FACTS_CTE) + """,
+late AS (SELECT DISTINCT seller_id, order_id, is_complaint FROM fact_order_items WHERE delivery_on_time = 0 AND handover_on_time = 0),
+sellers AS (SELECT seller_id, count(*) AS late_orders, coalesce(sum(is_complaint), 0) AS complaints, count(is_complaint) AS judged
+            FROM late GROUP BY seller_id),
+placed AS (SELECT *, row_number() OVER w AS rank, sum(complaints) OVER w AS so_far, sum(complaints) OVER () AS total
+           FROM sellers WINDOW w AS (ORDER BY complaints DESC, late_orders DESC, seller_id))
+SELECT rank, seller_id, late_orders, CAST(complaints AS BIGINT) AS complaints,
+       complaints - judged * (SELECT avg(is_complaint) FROM fact_orders WHERE delivery_on_time = 1) AS excess_complaints,
+       CASE WHEN total > 0 THEN so_far / total END AS cumulative_share
+FROM placed"""
+
+REVIEW_DELAY_REPORT = _with(ORDERS_CTE) + f""",
+timed AS (
+  SELECT o.purchase_ts, o.delivered_customer_ts, {_ts('r.review_creation_date')} AS created, {_ts('r.review_answer_timestamp')} AS answered
+  FROM (SELECT DISTINCT * FROM order_reviews) r JOIN clean_orders o USING (order_id)),
+measured AS (
+  SELECT CAST(date_trunc('week', purchase_ts) AS DATE) AS week_start,
+         CASE WHEN CAST(created AS DATE) >= CAST(delivered_customer_ts AS DATE)
+              THEN date_diff('day', CAST(delivered_customer_ts AS DATE), CAST(created AS DATE)) END AS delay,
+         CASE WHEN answered >= created THEN epoch(answered) - epoch(created) END AS seconds
+  FROM timed)
+SELECT week_start, count(*) AS reviews, {_round('avg(delay)', 2)} AS avg_delay_days,
+       {_round('avg(CAST(delay > 30 AS INTEGER))', 4)} AS late_share, avg(seconds) / 3600 AS avg_answer_hours
+FROM measured GROUP BY week_start"""
+
+WEEKLY_KPI_CONTROL_CHART = _with(*_CORE, FACTS_CTE, WEEKLY_CTE) + """,
+series AS (
+  UNPIVOT (SELECT week_start, CAST(cancellation_rate AS DOUBLE) AS cancellation_rate, CAST(customer_otd AS DOUBLE) AS customer_otd,
+                  CAST(avg_lead_time_days AS DOUBLE) AS avg_lead_time_days, CAST(complaint_rate AS DOUBLE) AS complaint_rate,
+                  CAST(supplier_otd AS DOUBLE) AS supplier_otd, CAST(avg_seller_processing_days AS DOUBLE) AS avg_seller_processing_days
+           FROM weekly_kpis WHERE is_analysis_period)
+  ON COLUMNS(* EXCLUDE week_start) INTO NAME kpi VALUE value),
+steps AS (SELECT *, abs(value - lag(value) OVER (PARTITION BY kpi ORDER BY week_start)) AS step FROM series),
+limits AS (SELECT kpi, avg(value) AS center, 2.66 * avg(step) AS reach FROM steps GROUP BY kpi)
+SELECT kpi, week_start, value, center, center - reach AS lower_limit, center + reach AS upper_limit,
+       CASE WHEN value > center + reach + 0.000001 THEN 'above' WHEN value < center - reach - 0.000001 THEN 'below' ELSE 'none' END AS signal
+FROM series JOIN limits USING (kpi)"""
+
+REJECTED_VALUES = "\nUNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {record} AS record_id, '{column}' AS column_name, {column} AS raw_value, count(*) AS occurrences "
+    f"FROM {table} WHERE {column} IS NOT NULL AND ({typed}) IS NULL GROUP BY ALL"
+    for table, record, column, typed in [
+        *(("order_headers", "order_id", c, _ts(c)) for c in (
+            "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")),
+        ("order_headers", "order_id", "order_estimated_delivery_date", _day("substr(order_estimated_delivery_date, 1, 10)")),
+        ("order_lines", "order_id", "order_item_id", _int("order_item_id")),
+        ("order_lines", "order_id", "shipping_limit_date", _ts("shipping_limit_date")),
+        ("order_lines", "order_id", "price", _money("price")),
+        ("order_lines", "order_id", "freight_value", _money("freight_value")),
+        ("order_reviews", "review_id", "review_score", _int("review_score")),
+        ("product_catalog", "product_id", "product_weight_g", _int("product_weight_g")),
+    ]
+)
