@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
@@ -21,6 +22,18 @@ def ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema)
 
 
+@contextmanager
+def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Plans run inside hand Python batches of about ``size`` bytes, or one row if that is larger."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
+
+
 def texts_by(batch: pa.RecordBatch, column: str, step: int = 256) -> Iterator[tuple[object, bytes | None]]:
     """The rows of a batch as ``(column, UTF-8 text)``, few at a time, as a batch may hold many long texts."""
     for start in range(0, batch.num_rows, step):

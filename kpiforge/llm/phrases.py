@@ -16,7 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from kpiforge.llm.frames import texts_by
+from kpiforge.llm.frames import batches_of, texts_by
 from kpiforge.session import materialize
 
 LONGEST = 4
@@ -24,9 +24,11 @@ LONGEST = 4
 FILTER_BITS = 1 << 27
 #: Phrases of one trie; more phrases take more tries, each with its own pass over the coded texts.
 TRIE_PHRASES = 500_000
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 250_000
+#: A coded chunk takes up to 2 MB, so batches are limited by size.
+BATCH_BYTES = 4 << 20
 #: Distinct words that a task counts before it passes its counts on.
-WORDS_HELD = 150_000
+WORDS_HELD = 100_000
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
 
@@ -142,8 +144,8 @@ def _grown_phrases(length: int, shorter: Filter | None):
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for blob in batch.column("codes").to_pylist():
-                codes = np.frombuffer(blob, "<i8")
+            for blob in batch.column("codes"):
+                codes = np.frombuffer(blob.as_buffer(), "<i8")
                 if len(codes) < length:
                     continue
                 starts = len(codes) - length + 1
@@ -156,7 +158,7 @@ def _grown_phrases(length: int, shorter: Filter | None):
                     safe &= held[:-1] & held[1:]
                 at = np.flatnonzero(safe)
                 joined = joined_code([codes[at + k] for k in range(length)])
-                order = np.lexsort([codes[at + k] for k in range(length)] + [joined])
+                order = np.argsort(joined)
                 at = at[order]
                 new = np.ones(len(at), dtype=bool)
                 if len(at):
@@ -260,8 +262,8 @@ def _count_phrases(trie: Trie):
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(trie.phrases), np.int64)
         for batch in batches:
-            for blob in batch.column("codes").to_pylist():
-                totals += trie.count(np.frombuffer(blob, "<i8"))
+            for blob in batch.column("codes"):
+                totals += trie.count(np.frombuffer(blob.as_buffer(), "<i8"))
         found = np.flatnonzero(totals)
         columns = [*trie.phrases[found].T, totals[found]]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*WORD_COLUMNS, "n"])
@@ -324,7 +326,8 @@ def collocations(docs: DataFrame, *, min_count: int = 30, cover_percent: int = 8
     (all words of the language) and ``score``.  NULL and empty texts have no words;
     repeated rows count each time.
     """
-    words, frequent = frequent_phrases(docs, min_count=min_count)
+    with batches_of(docs.sparkSession, BATCH_BYTES):
+        words, frequent = frequent_phrases(docs, min_count=min_count)
     parts = F.split("phrase", " ")
 
     def inner(first: Column, n: Column) -> Column:
