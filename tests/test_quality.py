@@ -1,6 +1,7 @@
 """Data-quality checks, history, alerts and the reconciliation gate (rows made up for the tests)."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,18 +9,7 @@ from pyspark.sql import functions as F
 from kpiforge.operators import quality as q
 from kpiforge.operators.reconcile import GateFailure, enforce, expectations, reconcile_report
 
-SAMPLE = [
-    ("kite", dt.datetime(2017, 3, 8, 9), dt.datetime(2017, 3, 8, 9), 15.0),
-    ("drum", None, dt.datetime(2017, 3, 9), None),
-    ("kite", dt.datetime(2017, 4, 1), dt.datetime(2017, 3, 31), -0.5),
-    ("ball", dt.datetime(2017, 4, 2), None, 15.5),
-]
-SCHEMA = "order_id string, purchase_ts timestamp, delivered_ts timestamp, price double"
-
-
-@pytest.fixture
-def sample(spark):
-    return spark.createDataFrame(SAMPLE, SCHEMA)
+SCHEMA = "shelf string, box int, grams int, packed date, opened date"
 
 
 def single(df):
@@ -28,13 +18,29 @@ def single(df):
     return rows[0]
 
 
-def test_not_null(sample):
-    r = single(q.run_checks(sample, [q.not_null("t", "purchase_ts")]))
-    assert (r["failed_rows"], r["total_rows"], r["check_name"], r["dimension"]) == (1, 4, "not_null:purchase_ts", "Completeness")
+def test_checks_count_the_rows_that_break_them(spark):
+    """A made-up stock list, drawn at random; every count is taken again in plain Python."""
+    pick = random.Random(3)
 
+    def day():
+        return pick.choice([None, dt.date(2020, 2, pick.randint(1, 29))])
 
-def test_unique_counts_surplus_rows(sample):
-    assert single(q.run_checks(sample, [q.unique("t", ["order_id"])]))["failed_rows"] == 1
+    rows = [(pick.choice("ab"), pick.choice([None, 1, 2, 3]), pick.choice([None, *range(-2, 9)]), day(), day()) for _ in range(90)]
+    weights = [r[2] for r in rows if r[2] is not None]
+    broken = {
+        "not_null:grams": len(rows) - len(weights),
+        "unique:shelf+box": len(rows) - len({r[:2] for r in rows}),
+        "range:grams[0,5]": sum(not 0 <= w <= 5 for w in weights),
+        "range:grams[3,None]": sum(w < 3 for w in weights),
+        "range:grams[None,4]": sum(w > 4 for w in weights),
+        "range:grams[None,None]": 0,
+        "order:packed<=opened": sum(p is not None and o is not None and o < p for *_, p, o in rows),
+    }
+    checks = [q.not_null("stock", "grams"), q.unique("stock", ["shelf", "box"]), q.not_before("stock", "packed", "opened")]
+    checks += [q.in_range("stock", "grams", low, high) for low, high in ((0, 5), (3, None), (None, 4), (None, None))]
+    found = q.with_passed(q.run_checks(spark.createDataFrame(rows, SCHEMA), checks)).collect()
+    assert {r["check_name"]: r["failed_rows"] for r in found} == broken and len(found) == len(checks)
+    assert all(r["total_rows"] == 90 and r["passed"] == (r["failed_rows"] == 0) for r in found)
 
 
 def test_unique_treats_null_as_a_value(spark):
@@ -43,38 +49,19 @@ def test_unique_treats_null_as_a_value(spark):
     assert r["failed_rows"] == 1 and r["check_name"] == "unique:a+b"
 
 
-def test_range_bounds(sample):
-    lower = single(q.run_checks(sample, [q.in_range("t", "price", 0, None)]))
-    assert lower["failed_rows"] == 1 and lower["check_name"] == "range:price[0,None]"
-    upper = single(q.run_checks(sample, [q.in_range("t", "price", None, 15)]))
-    assert upper["failed_rows"] == 1
-    open_ = single(q.run_checks(sample, [q.in_range("t", "price")]))
-    assert open_["failed_rows"] == 0
-
-
-def test_not_before(sample):
-    r = single(q.run_checks(sample, [q.not_before("t", "purchase_ts", "delivered_ts")]))
-    assert r["failed_rows"] == 1 and r["check_name"] == "order:purchase_ts<=delivered_ts"
-
-
-def test_several_checks_one_row_each(sample):
-    out = q.with_passed(q.run_checks(sample, [q.not_null("t", "order_id"), q.unique("t", ["order_id"])]))
-    rows = {r["check_name"]: r for r in out.collect()}
-    assert rows["not_null:order_id"]["passed"] and not rows["unique:order_id"]["passed"]
-
-
 def test_empty_table_passes(spark):
     empty = spark.createDataFrame([], SCHEMA)
-    r = single(q.with_passed(q.run_checks(empty, [q.not_null("t", "price")])))
+    r = single(q.with_passed(q.run_checks(empty, [q.not_null("t", "grams")])))
     assert (r["failed_rows"], r["total_rows"], r["passed"]) == (0, 0, True)
 
 
-def test_score_and_empty_score(spark, sample):
-    results = q.run_checks(sample, [q.not_null("t", "purchase_ts"), q.unique("t", ["order_id"])])
+def test_score_and_empty_score(spark):
+    stock = spark.createDataFrame([("a", 1), ("b", 1), ("c", None), ("d", 2)], "shelf string, box int")
+    results = q.run_checks(stock, [q.not_null("t", "box"), q.unique("t", ["box"])])
     s = single(q.quality_score(results))
     assert (s["checks"], s["failed_checks"], s["failed_rows"], s["total_rows"]) == (2, 2, 2, 8)
     assert s["score"] == pytest.approx(0.75)
-    empty = q.run_checks(spark.createDataFrame([], SCHEMA), [q.not_null("t", "price")])
+    empty = q.run_checks(spark.createDataFrame([], SCHEMA), [q.not_null("t", "grams")])
     assert single(q.quality_score(empty))["score"] is None
 
 
@@ -102,9 +89,9 @@ def test_regression_alerts(spark):
     assert (rows[4]["previous_failed"], rows[4]["increase"]) == (None, 3)
 
 
-def test_stamp_run_keeps_full_precision(spark, sample):
+def test_stamp_run_keeps_full_precision(spark):
     ts = dt.datetime(2024, 5, 6, 7, 8, 9, 123456)
-    r = q.stamp_run(q.run_checks(sample, [q.not_null("t", "price")]), ts).first()
+    r = q.stamp_run(q.run_checks(spark.createDataFrame([(None,) * 5], SCHEMA), [q.not_null("t", "grams")]), ts).first()
     assert r["run_ts"] == ts and r["passed"] is False
 
 

@@ -1,6 +1,7 @@
 """Rate feed normalization, batch-by-batch loading (against a plain sequential loop) and gap filling."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,17 +100,22 @@ def test_incremental_window(spark):
                               "2016-01-01", "2018-12-31").count() == 0
 
 
-def test_keyed_fill_never_borrows_across_currencies(spark):
-    stored = spark.createDataFrame([
-        (dt.date(2018, 1, 5), "BRL", 4.0), (dt.date(2018, 1, 8), "BRL", 5.0),
-        (dt.date(2018, 1, 6), "USD", 1.1), (dt.date(2018, 1, 7), "USD", 1.2),
-    ], "rate_date date, currency string, rate_per_eur double")
-    rows = {(r["currency"], r["rate_date"].day): r for r in clean.daily_rates_by_currency(stored).collect()}
-    assert len(rows) == 6
-    assert rows[("BRL", 6)]["rate_per_eur"] == 4.0 and rows[("BRL", 6)]["is_filled"]
-    assert not rows[("USD", 6)]["is_filled"] and ("USD", 5) not in rows
-    empty = clean.daily_rates_by_currency(stored.limit(0))
-    assert empty.count() == 0 and empty.columns == ["currency", "rate_date", "rate_per_eur", "is_filled"]
+def test_every_currency_is_filled_from_its_own_quotes(spark):
+    """Made-up quotes on random days, against a walk over the calendar."""
+    pick = random.Random(8)
+    quotes = {c: {dt.date(2016, 7, d): float(pick.randint(1, 99)) for d in pick.sample(range(1, 32), 6)} for c in ("SEK", "CHF", "BRL")}
+    want = {}
+    for currency, known in quotes.items():
+        day = min(known)
+        while day <= max(known):
+            rate = known.get(day, want.get((currency, day - dt.timedelta(days=1)), (None,))[0])
+            want[currency, day] = (rate, day not in known)
+            day += dt.timedelta(days=1)
+    rows = [(day, c, rate) for c, known in quotes.items() for day, rate in known.items()]
+    stored = spark.createDataFrame(rows, "rate_date date, currency string, rate_per_eur double")
+    filled = clean.daily_rates_by_currency(stored).collect()
+    assert {(r["currency"], r["rate_date"]): (r["rate_per_eur"], r["is_filled"]) for r in filled} == want and len(filled) == len(want)
+    assert clean.daily_rates_by_currency(stored.limit(0)).collect() == []
 
 
 def test_fallback_source(spark, scratch):

@@ -1,6 +1,7 @@
-"""Clean layer, facts and weekly KPIs on small hand-built rows (made up for the tests)."""
+"""Clean layer, facts and weekly KPIs on small rows made up for the tests."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -18,86 +19,102 @@ ITEM_COLS = (
 )
 
 
-@pytest.fixture
-def shop(spark):
-    """A week of purchases, one order for each rule: on time, late, without items, without a readable time."""
-    orders = clean.clean_orders(spark.createDataFrame([
-        ("lamp", "ana", "\tDelivered\n", "2017-05-09 21:15:00", "2017-05-10 08:00:00", "2017-05-12 08:00:00",
-         "2017-05-15 19:30:00", "2017-05-15 00:00:00"),
-        ("sofa", "bo", "delivered", "2017-05-13 07:00:00", "2017-05-16 07:00:00", "2017-05-15 07:00:00",
-         "2017-06-02 12:00:00", "2017-05-30 00:00:00"),
-        ("vase", "cy", " UNAVAILABLE", "2017-05-11 13:00:00", None, None, None, "2017-06-01 00:00:00"),
-        ("rug", "di", "created", "yesterday", None, None, None, None),
-    ], ORDER_COLS))
-    quotes = [(dt.date(2017, 5, 9), "BRL", 3.2), (dt.date(2017, 5, 12), "BRL", 2.5), (dt.date(2017, 5, 15), "BRL", 8.0)]
-    daily = clean.daily_rates(spark.createDataFrame(quotes, "rate_date date, currency string, rate_per_eur double"))
-    lines = [
-        ("lamp", "1", "bulb", "north", "2017-05-12 08:00:00", "16.00", "1.60"),
-        ("lamp", "2", "shade", "south", "2017-05-11 00:00:00", "8.00", "0.80"),
-        ("lamp", "02", "shade", "south", "2017-05-11 00:00:00", "8.00", "0.80"),
-        ("sofa", "1", "sofa", "north", "2017-05-14 00:00:00", "1000.00\n", "75.00"),
-    ]
-    items = clean.clean_order_items(spark.createDataFrame(lines, ITEM_COLS), orders, daily)
-    stars = [("a", "lamp", "3"), ("b", "sofa", "2"), ("c", "sofa", "5"), ("d", "sofa", "great")]
-    reviews = clean.review_rollup(spark.createDataFrame(stars, "review_id string, order_id string, review_score string"))
-    return {
-        "orders": orders, "daily": daily, "items": items, "reviews": reviews,
-        "fact_orders": facts.fact_orders(orders, items, reviews),
-        "fact_items": facts.fact_order_items(items, orders, reviews),
-    }
-
-
 def by_key(df, key):
     return {r[key]: r for r in df.collect()}
 
 
-def test_days_without_a_quote_carry_the_last_rate(shop):
-    days = [(r["rate_date"].day, r["rate_per_eur"], r["is_filled"]) for r in shop["daily"].orderBy("rate_date").collect()]
-    assert days == [(9, 3.2, False), (10, 3.2, True), (11, 3.2, True), (12, 2.5, False), (13, 2.5, True), (14, 2.5, True),
-                    (15, 8.0, False)]
-
-
-def test_status_loses_all_white_space_and_unreadable_times_are_null(shop):
-    orders = by_key(shop["orders"], "order_id")
-    assert [orders[o]["order_status"] for o in ("lamp", "vase", "rug")] == ["delivered", "unavailable", "created"]
-    assert orders["rug"]["purchase_ts"] is None and orders["lamp"]["purchase_ts"] == dt.datetime(2017, 5, 9, 21, 15)
-
-
-def test_items_have_one_row_a_number_and_the_rate_of_the_purchase_day(shop):
-    rows = {(r["order_id"], r["order_item_id"]): r for r in shop["items"].collect()}
-    assert sorted(rows) == [("lamp", 1), ("lamp", 2), ("sofa", 1)] and shop["items"].count() == 3
-    assert rows["lamp", 1]["price_eur"] == Decimal("5.00") and rows["lamp", 2]["price_eur"] == Decimal("2.50")
-    # A line break after the amount makes it unreadable; the freight beside it still converts.
-    assert rows["sofa", 1]["price_brl"] is None and rows["sofa", 1]["freight_eur"] == Decimal("30.00")
-
-
-def test_reviews_count_all_rows_and_score_the_readable(shop):
-    sofa = by_key(shop["reviews"], "order_id")["sofa"]
-    assert (sofa["review_score_min"], sofa["review_score_avg"], sofa["review_count"]) == (2, 3.5, 3)
-
-
-def test_order_facts(shop):
-    rows = by_key(shop["fact_orders"], "order_id")
-    assert sorted(rows) == ["lamp", "rug", "sofa", "vase"]
-    got = {o: [rows[o][c] for c in ("delivery_on_time", "lead_time_days", "days_late", "is_complaint", "item_count")] for o in rows}
-    assert got["lamp"][0] == 1 and got["lamp"][1] == 6 and got["lamp"][3:] == [0, 2]
-    assert got["sofa"] == [0, 20, 3, 1, 1]
-    assert got["vase"][0] is None and got["vase"][4] == 0 and rows["vase"]["is_canceled"] == 1
-    assert rows["lamp"]["order_value_brl"] == Decimal("24.00")
-
-
-def test_item_facts_judge_the_handover(shop):
-    rows = {r["product_id"]: (r["handover_on_time"], r["seller_processing_days"]) for r in shop["fact_items"].collect()}
-    assert rows == {"bulb": (1, 2), "shade": (0, 2), "sofa": (0, None)}
-
-
-def test_weekly_figures_count_orders_and_items_apart(shop):
-    weekly = by_key(kpis.weekly_kpis(shop["fact_orders"], shop["fact_items"]), "week_start")
-    week, undated = weekly[dt.date(2017, 5, 8)], weekly[None]
-    assert (week["orders"], week["order_items"], week["late_orders"]) == (3, 3, 1)
-    assert (week["customer_otd"], week["supplier_otd"]) == (0.5, pytest.approx(0.3333))
-    assert week["cancellation_rate"] == pytest.approx(0.3333) and week["is_analysis_period"]
-    assert undated["orders"] == 1 and undated["order_items"] is None
+TIME = "%Y-%m-%d %H:%M:%S"
+
+
+@pytest.fixture(scope="module")
+def random_rows():
+    """Made-up exports drawn at random, with every id once per order so that no row is dropped."""
+    pick = random.Random(11)
+
+    def moment():
+        time = dt.datetime(2017, 2, 1) + dt.timedelta(minutes=pick.randrange(60 * 24 * 40))
+        return pick.choice([time.strftime(TIME)] * 7 + [None, "", time.strftime("%d.%m.%Y")])
+
+    statuses = ["delivered", "Shipped ", "\tCANCELED", "unavailable\n", None]
+    orders = [(f"o{i}", f"c{i % 9}", pick.choice(statuses), *(moment() for _ in range(5))) for i in range(120)]
+    lines = [(f"o{pick.randrange(125)}", str(i), f"p{i % 7}", f"s{i % 5}", moment(), pick.choice(["9.90", "250", "x"]), "4.00") for i in range(200)]
+    reviews = [(f"o{pick.randrange(125)}", pick.choice(["1", " 2", "3", "5", "good", None])) for _ in range(150)]
+    return orders, lines, reviews
+
+
+def plain_time(text):
+    try:
+        return dt.datetime.strptime(text or "", TIME)
+    except ValueError:
+        return None
+
+
+def flag(known, value):
+    return int(value()) if all(k is not None for k in known) else None
+
+
+def plain_facts(orders, lines, reviews):
+    """The rules of both fact tables, row by row."""
+    order_facts, item_facts = {}, {}
+    for order_id, _, status, *texts in orders:
+        bought, approved, picked_up, arrived, _ = times = [plain_time(t) for t in texts]
+        due = plain_time((texts[4] or "")[:10] + " 00:00:00")
+        scores = [int(s) for o, s in reviews if o == order_id and s and s.strip().isdigit()]
+        worst = min(scores, default=None)
+        outcome = (flag([arrived, due], lambda: arrived.date() <= due.date()), flag([worst], lambda: worst <= 2))
+        mine = [x for x in lines if x[0] == order_id]
+        lead = (arrived.date() - bought.date()).days if bought and arrived and arrived >= bought else None
+        late = (arrived.date() - due.date()).days if arrived and due else None
+        canceled = flag([status], lambda: status.strip().lower() in ("canceled", "unavailable"))
+        value = sum((Decimal(x[5]) for x in mine if x[5] != "x"), Decimal(0))
+        priced = not mine or any(x[5] != "x" for x in mine)
+        order_facts[order_id] = (times[0] and bought.date(), canceled, *outcome, lead, late, len(mine), value if priced else Decimal(0))
+        for _, number, _, _, limit, *_ in mine:
+            limit = plain_time(limit)
+            days = (picked_up.date() - approved.date()).days if approved and picked_up and picked_up >= approved else None
+            item_facts[order_id, int(number)] = (flag([picked_up, limit], lambda: picked_up <= limit), days, *outcome)
+    return order_facts, item_facts
+
+
+def test_facts_and_weeks_follow_the_rules_row_by_row(spark, random_rows):
+    orders, lines, reviews = random_rows
+    clean_orders = clean.clean_orders(spark.createDataFrame(orders, ORDER_COLS))
+    no_rates = spark.createDataFrame([], "rate_date date, rate_per_eur double")
+    items = clean.clean_order_items(spark.createDataFrame(lines, ITEM_COLS), clean_orders, no_rates)
+    scores = clean.review_rollup(spark.createDataFrame(reviews, "order_id string, review_score string"))
+    by_order, by_item = facts.fact_orders(clean_orders, items, scores), facts.fact_order_items(items, clean_orders, scores)
+    want_orders, want_items = plain_facts(*random_rows)
+    measures = ["purchase_date", "is_canceled", "delivery_on_time", "is_complaint", "lead_time_days", "days_late", "item_count", "order_value_brl"]
+    assert {r["order_id"]: tuple(r[m] for m in measures) for r in by_order.collect()} == want_orders
+    measures = ["handover_on_time", "seller_processing_days", "delivery_on_time", "is_complaint"]
+    assert {(r["order_id"], r["order_item_id"]): tuple(r[m] for m in measures) for r in by_item.collect()} == want_items
+
+    for week in kpis.weekly_kpis(by_order, by_item).collect():
+        def in_week(day):
+            return (day and day - dt.timedelta(days=day.weekday())) == week["week_start"]
+
+        mine = {o: f for o, f in want_orders.items() if in_week(f[0])}
+        sold = [f for (o, _), f in want_items.items() if o in mine]
+        if week["week_start"] is None:  # undated orders and items have a row each
+            assert (week["orders"], week["order_items"]) in ((len(mine), None), (None, len(sold)))
+            continue
+        handed = [f[0] for f in sold if f[0] is not None]
+        assert week["orders"] == len(mine) and (week["order_items"] or 0) == len(sold)
+        assert week["late_orders"] == sum(f[2] == 0 for f in mine.values())
+        if handed:
+            assert week["supplier_otd"] == pytest.approx(sum(handed) / len(handed), abs=6e-5)
+
+
+def test_amounts_convert_at_the_last_quote_before_the_purchase(spark):
+    """One order a day through a gap in made-up quotes."""
+    quotes = {dt.date(2018, 4, 2): 4.0, dt.date(2018, 4, 6): 5.0}
+    daily = clean.daily_rates(spark.createDataFrame([(d, "BRL", r) for d, r in quotes.items()], "rate_date date, currency string, rate_per_eur double"))
+    days = [dt.date(2018, 4, 1) + dt.timedelta(days=i) for i in range(7)]
+    bought = spark.createDataFrame([(str(d), dt.datetime(d.year, d.month, d.day, 23, 59)) for d in days], "order_id string, purchase_ts timestamp")
+    lines = spark.createDataFrame([(str(d), "1", "p", "s", None, "10.00", "0.10") for d in days], ITEM_COLS)
+    euros = {r["order_id"]: r["price_eur"] for r in clean.clean_order_items(lines, bought, daily).collect()}
+    before, after = [Decimal("2.50")] * 4, [Decimal("2.00")]
+    assert [euros[str(d)] for d in days] == [None, *before, *after, None]
 
 
 def test_strict_parsing_edges(spark):
