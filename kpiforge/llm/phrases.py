@@ -20,8 +20,8 @@ from kpiforge.llm.frames import batches_of, texts_by
 from kpiforge.session import materialize
 
 LONGEST = 4
-#: Bits of the filters that name frequent words and phrases: 16 MB, whatever their number.
-FILTER_BITS = 1 << 27
+#: Bits of the filters that name frequent words and phrases: 4 MB, whatever their number.
+FILTER_BITS = 1 << 25
 #: Phrases of one trie; more phrases take more tries, each with its own pass over the coded texts.
 TRIE_PHRASES = 500_000
 CHUNK_WORDS = 250_000
@@ -72,7 +72,7 @@ class Filter:
 
     @staticmethod
     def of(codes: DataFrame, code: Column) -> Filter:
-        """The filter of all codes in a DataFrame, joined from bitmaps of at most 16 MB together."""
+        """The filter of all codes in a DataFrame, joined from bitmaps of at most 4 MB together."""
         bit = F.pmod(code, F.lit(FILTER_BITS)) + 1
         parts = codes.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)))
         bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
