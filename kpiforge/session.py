@@ -111,14 +111,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, **options: str | int) -> DataFrame:
     """Write ``df`` as Parquet in a new folder below the checkpoint folder and read it back.
 
     Cuts the lineage for frames that are read many times (model training)
     without holding them in executor memory; executors lost later re-read
-    the files instead of recomputing the plan.
+    the files instead of recomputing the plan.  ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = work_folder(spark, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.parquet(path)
