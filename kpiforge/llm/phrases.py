@@ -27,6 +27,9 @@ TRIE_PHRASES = 500_000
 CHUNK_WORDS = 250_000
 #: A coded chunk takes up to 2 MB, so batches are limited by size.
 BATCH_BYTES = 4 << 20
+#: Parquet ends a page or row group only after 100 rows unless told to look earlier.  With
+#: rows of 2 MB that makes pages of 200 MB, which every task would hold to unpack them.
+LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size.row.check.min": 1, "parquet.block.size": 16 << 20}
 #: Distinct words that a task counts before it passes its counts on.
 WORDS_HELD = 100_000
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
@@ -281,7 +284,7 @@ def frequent_phrases(docs: DataFrame, *, min_count: int = 30) -> tuple[DataFrame
     words = texts.mapInArrow(_count_words, "lang string, word binary, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     words = materialize(words.withColumn("code", F.xxhash64("lang", "word")), "words")
     frequent = words.where(F.col("n") >= min_count)
-    coded = materialize(texts.mapInArrow(_code_texts(Filter.of(frequent, F.col("code"))), "codes binary"), "coded-texts")
+    coded = materialize(texts.mapInArrow(_code_texts(Filter.of(frequent, F.col("code"))), "codes binary"), "coded-texts", **LARGE_ROWS)
 
     candidates, shorter = None, None
     for length in range(2, LONGEST + 1):
