@@ -177,14 +177,8 @@ def clean_layer(spark: SparkSession, namespace: str, run_ts: dt.datetime | None
         t("clean_order_items"),
     )
 
-    suite = checks.order_suite(
-        spark.table(t("clean_orders")),
-        spark.table(t("clean_order_items")),
-        raw["order_reviews"],
-        spark.table(t("review_rollup")),
-        spark.table(t("translate_categories")),
-        spark.table(t("clean_sellers")),
-    )
+    stored = {"orders": "clean_orders", "order_items": "clean_order_items", "products": "translate_categories", "sellers": "clean_sellers"}
+    suite = checks.order_suite({"order_reviews": raw["order_reviews"]} | {name: spark.table(t(table)) for name, table in stored.items()})
     run = record_quality_run(spark, t(HISTORY_TABLE), suite, run_ts)
     score = q.quality_score(run).first()
     log.info("quality run: %s failed of %s checked rows, score %s", score["failed_rows"], score["total_rows"], score["score"])

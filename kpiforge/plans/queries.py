@@ -8,18 +8,24 @@ insert-only, batch-by-batch load stores from the landed feed
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.functions.measures import week_start
 from kpiforge.operators.approx import approx_distinct, approx_quantile, frequent_items
-from kpiforge.operators.quality import quality_score
+from kpiforge.operators.quality import quality_score, utc_now
 from kpiforge.operators.timeseries import date_spine as _date_spine
 from kpiforge.plans import checks, facts, gate, kpis, monitoring, rates, reports
 from kpiforge.plans.clean import daily_rates_by_currency
+from kpiforge.plans.dimensions import store_dimensions
 from kpiforge.plans.pipeline import OrderPipeline
+from kpiforge.plans.rate_sync import sync_rates
 from kpiforge.plans.risk import late_delivery_scores
-from kpiforge.session import use_utc
+from kpiforge.session import use_utc, work_folder
+from kpiforge.sources.catalog import ensure_namespace, qualified
 from kpiforge.sources.rates import normalize_rate_feed
 from kpiforge.sources.tables import ORDER_EXPORTS, RATE_FEED, Inputs, read_table
 
@@ -189,12 +195,44 @@ def repeat_customer_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.repeat_customer_share(p.clean_orders, p.raw_table("customer_accounts"))
 
 
+# ---------------------------------------------------------------- stored tables
+
+def _new_namespace(spark: SparkSession, label: str) -> str:
+    folder = work_folder(spark, label)
+    name = folder.rpartition("/")[2].replace("-", "_")
+    ensure_namespace(spark, name, folder)
+    return name
+
+
+def report_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, sellers and products with their group and number of fact rows, stored as a table each."""
+    columns = ["dimension", "member_id", "group_name", "is_listed", "fact_rows"]
+    return store_dimensions(spark, _new_namespace(spark, "dimensions"), _pipeline(spark, folder)).select(columns)
+
+
+def rate_sync_runs(
+    spark: SparkSession, folder: str, last_days: Sequence[str] = ("2016-12-31", "2017-12-31", "2018-12-31", "2018-12-31")
+) -> DataFrame:
+    """The log of one rate load per last day; each sees the feed as landed by then."""
+    use_utc(spark)
+    feed = read_table(spark, folder, RATE_FEED)
+    namespace = _new_namespace(spark, "rate-sync")
+    table, log = qualified(namespace, "exchange_rates"), qualified(namespace, "rate_sync_log")
+    currencies = [r[0] for r in normalize_rate_feed(feed).select("currency").distinct().orderBy("currency").collect()]
+    for day in map(dt.date.fromisoformat, last_days):
+        landed = feed.where(F.to_date(rates.BATCH) <= F.lit(day))
+        sources = [(label, lambda _, landed=landed: landed) for label in (rates.PRIMARY, rates.FALLBACK)]
+        sync_rates(spark, table, log, sources, currencies, day, utc_now())
+    return spark.table(log)
+
+
 # ---------------------------------------------------------------- data quality
 
 def order_suite_of(p: OrderPipeline) -> DataFrame:
-    return checks.order_suite(
-        p.clean_orders, p.clean_order_items, p.raw_table("order_reviews"), p.review_rollup, p.products, p.sellers
-    )
+    return checks.order_suite({
+        "orders": p.clean_orders, "order_items": p.clean_order_items, "order_reviews": p.raw_table("order_reviews"),
+        "products": p.products, "sellers": p.sellers,
+    })
 
 
 def dq_order_suite(spark: SparkSession, folder: str) -> DataFrame:

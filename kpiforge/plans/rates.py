@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kpiforge.operators.incremental import replay_batches
 from kpiforge.session import utc_literal
 from kpiforge.sources.catalog import append_table, create_table_if_absent
-from kpiforge.sources.rates import first_readable, normalize_rate_feed
+from kpiforge.sources.rates import first_loaded, normalize_rate_feed
 
 # Load window of the rate table: the default first day when a currency is not stored yet, and the last day.
 RATE_START, RATE_END = "2016-01-01", "2018-12-31"
@@ -78,16 +78,14 @@ def load_rates(
     so running it again on the same feed adds nothing.
     """
     create_table_if_absent(spark, table, RATE_SCHEMA)
-    label, feed = first_readable(spark, sources)
     stored = spark.table(table)
     # One row per currency that the feed quotes.
     last_days = {r["currency"]: r["last"] for r in stored.groupBy("currency").agg(F.max("rate_date").alias("last")).collect()}
-    feed = _unseen_rows(feed, {c: last for c, last in last_days.items() if c is not None})
-    fresh = loaded_quotes(feed, start, end, stored=stored).select(
-        "rate_date", "currency", "rate_per_eur", F.lit(label).alias("_source"), utc_literal(loaded_at).alias("_ingested_at")
-    )
-    # The increment reads the table that it extends: write it down before appending.
-    return append_table(fresh.checkpoint(eager=True), table)
+    last_days.pop(None, None)
+    # The increment reads the table that it extends; it is written down before appending.
+    label, fresh = first_loaded(spark, sources, lambda feed: loaded_quotes(_unseen_rows(feed, last_days), start, end, stored=stored))
+    stamps = F.lit(label).alias("_source"), utc_literal(loaded_at).alias("_ingested_at")
+    return append_table(fresh.select("rate_date", "currency", "rate_per_eur", *stamps), table)
 
 
 def revision_report(feed: DataFrame, start: str = RATE_START, end: str = RATE_END) -> DataFrame:

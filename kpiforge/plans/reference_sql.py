@@ -561,3 +561,16 @@ REJECTED_VALUES = "\nUNION ALL ".join(
         ("product_catalog", "product_id", "product_weight_g", _int("product_weight_g")),
     ]
 )
+
+REPORT_DIMENSIONS = _with(*_CORE, PRODUCTS_CTE, FACTS_CTE) + "\nUNION ALL\n".join(
+    f"""
+SELECT '{name}' AS dimension, coalesce(l.id, f.id) AS member_id, l.grp AS group_name, l.id IS NOT NULL AS is_listed,
+       CAST(coalesce(f.n, 0) AS BIGINT) AS fact_rows
+FROM (SELECT {name}_id AS id, min({group}) AS grp FROM {listing} GROUP BY 1) l
+FULL JOIN (SELECT {name}_id AS id, count(*) AS n FROM {facts} GROUP BY 1) f ON l.id = f.id"""
+    for name, group, listing, facts in [
+        ("customer", "upper(customer_state)", "customer_accounts", "fact_orders"),
+        ("seller", "upper(seller_state)", "seller_accounts", "fact_order_items"),
+        ("product", "category", "products", "fact_order_items"),
+    ]
+)

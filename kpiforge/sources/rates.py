@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.functions.parsing import clean_code, finite_double, strict_date
+from kpiforge.session import materialize
 
 REQUIRED_FEED_COLUMNS = ("TIME_PERIOD", "OBS_VALUE")
 QUOTE_COLUMNS = ["rate_date", "currency", "rate_per_eur"]
@@ -48,22 +49,20 @@ def normalize_rate_feed(feed: DataFrame, currency: str | None = None, keep: Sequ
     return quotes.where(F.col("rate_date").isNotNull() & F.col("rate_per_eur").isNotNull())
 
 
-def first_readable(
-    spark: SparkSession, sources: Sequence[tuple[str, Callable[[SparkSession], DataFrame]]]
+def first_loaded(
+    spark: SparkSession,
+    sources: Sequence[tuple[str, Callable[[SparkSession], DataFrame]]],
+    wanted: Callable[[DataFrame], DataFrame],
 ) -> tuple[str, DataFrame]:
-    """The label and frame of the first source that can be read.
+    """The label of the first source that can be read to its end, and what ``wanted`` takes from it.
 
-    Each source is ``(label, reader)``; a reader fails when its files are
-    missing or unreadable.  Reading resolves the files and schema (for CSV the
-    header only) and checks that a first row can be fetched, so a broken
-    source is detected before it is chosen.  Raises when no source works.
+    Each source is ``(label, reader)``.  The wanted rows are written to a work table, so a
+    source that breaks halfway leads to the next one.  Raises when no source works.
     """
     errors = []
     for label, reader in sources:
         try:
-            df = reader(spark)
-            df.limit(1).collect()
-            return label, df
+            return label, materialize(wanted(reader(spark)), "rate-source")
         except Exception as err:
             errors.append(f"{label}: {type(err).__name__}: {str(err).splitlines()[0] if str(err) else ''}")
     raise RuntimeError("no rate source is readable; " + "; ".join(errors))
@@ -75,5 +74,5 @@ def load_with_fallback(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Normalized quotes of the first readable source, with ``_source`` naming it."""
-    label, feed = first_readable(spark, sources)
-    return normalize_rate_feed(feed, keep=keep).withColumn("_source", F.lit(label))
+    label, quotes = first_loaded(spark, sources, lambda feed: normalize_rate_feed(feed, keep=keep))
+    return quotes.withColumn("_source", F.lit(label))

@@ -46,11 +46,12 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
 
 def test_building_the_order_suite_runs_no_job(spark, data_dir):
     p = OrderPipeline.from_folder(spark, f"{data_dir}/sf0.001")
-    inputs = (p.clean_orders, p.clean_order_items, p.raw_table("order_reviews"), p.review_rollup, p.products, p.sellers)
+    inputs = {"orders": p.clean_orders, "order_items": p.clean_order_items, "order_reviews": p.raw_table("order_reviews"),
+              "products": p.products, "sellers": p.sellers}
     tracker = spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("suite-build", "building the order suite")
     try:
-        suite = checks.order_suite(*inputs)
+        suite = checks.order_suite(inputs)
         assert tracker.getJobIdsForGroup("suite-build") == []
     finally:
         spark.sparkContext.setJobGroup("other", "after the suite was built")

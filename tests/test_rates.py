@@ -2,13 +2,17 @@
 
 import datetime as dt
 import random
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from kpiforge.operators.incremental import incremental_window
-from kpiforge.plans import clean, rates
-from kpiforge.sources.rates import FeedFormatError, first_readable, normalize_rate_feed
+from kpiforge.plans import clean, queries, rates
+from kpiforge.plans.rate_sync import sync_rates
+from kpiforge.sources.catalog import ensure_namespace
+from kpiforge.sources.rates import FeedFormatError, first_loaded, normalize_rate_feed
+from kpiforge.sources.tables import read_table
 
 FEED = "KEY string, FREQ string, CURRENCY string, TIME_PERIOD string, OBS_VALUE string, landed_at timestamp"
 
@@ -120,10 +124,42 @@ def test_every_currency_is_filled_from_its_own_quotes(spark):
 
 def test_fallback_source(spark, scratch):
     good = feed_rows(spark, [("BRL", "2018-01-05", "3.9", None)])
-    label, df = first_readable(spark, [("primary", lambda s: s.read.parquet(f"{scratch}/absent")), ("fallback", lambda s: good)])
+    breaks_late = spark.range(0, 9, numPartitions=1).select(F.when(F.col("id") == 8, F.raise_error(F.lit("torn file"))).otherwise("x").alias("x"))
+    bad = [("absent", lambda s: s.read.parquet(f"{scratch}/absent")), ("torn", lambda s: breaks_late)]
+    label, df = first_loaded(spark, [*bad, ("fallback", lambda s: good)], lambda feed: feed)
     assert label == "fallback" and df.count() == 1
-    with pytest.raises(RuntimeError, match="no rate source"):
-        first_readable(spark, [("primary", lambda s: s.read.parquet(f"{scratch}/absent"))])
+    with pytest.raises(RuntimeError, match="no rate source.*absent.*torn"):
+        first_loaded(spark, bad, lambda feed: feed)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_logged_syncs_equal_a_plain_replay(spark, data_dir, folder):
+    days = [dt.date(2016, 12, 31), dt.date(2017, 12, 31), dt.date(2018, 12, 31), dt.date(2018, 12, 31)]
+    feed = normalize_rate_feed(read_table(spark, f"{data_dir}/{folder}", "rate_quotes"), keep=["landed_at"]).collect()
+    stored, want = {r["currency"]: set() for r in feed}, []
+    for run, last in enumerate(days, 1):
+        for currency, known in stored.items():
+            start = max(known) + dt.timedelta(days=1) if known else dt.date(2016, 1, 1)
+            seen = [r["rate_date"] for r in feed if r["currency"] == currency and r["landed_at"] and r["landed_at"].date() <= last
+                    and start <= r["rate_date"] <= last]
+            known.update(seen)
+            want.append((run, currency, start, "primary" if start <= last else "up to date", len(seen), len(set(seen)), len(known)))
+    got = [tuple(r) for r in queries.rate_sync_runs(spark, f"{data_dir}/{folder}").collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_a_sync_keeps_the_earliest_quote_and_never_changes_it(spark, scratch):
+    name = f"sync_{uuid.uuid4().hex[:8]}"
+    ensure_namespace(spark, name, scratch)
+    t = [dt.datetime(2024, 1, d) for d in (1, 2)]
+    first = [("NOK", "2016-03-01", "9.5", t[1]), ("NOK", "2016-03-01", "9.7", t[0]), ("NOK", "2016-03-01", "9.6", t[0])]
+    later = [*first, ("NOK", "2016-03-01", "1.0", t[0]), ("NOK", "2016-03-04", "9.9", t[1])]
+    for rows, last in ((first, dt.date(2016, 3, 3)), (later, dt.date(2016, 3, 4)), (later, dt.date(2016, 3, 4))):
+        feed = feed_rows(spark, rows)
+        sync_rates(spark, f"{name}.rates", f"{name}.log", [("primary", lambda s: feed)], ["NOK"], last, t[0])
+    assert {(str(r["rate_date"]), r["rate_per_eur"]) for r in spark.table(f"{name}.rates").collect()} == {("2016-03-01", 9.6), ("2016-03-04", 9.9)}
+    assert [tuple(r)[3:] for r in spark.table(f"{name}.log").orderBy("run").collect()] == [
+        ("primary", 3, 1, 1), ("primary", 1, 1, 2), ("up to date", 0, 0, 2)]
 
 
 def test_revision_report(spark):
