@@ -142,37 +142,54 @@ def joined_code(codes: list) -> np.ndarray:
     return total
 
 
+def _phrases_at(codes: np.ndarray, length: int, shorter: Filter | None) -> tuple[np.ndarray, np.ndarray]:
+    """Places and codes of the phrases of a length whose first and last words may be frequent phrases."""
+    starts = max(len(codes) - length + 1, 0)
+    safe = np.ones(starts, dtype=bool)
+    for k in range(length):
+        safe &= codes[k : k + starts] != 0
+    if shorter and starts:
+        held = shorter.holds(joined_code([codes[k : k + starts + 1] for k in range(length - 1)]))
+        safe &= held[:-1] & held[1:]
+    at = np.flatnonzero(safe)
+    return at, joined_code([codes[at + k] for k in range(length)])
+
+
 def _grown_phrases(length: int, shorter: Filter | None):
-    """Per chunk of text: the phrases of a length whose first and last words may be frequent phrases, with counts."""
+    """Per chunk of text: the codes of the phrases of a length that may be frequent, with counts."""
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for blob in batch.column("codes"):
-                codes = np.frombuffer(blob.as_buffer(), "<i8")
-                if len(codes) < length:
-                    continue
-                starts = len(codes) - length + 1
-                safe = np.ones(starts, dtype=bool)
-                for k in range(length):
-                    safe &= codes[k : k + starts] != 0
-                if shorter:
-                    parts = joined_code([codes[k : k + starts + 1] for k in range(length - 1)])
-                    held = shorter.holds(parts)
-                    safe &= held[:-1] & held[1:]
-                at = np.flatnonzero(safe)
-                joined = joined_code([codes[at + k] for k in range(length)])
-                order = np.argsort(joined)
-                at = at[order]
-                new = np.ones(len(at), dtype=bool)
-                if len(at):
-                    new[1:] = np.any([codes[at[1:] + k] != codes[at[:-1] + k] for k in range(length)], axis=0)
-                first = np.flatnonzero(new)
-                columns = [codes[at[first] + k] for k in range(length)] + [joined[order][first], np.diff(np.append(first, len(at)))]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*WORD_COLUMNS[:length], "code", "n"])
+                _, joined = _phrases_at(np.frombuffer(blob.as_buffer(), "<i8"), length, shorter)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(joined, return_counts=True)], names=["code", "n"])
 
     return grow
 
 
+def _worded_phrases(filters: dict[int, Filter]):
+    """Per partition: the words of the phrases that the filters of their lengths hold, once each."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {length: np.zeros(0, np.int64) for length in filters}
+        for batch in batches:
+            for blob in batch.column("codes"):
+                codes = np.frombuffer(blob.as_buffer(), "<i8")
+                for length, frequent in filters.items():
+                    at, joined = _phrases_at(codes, length, filters.get(length - 1))
+                    held = frequent.holds(joined)
+                    found, first = np.unique(joined[held], return_index=True)
+                    place = np.searchsorted(known[length], found)
+                    new = np.append(known[length], 0)[place] != found
+                    new |= place == len(known[length])
+                    known[length] = np.insert(known[length], place[new], found[new])
+                    at = at[held][first[new]]
+                    words = [codes[at + k] if k < length else np.zeros(len(at), np.int64) for k in range(LONGEST)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*words, found[new]]], names=[*WORD_COLUMNS, "code"])
+
+    return name
+
+
 WORD_COLUMNS = [f"w{k}" for k in range(LONGEST)]
 
 
@@ -286,23 +303,23 @@ def frequent_phrases(docs: DataFrame, *, min_count: int = 30) -> tuple[DataFrame
     frequent = words.where(F.col("n") >= min_count)
     coded = materialize(texts.mapInArrow(_code_texts(Filter.of(frequent, F.col("code"))), "codes binary"), "coded-texts", **LARGE_ROWS)
 
-    candidates, shorter = None, None
+    filters, grown = {}, None
     for length in range(2, LONGEST + 1):
-        names = WORD_COLUMNS[:length]
-        schema = ", ".join(f"{c} bigint" for c in [*names, "code", "n"])
-        grown = coded.mapInArrow(_grown_phrases(length, shorter), schema)
-        grown = grown.groupBy(*names, "code").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).drop("n")
-        grown = materialize(grown, f"phrases-of-{length}")
-        shorter = Filter.of(grown, F.col("code"))
-        padded = grown.select(*names, *(F.lit(0).cast("bigint").alias(c) for c in WORD_COLUMNS[length:]))
-        candidates = padded if candidates is None else candidates.unionAll(padded)
-
+        counts = coded.mapInArrow(_grown_phrases(length, filters.get(length - 1)), "code bigint, n bigint")
+        longer = materialize(counts.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), f"phrases-of-{length}")
+        filters[length] = Filter.of(longer, F.col("code"))
+        grown = longer if grown is None else grown.unionAll(longer)
+
+    # Every task returns each phrase that it meets once, so one task per core returns the fewest rows.
+    shards = coded.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    worded = shards.mapInArrow(_worded_phrases(filters), ", ".join(f"{c} bigint" for c in [*WORD_COLUMNS, "code"])).distinct()
+    candidates = materialize(worded.join(grown, "code", "left_semi").drop("code"), "candidates")
     n_tries = -(-candidates.count() // TRIE_PHRASES)
     counted = None
     for part in range(max(n_tries, 1)):
         rows = candidates.where(F.pmod(F.xxhash64("w0"), F.lit(max(n_tries, 1))) == part).toArrow()  # about TRIE_PHRASES rows
         trie = Trie(np.stack([rows[c].to_numpy() for c in WORD_COLUMNS], axis=1))
-        found = coded.mapInArrow(_count_phrases(trie), ", ".join(f"{c} bigint" for c in [*WORD_COLUMNS, "n"]))
+        found = shards.mapInArrow(_count_phrases(trie), ", ".join(f"{c} bigint" for c in [*WORD_COLUMNS, "n"]))
         counted = found if counted is None else counted.unionAll(found)
     counted = counted.groupBy(*WORD_COLUMNS).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
