@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.measures import count_where, flag_rate, in_period, mean, month_start, week_start
@@ -159,49 +159,40 @@ def extreme_weeks(weekly: DataFrame) -> DataFrame:
     """The top-revenue week and the lowest customer on-time week of the analysis period.
 
     NULL values are never chosen and ties go to the earliest week; a kind with
-    no candidate gives no row.  Ranking runs over the weekly table (one row
-    per week), a small input.
+    no candidate gives no row.  Both weeks come from one aggregate, so the weekly
+    table is computed once.
     """
-    candidates = weekly.where(F.col("is_analysis_period"))
-    cols = ["week_start", "orders", "revenue_eur", "customer_otd", "late_orders"]
-    top = (
-        candidates.where(F.col("revenue_eur").isNotNull())
-        .orderBy(F.col("revenue_eur").desc(), F.col("week_start").asc())
-        .limit(1)
-        .select(F.lit("top_revenue").alias("kind"), *cols)
-    )
-    low = (
-        candidates.where(F.col("customer_otd").isNotNull())
-        .orderBy(F.col("customer_otd").asc(), F.col("week_start").asc())
-        .limit(1)
-        .select(F.lit("lowest_otd").alias("kind"), *cols)
+    week = F.struct("week_start", "orders", "revenue_eur", "customer_otd", "late_orders")
+    earlier_first = -F.unix_date("week_start")
+
+    def best(value: Column) -> Column:
+        return F.max_by(week, F.when(value.isNotNull(), F.struct(value, earlier_first)))
+
+    found = weekly.where("is_analysis_period").agg(
+        best(F.col("revenue_eur")).alias("top_revenue"), best(-F.col("customer_otd")).alias("lowest_otd")
     )
-    return top.unionByName(low)
+    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("week")) for kind in found.columns))
+    return found.select(F.inline(kinds)).where("week IS NOT NULL").select("kind", "week.*")
 
 
 def month_over_month(scorecard: DataFrame) -> DataFrame:
     """Each seller's change of on-time rate and revenue against the previous calendar month.
 
     Rows without a month are left out.  A row is produced only when the same
-    seller also has a row for the month before; the previous month is found
-    by an equi-join on (seller, month - 1), so a gap gives no row.
+    seller also has a row for the month before, so a gap gives no row.
     """
-    dated = scorecard.where(F.col("month").isNotNull())
-    prev = dated.select(
-        "seller_id",
-        F.add_months("month", 1).alias("month"),
-        F.col("supplier_otd").alias("prev_supplier_otd"),
-        F.col("revenue_eur").alias("prev_revenue_eur"),
-    )
-    return dated.join(prev, ["seller_id", "month"], "inner").select(
+    by_month = Window.partitionBy("seller_id").orderBy("month")
+    dated = scorecard.where(F.col("month").isNotNull() & F.col("seller_id").isNotNull())
+    before = dated.withColumn("_before", F.lag(F.struct("month", "supplier_otd", "revenue_eur")).over(by_month))
+    return before.where(F.col("_before.month") == F.add_months("month", -1)).select(
         "seller_id",
         "month",
         "supplier_otd",
-        "prev_supplier_otd",
-        (F.col("supplier_otd") - F.col("prev_supplier_otd")).alias("otd_change"),
+        F.col("_before.supplier_otd").alias("prev_supplier_otd"),
+        (F.col("supplier_otd") - F.col("_before.supplier_otd")).alias("otd_change"),
         "revenue_eur",
-        "prev_revenue_eur",
-        (F.col("revenue_eur") - F.col("prev_revenue_eur")).alias("revenue_change"),
+        F.col("_before.revenue_eur").alias("prev_revenue_eur"),
+        (F.col("revenue_eur") - F.col("_before.revenue_eur")).alias("revenue_change"),
     )
 
 

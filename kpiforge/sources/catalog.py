@@ -7,6 +7,7 @@ and schema; append keeps earlier rows.  Row counts of a write are taken with
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -106,6 +107,40 @@ def row_counts(spark: SparkSession, tables: Mapping[str, str] | Iterable[tuple[s
     return out
 
 
+def with_suffix(name: str, suffix: str) -> str:
+    """A qualified table name with ``suffix`` added to its last part."""
+    return f"{name[:-1]}{suffix}`" if name.endswith("`") else name + suffix
+
+
+def _view_text(spark: SparkSession, name: str) -> str | None:
+    meta = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return meta.get("View Text")
+
+
+def show_together(spark: SparkSession, tables: Mapping[str, str]) -> None:
+    """Make every name a view of the table it maps to, or leave all names as they were.
+
+    Only catalog entries change, so no rows are moved.  A plain table that already has one of
+    the names is kept as ``<name>_before_<id>``.
+    """
+    undo: list[str] = []
+    try:
+        for name, table in tables.items():
+            if not spark.catalog.tableExists(name):
+                undo.append(f"DROP VIEW IF EXISTS {name}")
+            elif earlier := _view_text(spark, name):
+                undo.append(f"CREATE OR REPLACE VIEW {name} AS {earlier}")
+            else:
+                aside = with_suffix(name, f"_before_{uuid.uuid4().hex[:8]}")
+                spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+                undo += [f"ALTER TABLE {aside} RENAME TO {name}", f"DROP VIEW IF EXISTS {name}"]
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
+    except Exception:
+        for statement in reversed(undo):
+            spark.sql(statement)
+        raise
+
+
 def insert_new_keys(spark: SparkSession, table: str, source: DataFrame, keys: list[str], order_by: list[str]) -> int:
     """Insert-only merge: append, per key absent from ``table``, the first ``source`` row under ``order_by``.
 

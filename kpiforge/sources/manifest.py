@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kpiforge.sources.catalog import overwrite_table
+from kpiforge.sources.catalog import overwrite_table, show_together, with_suffix
 from kpiforge.sources.concurrent import DEFAULT_PARALLEL_JOBS, run_together
 from kpiforge.sources.csv import read_raw_csv
 from kpiforge.sources.lineage import stamp_lineage
@@ -31,8 +33,10 @@ def is_present(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("binaryFile").load(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def check_manifest(spark: SparkSession, folder: str, manifest: Mapping[str, str]) -> None:
@@ -50,21 +54,30 @@ def load_manifest(
     loaded_at: dt.datetime | None = None,
     parallel: int = DEFAULT_PARALLEL_JOBS,
 ) -> DataFrame:
-    """Check the manifest, then overwrite each table with its file's rows and lineage.
+    """Check the manifest, then replace the rows of every table by its file's rows and lineage, or of none.
 
-    ``manifest`` maps file names (inside ``folder``) to qualified table names.
+    ``manifest`` maps file names (inside ``folder``) to qualified table names.  Each file
+    is written to a new table, ``<table>_<load id>``.  Once all are complete, the names in
+    the manifest become views of them; after a failed write they still show the earlier
+    rows.  Earlier loads stay stored, so that running readers can finish.
     Returns ``file_name, table_name, rows`` per entry; the counts are observed
     during the writes.
     """
     check_manifest(spark, folder, manifest)
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    load_id = uuid.uuid4().hex[:12]
+    new = {table: with_suffix(table, f"_{load_id}") for table in manifest.values()}
+
     def load(file_name: str, table: str):
-        return lambda: overwrite_table(
-            stamp_lineage(read_raw_csv(spark, f"{folder.rstrip('/')}/{file_name}"), loaded_at), table
-        )
+        rows = read_raw_csv(spark, f"{folder.rstrip('/')}/{file_name}")
+        return overwrite_table(stamp_lineage(rows, loaded_at), new[table])
 
-    written = run_together({f: load(f, t) for f, t in manifest.items()}, parallel)
+    try:
+        written = run_together({f: partial(load, f, t) for f, t in manifest.items()}, parallel)
+        show_together(spark, new)
+    except Exception:
+        for table in new.values():
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        raise
     counts = [(f, t, written[f]) for f, t in manifest.items()]
-    return spark.createDataFrame(counts, "file_name string, table_name string, rows bigint").select(
-        "file_name", "table_name", F.col("rows").cast("bigint")
-    )
+    return spark.createDataFrame(counts, "file_name string, table_name string, rows bigint")

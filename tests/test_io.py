@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kpiforge.sources import catalog
+from kpiforge.sources import manifest as manifest_module
 from kpiforge.sources.csv import read_raw_csv, write_csv
 from kpiforge.sources.lineage import stamp_lineage
 from kpiforge.sources.manifest import MissingFilesError, load_manifest
@@ -68,6 +69,45 @@ def test_manifest_loads_all(spark, scratch, ns):
     assert spark.table(f"{ns}.one").columns == ["a", "b", "_ingested_at", "_source_file"]
 
 
+def test_failed_manifest_load_changes_no_table(spark, scratch, ns, monkeypatch):
+    one, two = catalog.qualified(ns, "one"), catalog.qualified(ns, "two")
+    write_csv(spark.createDataFrame([("new",)], "a string"), f"{scratch}/one.csv")
+    write_csv(spark.createDataFrame([("new",)], "a string"), f"{scratch}/two.csv")
+    manifest = {"one.csv": one, "two.csv": two}
+    for name in (one, two):
+        catalog.overwrite_table(spark.createDataFrame([("old",)], "a string"), name)
+
+    def shown():
+        return [[r["a"] for r in spark.table(name).collect()] for name in (one, two)]
+
+    write = manifest_module.overwrite_table
+
+    def failing(df, name):
+        if "two" in name:
+            raise OSError("disk full")
+        return write(df, name)
+
+    monkeypatch.setattr(manifest_module, "overwrite_table", failing)
+    with pytest.raises(OSError):
+        load_manifest(spark, scratch, manifest)
+    assert shown() == [["old"], ["old"]]
+    monkeypatch.undo()
+    for _ in range(2):
+        load_manifest(spark, scratch, manifest)
+        assert shown() == [["new"], ["new"]]
+
+
+def test_names_switch_together_or_not_at_all(spark, ns):
+    names = {n: catalog.qualified(ns, n) for n in ("plain", "view", "fresh", "last", "v1", "v2")}
+    for name, value in (("plain", 1), ("v1", 1), ("v2", 2)):
+        catalog.overwrite_table(spark.createDataFrame([(value,)], "v int"), names[name])
+    catalog.show_together(spark, {names["view"]: names["v1"]})
+    with pytest.raises(Exception):
+        catalog.show_together(spark, {names["plain"]: names["v2"], names["view"]: names["v2"], names["fresh"]: names["v2"], names["last"]: "absent"})
+    assert [spark.table(names[n]).first()["v"] for n in ("plain", "view")] == [1, 1]
+    assert not spark.catalog.tableExists(names["fresh"])
+
+
 def test_overwrite_replaces_rows_and_schema(spark, ns):
     name = catalog.qualified(ns, "t")
     catalog.overwrite_table(spark.range(5).withColumn("old", F.lit(1)), name)
