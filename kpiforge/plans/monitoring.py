@@ -177,3 +177,51 @@ def rejected_values(raw: dict[str, DataFrame]) -> DataFrame:
         rows = raw[table].select(F.lit(table).alias("table_name"), F.col(record).alias("record_id"), F.inline(F.array_compact(F.array(*bad))))
         found = rows if found is None else found.unionAll(rows)
     return found.groupBy("table_name", "record_id", "column_name", "raw_value").agg(F.count("*").alias("occurrences"))
+
+
+def supplier_otd_change_drivers(fact_items: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Which sellers, categories and customer states moved the weekly supplier on-time rate.
+
+    For each week whose preceding week also has measured items, the change of the on-time
+    rate is split over the members of each dimension.  A member contributes by its own rate
+    and by its weight among all items, both against the earlier overall rate, so a growing
+    share of a punctual seller counts as well.  Contributions of a dimension add up to the change.
+
+    The items are read once and counted per week and id; only these counts meet the
+    categories and states.  Each count is dealt to its own week and, as the past, to the next.
+    """
+    ids = {"seller": "seller_id", "category": "product_id", "customer_state": "customer_id"}
+    measured = fact_items.where("purchase_date IS NOT NULL AND handover_on_time IS NOT NULL")
+    measured = measured.select(week_start("purchase_date").alias("week_start"), "handover_on_time", *ids.values())
+    # Bits of the grouping id, from the left: 0 for a column that the row is grouped by.
+    level = F.grouping_id()
+    counts = measured.groupingSets([["week_start", i] for i in ids.values()], "week_start", *ids.values()).agg(
+        F.count("*").alias("items"), F.sum("handover_on_time").alias("on_time"), level.alias("level")
+    )
+    dimension = F.element_at(F.create_map(F.lit(3), F.lit("seller"), F.lit(5), F.lit("category"), F.lit(6), F.lit("customer_state")), F.col("level").cast("int"))
+    counts = counts.select("week_start", dimension.alias("dimension"), F.coalesce(*ids.values()).alias("id"), "items", "on_time")
+    named = products.groupBy(F.lit("category").alias("dimension"), F.col("product_id").alias("id")).agg(F.min("category").alias("name"))
+    named = named.unionByName(
+        customers.groupBy(F.lit("customer_state").alias("dimension"), F.col("customer_id").alias("id")).agg(F.min("state").alias("name"))
+    )
+    member = F.when(F.col("dimension") == "seller", F.col("id")).otherwise(F.col("name")).alias("member")
+    members = counts.join(named, ["dimension", "id"], "left").groupBy("week_start", "dimension", member).agg(
+        F.sum("items").alias("items"), F.sum("on_time").alias("on_time")
+    )
+    nothing = F.lit(0).cast("bigint")
+    now = F.struct("week_start", "items", "on_time", nothing.alias("prev_items"), nothing.alias("prev_on_time"))
+    later = F.struct(F.date_add("week_start", 7).alias("week_start"), nothing.alias("items"), nothing.alias("on_time"),
+                     F.col("items").alias("prev_items"), F.col("on_time").alias("prev_on_time"))
+    figures = ("items", "on_time", "prev_items", "prev_on_time")
+    pairs = members.select("dimension", "member", F.inline(F.array(now, later))).groupBy("week_start", "dimension", "member").agg(
+        *(F.sum(c).alias(c) for c in figures)
+    )
+    everyone = Window.partitionBy("week_start", "dimension")
+    pairs = pairs.select("*", *(F.sum(c).over(everyone).alias(f"all_{c}") for c in figures)).where("all_items > 0 AND all_prev_items > 0")
+    # One exact fraction, so that halves round up: each side is (on time - items * earlier rate) / all items.
+    n, k, n0, k0, total, total0, hits0 = (
+        F.col(c).cast("decimal(12,0)") for c in (*figures, "all_items", "all_prev_items", "all_prev_on_time")
+    )
+    upper = total0 * (k * total0 - n * hits0) - total * (k0 * total0 - n0 * hits0)
+    contribution = upper.cast("double") / (total * total0 * total0).cast("double")
+    return pairs.select("week_start", "dimension", "member", "items", "prev_items", F.round(contribution, 9).alias("contribution"))

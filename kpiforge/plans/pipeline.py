@@ -13,6 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiforge.plans import clean, facts, kpis, rates
+from kpiforge.session import materialize
+from kpiforge.sources.concurrent import run_together
 from kpiforge.sources.tables import Inputs
 
 
@@ -38,6 +40,22 @@ class OrderPipeline:
     def raw_table(self, name: str) -> DataFrame:
         return self.raw[name] if isinstance(self.raw, dict) else getattr(self.raw, name)
 
+    def stored(self) -> "OrderPipeline":
+        """The same tables over stored clean tables, for results that use them several times.
+
+        Each raw table and the rate feed are read and cleaned once, into work tables.
+        """
+        rates_ = materialize(self.stored_rates, "rates")
+        kept = OrderPipeline(self.raw, rates_)
+        kept.clean_orders, kept.review_rollup, kept.daily_rates = run_together({
+            "orders": lambda: materialize(self.clean_orders, "clean-orders"),
+            "reviews": lambda: materialize(self.review_rollup, "review-rollup"),
+            "daily": lambda: materialize(clean.daily_rates(rates_), "daily-rates"),
+        }).values()
+        items = clean.clean_order_items(self.raw_table("order_lines"), kept.clean_orders, kept.daily_rates)
+        kept.clean_order_items = materialize(items, "clean-order-items")
+        return kept
+
     @cached_property
     def stored_rates(self) -> DataFrame:
         """The rate table; a function given instead of it is called on first use."""

@@ -18,7 +18,7 @@ from kpiforge.functions.measures import week_start
 from kpiforge.operators.approx import approx_distinct, approx_quantile, frequent_items
 from kpiforge.operators.quality import quality_score, utc_now
 from kpiforge.operators.timeseries import date_spine as _date_spine
-from kpiforge.plans import checks, facts, gate, kpis, monitoring, rates, reports
+from kpiforge.plans import checks, comments, facts, gate, kpis, monitoring, planning, rates, reports
 from kpiforge.plans.clean import daily_rates_by_currency
 from kpiforge.plans.dimensions import store_dimensions
 from kpiforge.plans.pipeline import OrderPipeline
@@ -274,7 +274,7 @@ def dq_not_before(spark: SparkSession, folder: str) -> DataFrame:
 
 def gate_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The seventeen control totals of the reconciliation gate, over the folder's tables."""
-    p = _pipeline(spark, folder)
+    p = _pipeline(spark, folder).stored()
     # The suite computed here is the latest (and only) run.
     latest = order_suite_of(p)
     inputs = Inputs(spark, folder)
@@ -380,3 +380,27 @@ def rejected_values(spark: SparkSession, folder: str) -> DataFrame:
     """Raw values that typing turns into NULL."""
     use_utc(spark)
     return monitoring.rejected_values({name: read_table(spark, folder, name) for name in monitoring.TYPED_COLUMNS})
+
+
+def supplier_otd_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What each seller, category and customer state added to the weekly change of the supplier on-time rate."""
+    p = _pipeline(spark, folder)
+    return monitoring.supplier_otd_change_drivers(p.fact_order_items, p.products, p.customers)
+
+
+def complaint_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and phrases of review comments, with the complaints they go with."""
+    return comments.complaint_phrases(_pipeline(spark, folder).raw_table("order_reviews"))
+
+
+# ---------------------------------------------------------------- planning
+
+def stock_for_service_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and capital needed per product for service levels of 90 to 99 percent."""
+    return planning.stock_for_service_level(_pipeline(spark, folder).fact_order_items)
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected weekly items per category for eight weeks from July 2018."""
+    p = _pipeline(spark, folder)
+    return planning.category_demand_forecast(p.fact_order_items, p.products)

@@ -574,3 +574,60 @@ FULL JOIN (SELECT {name}_id AS id, count(*) AS n FROM {facts} GROUP BY 1) f ON l
         ("product", "category", "products", "fact_order_items"),
     ]
 )
+
+SUPPLIER_OTD_CHANGE_DRIVERS = _with(*_CORE, PRODUCTS_CTE, FACTS_CTE) + f""",
+states AS (SELECT customer_id, min(upper(customer_state)) AS state FROM customer_accounts GROUP BY customer_id),
+measured AS (
+  SELECT CAST(date_trunc('week', f.purchase_date) AS DATE) AS week_start, f.handover_on_time AS hit,
+         unnest([{{'dimension': 'seller', 'member': f.seller_id}}, {{'dimension': 'category', 'member': p.category}},
+                 {{'dimension': 'customer_state', 'member': s.state}}], recursive := true)
+  FROM fact_order_items f LEFT JOIN products p ON p.product_id = f.product_id LEFT JOIN states s ON s.customer_id = f.customer_id
+  WHERE f.purchase_date IS NOT NULL AND f.handover_on_time IS NOT NULL),
+members AS (SELECT week_start, dimension, member, count(*) AS n, sum(hit) AS k FROM measured GROUP BY ALL),
+weeks AS (SELECT week_start, count(*) AS n, sum(hit) AS k FROM measured WHERE dimension = 'seller' GROUP BY ALL),
+neighbours AS (
+  SELECT w.week_start, w.n, w0.week_start AS before, w0.n AS n0, w0.k AS k0
+  FROM weeks w JOIN weeks w0 ON w0.week_start = w.week_start - 7),
+sides AS (
+  SELECT b.week_start, b.n AS total, b.n0 AS total0, b.k0 AS hits0, m.dimension, m.member, m.n, m.k, 0 AS n0, 0 AS k0
+  FROM neighbours b JOIN members m ON m.week_start = b.week_start
+  UNION ALL
+  SELECT b.week_start, b.n, b.n0, b.k0, m.dimension, m.member, 0, 0, m.n, m.k
+  FROM neighbours b JOIN members m ON m.week_start = b.before)
+SELECT week_start, dimension, member, CAST(sum(n) AS BIGINT) AS items, CAST(sum(n0) AS BIGINT) AS prev_items,
+       {_round('(total0 * (sum(k) * total0 - sum(n) * hits0) - total * (sum(k0) * total0 - sum(n0) * hits0)) / (total * total0 * total0)', 9)} AS contribution
+FROM sides GROUP BY week_start, dimension, member, total, total0, hits0"""
+
+STOCK_FOR_SERVICE_LEVEL = _with(*_CORE, FACTS_CTE) + """,
+sold AS (SELECT * FROM fact_order_items WHERE purchase_date BETWEEN DATE '2017-01-01' AND DATE '2018-08-31'),
+daily AS (SELECT product_id, purchase_date AS day, count(*) AS n FROM sold GROUP BY ALL),
+values_eur AS (SELECT product_id, CAST(sum(price_eur) AS DOUBLE) / nullif(count(price_eur), 0) AS unit_value_eur FROM sold GROUP BY ALL),
+windows AS (
+  SELECT p.product_id, p.unit_value_eur, CAST(w.first AS DATE) AS first
+  FROM values_eur p, range(DATE '2017-01-01', DATE '2018-08-19', INTERVAL 1 DAY) AS w(first)),
+demands AS (
+  SELECT w.product_id, any_value(w.unit_value_eur) AS unit_value_eur, w.first, coalesce(sum(d.n), 0) AS demand
+  FROM windows w LEFT JOIN daily d ON d.product_id = w.product_id AND d.day BETWEEN w.first AND w.first + 13
+  GROUP BY w.product_id, w.first),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY demand) AS covered, count(*) OVER (PARTITION BY product_id) AS n FROM demands)
+SELECT product_id, CAST(level AS INTEGER) AS service_level_pct, CAST(min(demand) AS BIGINT) AS stock_units,
+       any_value(unit_value_eur) AS unit_value_eur, min(demand) * any_value(unit_value_eur) AS capital_eur
+FROM ranked, range(90, 100) AS l(level) WHERE 100 * covered >= level * n GROUP BY product_id, level"""
+
+COMPLAINT_PHRASES = f"""
+WITH scored AS (
+  SELECT {_int('review_score')} <= 2 AS bad, lower(nfc_normalize(coalesce(review_comment_title, ''))) AS title,
+         lower(nfc_normalize(coalesce(review_comment_message, ''))) AS message
+  FROM (SELECT DISTINCT * FROM order_reviews) WHERE {_int('review_score')} IS NOT NULL),
+worded AS (
+  SELECT row_number() OVER () AS id, bad, regexp_extract_all(title, '(?:[\\p{{L}}\\p{{Nd}}]\\p{{M}}*)+') AS t,
+         regexp_extract_all(message, '(?:[\\p{{L}}\\p{{Nd}}]\\p{{M}}*)+') AS m FROM scored),
+kept AS (SELECT * FROM worded WHERE len(t) + len(m) > 0),
+places AS (SELECT id, bad, words, unnest(range(1, len(words) + 1)) AS i FROM (SELECT id, bad, unnest([t, m]) AS words FROM kept)),
+phrases AS (
+  SELECT DISTINCT id, bad, n, array_to_string(words[i:i + n - 1], ' ') AS phrase
+  FROM places, range(1, 4) AS l(n) WHERE i + n - 1 <= len(words)),
+totals AS (SELECT count(*) AS reviews, count(*) FILTER (WHERE bad) AS complaints FROM kept)
+SELECT phrase, CAST(n AS INTEGER) AS words, count(*) AS reviews, count(*) FILTER (WHERE bad) AS complaints,
+       {_round('((count(*) FILTER (WHERE bad)) * any_value(a.reviews) - count(*) * any_value(a.complaints)) / any_value(a.reviews)', 6)} AS excess_complaints
+FROM phrases, totals a GROUP BY phrase, n"""
