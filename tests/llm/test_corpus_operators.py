@@ -171,6 +171,16 @@ def test_similar_vectors_equal_all_pairs(spark, monkeypatch):
     assert similar_vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_blocks_meet_without_being_sent_to_each_partner(spark, scratch):
+    centres = np.eye(3).tolist() + [[0.9, 0.1, 0.0]]
+    rows = [(i, [i], [1], c, 0.01, bytes(24)) for i, c in enumerate(centres)]
+    schema = "block long, row_id array<long>, copies array<long>, centre array<double>, radius double, vectors binary"
+    spark.createDataFrame(rows, schema).write.parquet(scratch)
+    pairs = similar_vectors._pairs_in_reach(spark.read.parquet(scratch), 0.9)
+    assert {(r["block"], r["other_block"]) for r in pairs.collect()} == {(i, i) for i in range(4)} | {(0, 3)}
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_source_mix_meets_targets(spark, docs, none):
     rows = [(i, prose(i, 5 + i % 40), "big" if i % 3 else f"s{i % 7}", "z") for i in range(900)] + [(900, None, None, "z")]
     got = mixing.mix_sources(spark.createDataFrame(rows, DOCS)).toPandas()
