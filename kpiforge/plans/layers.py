@@ -157,15 +157,16 @@ def clean_layer(spark: SparkSession, namespace: str, run_ts: dt.datetime | None
 
     The six tables that depend only on raw tables are written side by side;
     the items are written after them from the stored orders and daily rates,
-    so the item conversion reuses them instead of recomputing.
+    so the item conversion reuses them instead of recomputing.  Orders, items and
+    reviews are stored by order, so that the facts join them without a shuffle.
     """
     use_utc(spark)
     raw = _raw_frames(spark, namespace)
     t = partial(_t, namespace)
     run_together({
-        "clean_orders": lambda: overwrite_table(clean_orders(raw["order_headers"]), t("clean_orders")),
+        "clean_orders": lambda: overwrite_table(clean_orders(raw["order_headers"]), t("clean_orders"), "order_id"),
         "forward_fill_daily": lambda: overwrite_table(daily_rates(spark.table(t(RATE_TABLE))), t("forward_fill_daily")),
-        "review_rollup": lambda: overwrite_table(review_rollup(raw["order_reviews"]), t("review_rollup")),
+        "review_rollup": lambda: overwrite_table(review_rollup(raw["order_reviews"]), t("review_rollup"), "order_id"),
         "translate_categories": lambda: overwrite_table(
             translate_categories(raw["product_catalog"], raw["category_names"]), t("translate_categories")
         ),
@@ -175,6 +176,7 @@ def clean_layer(spark: SparkSession, namespace: str, run_ts: dt.datetime | None
     overwrite_table(
         clean_order_items(raw["order_lines"], spark.table(t("clean_orders")), spark.table(t("forward_fill_daily"))),
         t("clean_order_items"),
+        "order_id",
     )
 
     stored = {"orders": "clean_orders", "order_items": "clean_order_items", "products": "translate_categories", "sellers": "clean_sellers"}

@@ -13,6 +13,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.session import PARQUET_CODEC
+
 
 def quote_ident(name: str) -> str:
     """Back-quote an identifier part."""
@@ -40,19 +42,25 @@ def create_table_if_absent(spark: SparkSession, name: str, schema_ddl: str) -> N
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet")
 
 
-def _write(df: DataFrame, name: str, mode: str) -> int:
+def _write(df: DataFrame, name: str, mode: str, bucket_by: str | None = None) -> int:
     seen = Observation()
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode(mode).format("parquet").saveAsTable(name)
+    writer = observed.write.mode(mode).format("parquet").option("compression", PARQUET_CODEC)
+    if bucket_by:
+        writer = writer.bucketBy(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), bucket_by)
+    writer.saveAsTable(name)
     return int(seen.get["rows"])
 
 
-def overwrite_table(df: DataFrame, name: str) -> int:
+def overwrite_table(df: DataFrame, name: str, bucket_by: str | None = None) -> int:
     """Replace the table's rows and schema with ``df``; returns the rows written.
 
-    ``df`` must not read ``name`` itself (checkpoint it first if it does).
+    ``df`` must not read ``name`` itself (checkpoint it first if it does).  Tables with
+    the same ``bucket_by`` column are later joined and grouped by it without a shuffle.
+    Give it only where ``df`` was joined or grouped by that column, so that its rows
+    already lie together.
     """
-    return _write(df, name, "overwrite")
+    return _write(df, name, "overwrite", bucket_by)
 
 
 def append_table(df: DataFrame, name: str) -> int:

@@ -32,6 +32,9 @@ def read_raw_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a headered CSV folder: every field quoted, inner quotes doubled, spaces kept."""
-    df.write.mode(mode).options(**_COMMON, quoteAll="true").csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "none") -> None:
+    """Write ``df`` as a headered CSV folder: every field quoted, inner quotes doubled, spaces kept.
+
+    With ``compression`` (such as ``gzip``) the files take less room; :func:`read_raw_csv` reads them alike.
+    """
+    df.write.mode(mode).options(**_COMMON, quoteAll="true", compression=compression).csv(path)

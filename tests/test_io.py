@@ -141,3 +141,19 @@ def test_insert_new_keys_is_idempotent(spark, ns):
     assert catalog.insert_new_keys(spark, name, source, ["currency", "d"], ["v"]) == 2
     assert catalog.insert_new_keys(spark, name, source, ["currency", "d"], ["v"]) == 0
     assert sorted(tuple(r) for r in spark.table(name).collect()) == [("BRL", 1, 4.0), ("BRL", 2, 4.5), ("USD", 1, 1.0)]
+
+
+def test_tables_stored_by_a_column_join_without_a_shuffle(spark, ns):
+    names = [catalog.qualified(ns, n) for n in ("by_order", "lines_by_order")]
+    for name in names:
+        assert catalog.overwrite_table(spark.range(50).withColumn("order_id", F.col("id").cast("string")), name, "order_id") == 50
+    first, second = (spark.table(n) for n in names)
+    joined = first.join(second.hint("merge"), "order_id")
+    assert joined.count() == 50
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_compressed_csv_reads_alike(spark, scratch):
+    rows = [("1", ' a "quoted"\r\nnote '), ("2", None)]
+    write_csv(spark.createDataFrame(rows, "a string, b string"), scratch, compression="gzip")
+    assert sorted(map(tuple, read_raw_csv(spark, scratch).collect())) == rows
