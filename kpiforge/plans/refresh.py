@@ -18,11 +18,13 @@ from kpiforge.functions.measures import week_start
 from kpiforge.operators.dedup import first_per_key
 from kpiforge.plans import clean, facts, kpis
 from kpiforge.session import materialize, use_utc
-from kpiforge.sources.catalog import append_table, overwrite_table, qualified
+from kpiforge.sources.catalog import overwrite_table, qualified
 
 WEEK = "purchase_week"
 # Stored beside the business tables: order rows and worst review scores as they came, lines and daily rates.
 ORDER_ROWS, REVIEW_SCORES, LINES, RATES = "order_rows", "review_scores", "order_line_rows", "daily_rates"
+# The items of the first build, stored by order so that both facts join them without a shuffle.
+FIRST_ITEMS = "first_order_items"
 FACTS = ("fact_orders", "fact_order_items")
 
 
@@ -40,12 +42,13 @@ def create_business_tables(
     """Build and store the facts and weekly KPIs from raw orders, lines and reviews, with what a refresh needs."""
     use_utc(spark)
     t = partial(qualified, namespace)
-    overwrite_table(clean.clean_orders(orders), t(ORDER_ROWS))
-    overwrite_table(_worst_scores(reviews), t(REVIEW_SCORES))
+    overwrite_table(clean.clean_orders(orders), t(ORDER_ROWS), "order_id")
+    overwrite_table(_worst_scores(reviews), t(REVIEW_SCORES), "order_id")
     overwrite_table(lines, t(LINES))
     overwrite_table(daily_rates, t(RATES))
     known, scores = spark.table(t(ORDER_ROWS)), spark.table(t(REVIEW_SCORES))
-    items = materialize(clean.clean_order_items(spark.table(t(LINES)), known, spark.table(t(RATES))), "items")
+    overwrite_table(clean.clean_order_items(spark.table(t(LINES)), known, spark.table(t(RATES))), t(FIRST_ITEMS), "order_id")
+    items = spark.table(t(FIRST_ITEMS))
     built = {"fact_orders": facts.fact_orders(known, items, scores), "fact_order_items": facts.fact_order_items(items, known, scores)}
     for name, fact in built.items():
         weekly = _by_week(fact).repartition(WEEK, F.pmod(F.xxhash64("order_id"), F.lit(8)))
@@ -129,8 +132,10 @@ def refresh_business_tables(spark: SparkSession, namespace: str, new_orders: Dat
     weeks = [r[0] for r in weeks.collect()]  # one row a week
 
     known = [c for c in orders.columns if c != "order_id"]
-    append_table(materialize(orders.exceptAll(stored(ORDER_ROWS).select("order_id", *known)), "new-orders"), t(ORDER_ROWS))
-    append_table(materialize(worst.exceptAll(stored(REVIEW_SCORES)), "new-scores"), t(REVIEW_SCORES))
+    new_rows = materialize(orders.exceptAll(stored(ORDER_ROWS).select("order_id", *known)), "new-orders")
+    new_scores = materialize(worst.exceptAll(stored(REVIEW_SCORES)), "new-scores")
+    for name, rows in ((ORDER_ROWS, new_rows), (REVIEW_SCORES, new_scores)):  # in the buckets that the table has
+        rows.select(*spark.table(t(name)).columns).write.insertInto(t(name))
     if weeks:
         for name in FACTS:
             _replace_orders(spark, t(name), changed, fresh[name], weeks)
