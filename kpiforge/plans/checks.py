@@ -62,11 +62,12 @@ def order_suite(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per entry of ``ORDER_CHECKS``, with ``passed`` if no row fails.
 
     ``tables`` holds the clean ``orders``, ``order_items``, ``products`` and ``sellers``
-    and the raw ``order_reviews``.
+    and the raw ``order_reviews``.  With their ``review_rollup``, reviewed orders are found
+    in it instead of among all review rows.
     """
     orders, reviews = tables["orders"], tables["order_reviews"]
-    for name in ("items", "reviews"):
-        orders = mark_matches(orders, tables[f"order_{name}"], "order_id", f"in_{name}")
+    for flag, table in (("in_items", tables["order_items"]), ("in_reviews", tables.get("review_rollup", reviews))):
+        orders = mark_matches(orders, table, "order_id", flag)
     sold = tables["order_items"].groupBy("seller_id").agg(
         F.count("*").alias("items"), F.expr("count_if(price_brl IS NULL OR price_brl <= 0)").alias("unpriced")
     )

@@ -179,7 +179,10 @@ def clean_layer(spark: SparkSession, namespace: str, run_ts: dt.datetime | None
         "order_id",
     )
 
-    stored = {"orders": "clean_orders", "order_items": "clean_order_items", "products": "translate_categories", "sellers": "clean_sellers"}
+    stored = {
+        "orders": "clean_orders", "order_items": "clean_order_items", "review_rollup": "review_rollup",
+        "products": "translate_categories", "sellers": "clean_sellers",
+    }
     suite = checks.order_suite({"order_reviews": raw["order_reviews"]} | {name: spark.table(t(table)) for name, table in stored.items()})
     run = record_quality_run(spark, t(HISTORY_TABLE), suite, run_ts)
     score = q.quality_score(run).first()

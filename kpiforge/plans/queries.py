@@ -231,7 +231,7 @@ def rate_sync_runs(
 def order_suite_of(p: OrderPipeline) -> DataFrame:
     return checks.order_suite({
         "orders": p.clean_orders, "order_items": p.clean_order_items, "order_reviews": p.raw_table("order_reviews"),
-        "products": p.products, "sellers": p.sellers,
+        "review_rollup": p.review_rollup, "products": p.products, "sellers": p.sellers,
     })
 
 
