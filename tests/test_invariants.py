@@ -58,6 +58,12 @@ def test_building_the_order_suite_runs_no_job(spark, data_dir):
     assert suite.count() == 13
 
 
+def test_shuffled_rows_are_compressed_like_stored_tables(spark):
+    from kpiforge.session import PARQUET_CODEC
+
+    assert spark.sparkContext.getConf().get("spark.io.compression.codec") == PARQUET_CODEC
+
+
 def test_scale_settings():
     from kpiforge.session import scale_settings
 
